@@ -51,10 +51,52 @@ def strip_quotes(col: str | Column) -> Column:
 
 
 def access_log_field(line: Column, index: int) -> Column:
-    """Field ``index`` (1-based) of a line matching ``ACCESS_LOG_PATTERN``."""
+    """Field ``index`` (1-based) of a line matching ``ACCESS_LOG_PATTERN`` (regex path)."""
     return F.regexp_extract(line, ACCESS_LOG_PATTERN, index)
 
 
+# Positions of the eleven fields among the pieces of a line split at double quotes.
+_PIECE_OF_FIELD = [1, 3, 5, 7, 9, 11, 12, 13, 15, 16, 17]
+_BARE_PIECES = {12, 16}
+
+
+def access_log_pieces(line: Column) -> Column:
+    """The line split at double quotes (19 pieces for a well-formed line)."""
+    return F.split(line, '"', -1)
+
+
+def access_log_ok(line: Column, parts: Column) -> Column:
+    """Whether the line matches ``ACCESS_LOG_PATTERN``, decided from its pieces.
+
+    Quoted fields hold no double quote, so a line with exactly 18 quotes
+    matches iff its 19 pieces have the right shape; no regular expression runs.
+    Any other line (a bare field holding a quote, or a broken line) takes the
+    regular expression.
+    """
+    piece = [F.get(parts, i) for i in range(19)]
+    fast = piece[0] == ""
+    for i in (2, 4, 6, 8, 10, 14):
+        fast = fast & (piece[i] == " ")
+    for i in (9, 11):
+        fast = fast & piece[i].rlike(r"^\d+$")
+    for i in _BARE_PIECES:
+        fast = fast & piece[i].rlike(r"^ [^ ]* $")
+    fast = fast & (piece[18] == "")
+    ok = F.when(F.size(parts) == 19, fast).otherwise(line.rlike(ACCESS_LOG_PATTERN))
+    return F.coalesce(ok, F.lit(False))
+
+
+def access_log_fields(line: Column, parts: Column) -> list[Column]:
+    """The eleven raw fields of a matching line, as substrings of its pieces."""
+    by_split = F.size(parts) == 19
+    fields = []
+    for n, i in enumerate(_PIECE_OF_FIELD):
+        p = F.get(parts, i)
+        quick = F.substring(p, 2, F.length(p) - 2) if i in _BARE_PIECES else p
+        fields.append(F.when(by_split, quick).otherwise(access_log_field(line, n + 1)).alias(ACCESS_LOG_FIELDS[n]))
+    return fields
+
+
 def log_time(col: str | Column) -> Column:
     """Wall-clock time of the first 20 characters read as dd/MMM/yyyy:HH:mm:ss.
 
@@ -63,13 +105,13 @@ def log_time(col: str | Column) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     head = F.substring(c, 1, 20)
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(head, LOG_TIME_PATTERN, 2)))
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.substring(head, 4, 3)))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(head, LOG_TIME_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(head, pos, length).try_cast("int")
 
     ts = F.try_make_timestamp_ntz(
-        years=part(3), months=month_no.cast("int"), days=part(1), hours=part(4), mins=part(5),
-        secs=part(6).cast("decimal(16,6)"),
+        years=part(8, 4), months=month_no.cast("int"), days=part(1, 2), hours=part(13, 2), mins=part(16, 2),
+        secs=part(19, 2).cast("decimal(16,6)"),
     )
     return F.when(head.rlike(LOG_TIME_PATTERN) & (month_no > 0), ts)

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import strict_date
-from quarry.functions.logs import ACCESS_LOG_FIELDS, ACCESS_LOG_PATTERN, access_log_field, blank_to_null, log_time
+from quarry.functions.logs import (
+    ACCESS_LOG_FIELDS, access_log_fields, access_log_ok, access_log_pieces, blank_to_null, log_time,
+)
 from quarry.session import work_path
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -187,30 +189,34 @@ REPORT_SCHEMA = "hour STRING, province_id STRING, pv BIGINT, uv BIGINT, date STR
 # --- access log --------------------------------------------------------------
 
 
-def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame, Observation]:
     """Split raw access-log lines into clean rows and quarantined lines.
 
     Clean rows carry file_name, line_no, the eleven fields (blank values as
     NULL) and ``log_time``.  Quarantined rows carry file_name, line_no and the
-    line as read.
+    line as read.  The returned observation counts blank lines; it also keeps
+    the filters on the match flag above the projection that splits each line
+    once, so the split is never repeated inside a pushed-down filter.
     """
     line = F.col("line")
-    ok = F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))
-    fields = [blank_to_null(access_log_field(line, i + 1)).alias(name) for i, name in enumerate(ACCESS_LOG_FIELDS)]
-    clean = raw.where(ok).select("file_name", "line_no", *fields).withColumn("log_time", log_time("time_local"))
-    rejects = raw.where(~ok).select("file_name", "line_no", "line")
-    return clean, rejects
+    split = raw.withColumn("_parts", access_log_pieces(line))
+    flagged = split.withColumn("_ok", access_log_ok(line, F.col("_parts")))
+    blanks = Observation()
+    flagged = flagged.observe(blanks, F.count_if(~F.coalesce(line.rlike(r"\S"), F.lit(False))).alias("blank_lines"))
+    raw_fields = flagged.where("_ok").select("file_name", "line_no", *access_log_fields(line, F.col("_parts")))
+    fields = [blank_to_null(name).alias(name) for name in ACCESS_LOG_FIELDS]
+    clean = raw_fields.select("file_name", "line_no", *fields).withColumn("log_time", log_time("time_local"))
+    rejects = flagged.where(~F.col("_ok")).select("file_name", "line_no", "line")
+    return clean, rejects, blanks
 
 
 def access_log_clean(spark: SparkSession, raw: DataFrame, target: str) -> tuple[DataFrame, Observation]:
     """Parse, write the clean table and the quarantine under ``target``, and read the table back.
 
     The returned observation holds the number of blank lines, filled once the
-    write has run.
+    first write has run.
     """
-    blanks = Observation("access_log")
-    counted = raw.observe(blanks, F.count_if(~F.coalesce(F.col("line").rlike(r"\S"), F.lit(False))).alias("blank_lines"))
-    clean, rejects = parse_access_log(counted)
+    clean, rejects, blanks = parse_access_log(raw)
     clean.write.mode("errorifexists").parquet(f"{target}/clean")
     rejects.write.mode("errorifexists").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/clean"), blanks
@@ -222,7 +228,7 @@ def status_counts_by_host(raw: DataFrame) -> DataFrame:
     Counts are first reduced per (host, status); only those few rows per host
     are gathered into the map.
     """
-    clean, _ = parse_access_log(raw)
+    clean, _, _ = parse_access_log(raw)
     per_status = clean.groupBy("host", "status").agg(F.count(F.lit(1)).alias("n"))
     return per_status.groupBy("host").agg(
         F.map_from_entries(F.collect_list(F.struct("status", "n"))).alias("statuses")

@@ -98,3 +98,24 @@ def test_blank_and_quote_rules(spark):
     df = spark.createDataFrame([("  ",), ("",), (None,), ('"Ab"',)], "s string")
     rows = df.select(blank_to_null("s"), lower_or_null("s"), strip_quotes("s")).collect()
     assert [tuple(r) for r in rows] == [(None, "  ", None), (None, None, None), (None, None, None), ('"Ab"', '"ab"', "Ab")]
+
+
+def test_split_parse_agrees_with_pattern(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.logs import ACCESS_LOG_PATTERN
+
+    # Made-up log lines: a good one, a bare field holding a quote, a broken status, a missing field, junk.
+    good = '"1.2.3.4" "-" "01/Mar/2026:09:11:44 +0800" "GET / HTTP/1.1" "200" "3004" - "-" "UA x" - "h"'
+    quoted_bare = '"1.2.3.4" "-" "01/Mar/2026:09:11:44 +0800" "GET / HTTP/1.1" "200" "3004" a"b "-" "UA" - "h"'
+    bad_status = '"1.2.3.4" "-" "01/Mar/2026:09:11:44 +0800" "GET /" "2x0" "3004" - "-" "UA" - "h"'
+    short = '"1.2.3.4" "-" "01/Mar/2026:09:11:44 +0800" "GET /" "200" "3004" - "-" "UA" -'
+    two_spaces = '"1.2.3.4" "-" "t" "r" "200" "1"  "-" "UA" - "h"'
+    df = spark.createDataFrame([(1, good), (2, quoted_bare), (3, bad_status), (4, short), (5, two_spaces), (6, "")],
+                               "line_no bigint, line string").withColumn("file_name", F.lit("f"))
+    clean, rejects, _ = weblog.parse_access_log(df)
+    got = {r.line_no: r for r in clean.collect()}
+    expect_ok = {r.line_no for r in df.where(F.col("line").rlike(ACCESS_LOG_PATTERN)).collect()}
+    assert set(got) == expect_ok == {1, 2, 5}
+    assert got[2].request_body == 'a"b' and got[1].http_user_agent == "UA x" and got[5].request_body is None
+    assert {r.line_no for r in rejects.collect()} == {3, 4, 6}

@@ -69,11 +69,18 @@ def approx_province_uv(views: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def visitor_active_days(views: DataFrame) -> DataFrame:
-    """Distinct active days per visitor and month, from event times that begin with a valid date."""
-    day = log_day()
-    valid = views.where(F.col("guid").isNotNull() & strict_date(day).isNotNull())
+    """Distinct active days per visitor and month, from event times that begin with a valid date.
+
+    Each row sets bit ``day`` of a 64-bit mask; masks are OR-ed per (visitor,
+    month) with map-side partial aggregation and the set bits are counted.
+    Unlike a distinct count, this needs no shuffle of (visitor, month, day)
+    triples, and a crawler visitor costs one partial mask per task and month.
+    """
+    date = strict_date(log_day())
+    valid = views.where(F.col("guid").isNotNull()).withColumn("_d", date).where(F.col("_d").isNotNull())
+    day_bit = F.shiftleft(F.lit(1).cast("bigint"), F.dayofmonth("_d"))
     return valid.groupBy("guid", F.substring("track_time", 1, 7).alias("month")).agg(
-        F.count_distinct(day).cast("int").alias("active_days")
+        F.bit_count(F.bit_or(day_bit)).cast("int").alias("active_days")
     )
 
 

@@ -78,7 +78,7 @@ def visitor_active_days(views: DataFrame) -> DataFrame:
     """
     date = strict_date(log_day())
     valid = views.where(F.col("guid").isNotNull()).withColumn("_d", date).where(F.col("_d").isNotNull())
-    day_bit = F.shiftleft(F.lit(1).cast("bigint"), F.dayofmonth("_d"))
+    day_bit = F.expr("shiftleft(1L, dayofmonth(_d))")
     return valid.groupBy("guid", F.substring("track_time", 1, 7).alias("month")).agg(
         F.bit_count(F.bit_or(day_bit)).cast("int").alias("active_days")
     )

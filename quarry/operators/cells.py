@@ -10,8 +10,9 @@ and ``(ts, seq)`` orders the events of a row.  A cell is
 * a delete affects only earlier events.
 
 Scale notes.  A single row key (or cell) may hold a large share of all events,
-so the replay never sorts or gathers a row's events in one task.  It is built
-from aggregates with map-side partial merging:
+so the replay never sorts or gathers a row's events in one task, and it never
+shuffles the whole log to drop replayed events.  It is built from aggregates
+with map-side partial merging, all idempotent on exact repeats:
 
 1. per cell, the latest reset (put or delete_cell) and the latest event;
 2. per row key, the latest delete_row;
@@ -43,8 +44,13 @@ def _later(a: Column, b: Column) -> Column:
 
 
 def clean_events(log: DataFrame) -> DataFrame:
-    """Exact repeats counted once and rows without a row key ignored."""
-    return log.where(F.col("row_key").isNotNull()).select(*LOG_COLUMNS).distinct()
+    """Rows without a row key ignored.
+
+    Exact repeats need no shuffle to remove: every replay step is idempotent
+    on them (maxima of (ts, seq) points, sets of (ts, seq, value) appends,
+    dense ranks), so a replayed event counts once wherever it lands.
+    """
+    return log.where(F.col("row_key").isNotNull()).select(*LOG_COLUMNS)
 
 
 def row_deletes(events: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def current_state(events: DataFrame) -> DataFrame:
     appends = join_cells(cell_ev.where(F.col("op") == "append"), wants)
     after = appends.where(F.col("point").isNull() | (point > F.col("point")))
     tails = after.groupBy(*CELL).agg(
-        _ordered_text(F.collect_list(F.struct("ts", "seq", "value"))).alias("tail"),
+        _ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("tail"),
         F.max("ts").alias("tail_ts"),
     )
     out = join_cells(st, tails, "left")
@@ -143,7 +149,8 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
         .drop("del_pt")
     )
     w = Window.partitionBy(*CELL).orderBy(F.col("ts").desc(), F.col("seq").desc())
-    picked = live.withColumn("version", F.row_number().over(w)).where(F.col("version") <= cap)
+    # Repeated events share a dense rank; sets below fold them into one version.
+    picked = live.withColumn("version", F.dense_rank().over(w)).where(F.col("version") <= cap)
     picked = picked.where(F.col("version") <= limit_col)
 
     oldest = picked.groupBy(*CELL).agg(F.min(point).alias("oldest"))
@@ -159,7 +166,7 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
         join_cells(live.where(F.col("op") == "append"), bounds)
         .where((point <= F.col("oldest")) & (bp_pt.isNull() | (point > bp_pt)))
         .groupBy(*CELL)
-        .agg(_ordered_text(F.collect_list(F.struct("ts", "seq", "value"))).alias("gap"))
+        .agg(_ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("gap"))
     )
     first_value = join_cells(bounds, gap, "left").select(
         *CELL,
@@ -169,7 +176,7 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
     )
     # At most `cap` picked events per cell: their values follow from the first one in order.
     chains = join_cells(
-        picked.groupBy(*CELL).agg(F.array_sort(F.collect_list(F.struct("ts", "seq", "op", "value", "version"))).alias("evs")),
+        picked.groupBy(*CELL).agg(F.array_sort(F.collect_set(F.struct("ts", "seq", "op", "value", "version"))).alias("evs")),
         first_value,
     )
     rest = F.slice(F.col("evs"), 2, cap)

@@ -7,7 +7,6 @@ taken is not read again.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,26 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from quarry.sources.tables import SCHEMAS
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet file(s) of one table in a data folder, read as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """One table of a data folder read as a stream with the declared schema.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as a single file is picked out of the data folder by name.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "parquet",
@@ -37,32 +50,51 @@ def folder_stream(spark: SparkSession, folder: str, schema: str, fmt: str = "par
 
 
 class _Slice(InputPartition):
-    def __init__(self, topic: str, partition: int, start: int, end: int, files: list[str]):
-        self.topic, self.partition, self.start, self.end, self.files = topic, partition, start, end, files
+    def __init__(self, root: str, topic: str, partition: int, start: int, end: int, files: list[str]):
+        self.root, self.topic, self.partition = root, topic, partition
+        self.start, self.end, self.files = start, end, files
+
+
+def _filesystem(root: str):
+    """A pyarrow filesystem and base path for a local path or a URI (hdfs://, s3://, file:)."""
+    import pyarrow.fs as pafs
+
+    if "://" in root or root.startswith("file:"):
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
+def _children(fs, path: str):
+    import pyarrow.fs as pafs
+
+    return sorted(fs.get_file_info(pafs.FileSelector(path, allow_not_found=True)), key=lambda i: i.path)
 
 
 def _log_files(root: str) -> dict[tuple[str, int], list[str]]:
-    """Parquet files of a log laid out as ``topic=<t>/partition=<p>/*.parquet``."""
+    """Parquet files of a log laid out as ``topic=<t>/partition=<p>/*.parquet`` (listing only)."""
+    import pyarrow.fs as pafs
+
+    fs, base = _filesystem(root)
     out: dict[tuple[str, int], list[str]] = {}
-    for tdir in sorted(os.listdir(root)):
-        if not tdir.startswith("topic="):
+    for t in _children(fs, base):
+        if t.type != pafs.FileType.Directory or not t.base_name.startswith("topic="):
             continue
-        for pdir in sorted(os.listdir(os.path.join(root, tdir))):
-            if not pdir.startswith("partition="):
+        for p in _children(fs, t.path):
+            if p.type != pafs.FileType.Directory or not p.base_name.startswith("partition="):
                 continue
-            folder = os.path.join(root, tdir, pdir)
-            files = sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
-            out[(tdir[len("topic="):], int(pdir[len("partition="):]))] = files
+            files = [f.path for f in _children(fs, p.path) if f.base_name.endswith(".parquet")]
+            out[(t.base_name[len("topic="):], int(p.base_name[len("partition="):]))] = files
     return out
 
 
-def _end_offset(files: list[str]) -> int:
+def _end_offset(root: str, files: list[str]) -> int:
     """One past the largest offset, from the files' footer statistics only."""
     import pyarrow.parquet as pq
 
+    fs, _ = _filesystem(root)
     top = -1
     for f in files:
-        meta = pq.ParquetFile(f).metadata
+        meta = pq.ParquetFile(f, filesystem=fs).metadata
         idx = meta.schema.to_arrow_schema().get_field_index("offset")
         for rg in range(meta.num_row_groups):
             stats = meta.row_group(rg).column(idx).statistics
@@ -89,7 +121,7 @@ class MessageLogReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         files = _log_files(self.root)
-        return {f"{t}/{p}": _end_offset(fs) for (t, p), fs in files.items()}
+        return {f"{t}/{p}": _end_offset(self.root, fl) for (t, p), fl in files.items()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         files = _log_files(self.root)
@@ -98,7 +130,7 @@ class MessageLogReader(DataSourceStreamReader):
             topic, part = key.rsplit("/", 1)
             begin = start.get(key, 0)
             if stop > begin:
-                out.append(_Slice(topic, int(part), begin, stop, files.get((topic, int(part)), [])))
+                out.append(_Slice(self.root, topic, int(part), begin, stop, files.get((topic, int(part)), [])))
         return out
 
     def read(self, partition: _Slice) -> Iterator[tuple]:
@@ -106,7 +138,8 @@ class MessageLogReader(DataSourceStreamReader):
 
         if not partition.files:
             return
-        data = ds.dataset(partition.files, format="parquet")
+        fs, _ = _filesystem(partition.root)
+        data = ds.dataset(partition.files, format="parquet", filesystem=fs)
         flt = (ds.field("offset") >= partition.start) & (ds.field("offset") < partition.end)
         table = data.to_table(columns=["offset", "key", "value", "timestamp"], filter=flt).sort_by("offset")
         ts = table.column("timestamp")

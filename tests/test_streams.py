@@ -101,3 +101,15 @@ def test_window_join_report_counts_slide_ends(spark):
     ends = sorted(r.window_end.strftime("%H:%M") for r in window_join_report(pairs).collect())
     # max = 10:05, min(10:25, 11:00) = 10:25: slide ends 10:10 and 10:20.
     assert ends == ["10:10", "10:20"]
+
+
+def test_table_stored_as_folder_streams(spark, sf001, tmp_path):
+    from quarry.streaming.sources import table_stream
+
+    msgs = read_table(spark, sf001, "topic_messages")
+    msgs.repartition(3).write.parquet(str(tmp_path / "data" / "topic_messages.parquet"))
+    got = streams.running_word_count(spark, table_stream(spark, str(tmp_path / "data"), "topic_messages", 1),
+                                     str(tmp_path / "o"), str(tmp_path / "c"))
+    expect = messages.run_word_count(spark, sf001)
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+    assert spark.read.parquet(str(tmp_path / "o")).select("batch_id").distinct().count() == 3

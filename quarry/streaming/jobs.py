@@ -177,3 +177,44 @@ def batch_cogroup(batch: DataFrame, batch_id: int, left: str = "user-actions", r
     b = batch.where(F.col("topic") == right)
     return cogroup(a, b, "key", "value", "value", "a_values", "b_values").withColumn(
         "batch", F.lit(batch_id).cast("bigint"))
+
+
+KEY_STATE_SCHEMA = "messages long, words long, first_seen timestamp, last_seen timestamp"
+KEY_STATE_OUT = "key string, messages long, words long, first_seen timestamp, last_seen timestamp"
+
+
+def key_state_custom(messages: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+    """Per key state kept by user code (``applyInPandasWithState``), emitted in update mode.
+
+    The state (messages, words, first and last event time) is updated from
+    each batch's rows of a key.  With ``idle_timeout_ms`` a key that receives
+    nothing for that long is emitted one last time and its state dropped;
+    without it state lives as long as the query.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    def update(key, batches, state):
+        if state.hasTimedOut:
+            m, w, f, last = state.get
+            state.remove()
+            yield pd.DataFrame([{"key": key[0], "messages": m, "words": w, "first_seen": f, "last_seen": last}])
+            return
+        m, w, f, last = state.get if state.exists else (0, 0, None, None)
+        for pdf in batches:
+            m += len(pdf)
+            w += int(pdf["words"].sum())
+            ts = pdf["timestamp"].dropna()
+            if len(ts):
+                lo, hi = ts.min().to_pydatetime(), ts.max().to_pydatetime()
+                f = lo if f is None or lo < f else f
+                last = hi if last is None or hi > last else last
+        state.update((m, w, f, last))
+        if idle_timeout_ms:
+            state.setTimeoutDuration(idle_timeout_ms)
+        yield pd.DataFrame([{"key": key[0], "messages": m, "words": w, "first_seen": f, "last_seen": last}])
+
+    rows = messages.where(F.col("key").isNotNull()).select(
+        "key", token_count("value").cast("long").alias("words"), "timestamp")
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
+    return rows.groupBy("key").applyInPandasWithState(update, KEY_STATE_OUT, KEY_STATE_SCHEMA, "update", timeout)

@@ -113,3 +113,15 @@ def test_table_stored_as_folder_streams(spark, sf001, tmp_path):
     expect = messages.run_word_count(spark, sf001)
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
     assert spark.read.parquet(str(tmp_path / "o")).select("batch_id").distinct().count() == 3
+
+
+def test_custom_state_equals_native(spark, sf001, tmp_path):
+    from quarry.streaming import jobs as J
+    from quarry.streaming import sinks as S
+    from quarry.streaming.sources import table_stream
+
+    out, ck = str(tmp_path / "o"), str(tmp_path / "c")
+    S.changelog(J.key_state_custom(table_stream(spark, sf001, "topic_messages")), out, ck)
+    got = S.latest(spark, out, ["key"], ["messages", "words", "first_seen", "last_seen"])
+    expect = streams.run_stream_state_update(spark, sf001)
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0

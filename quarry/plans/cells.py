@@ -180,7 +180,7 @@ def run_sum_with_rejects(spark, root):
     return C.sum_with_rejects(read_table(spark, root, "cell_log"))
 
 
-# --- reference SQL (DuckDB dialect): a literal event-by-event walk per cell --
+# --- SQL stating each result (DuckDB dialect): a literal event-by-event walk per cell
 
 
 def replay_walk_sql(where: str = "TRUE") -> str:

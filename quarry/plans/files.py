@@ -176,7 +176,7 @@ def load_labeled_points(spark: SparkSession, folder: str, num_features: int = 3)
     return read_libsvm(spark, folder, num_features)
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 EXPORT_DIRECTORY_SQL = """
 SELECT deptno, count(*) AS headcount, count(sal) AS paid, sum(sal) AS total_sal,

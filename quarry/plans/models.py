@@ -260,7 +260,7 @@ def rmse_ratio(scored: DataFrame) -> float:
     return math.sqrt(r.m) / math.sqrt(base) if base > 0 else 0.0
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 FREQUENT_ITEMSETS_SQL = """
 WITH b AS (SELECT DISTINCT ordernumber, itemid FROM order_lines WHERE ordernumber IS NOT NULL AND itemid IS NOT NULL),

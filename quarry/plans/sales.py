@@ -216,7 +216,7 @@ def run_lines_without_orders(spark: SparkSession, root: str) -> DataFrame:
     return lines_without_orders(h, lines)
 
 
-# --- reference SQL (DuckDB dialect) stating what each report returns ---------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 SALES_JOIN = """
   order_headers h

@@ -301,7 +301,7 @@ def run_management_chain_depth(spark, root):
     return management_chain_depth(_emp(spark, root))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 STRICT_HIRE_DATE = (
     "CASE WHEN regexp_full_match(hiredate, '\\d{4}-\\d{2}-\\d{2}') "

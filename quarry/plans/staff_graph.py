@@ -63,7 +63,7 @@ def run_graph_summary(spark, root):
     return graph_summary(staff_vertices(spark, root), staff_edges(spark, root))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 GRAPH_BUILD_SQL = """
 SELECT empno AS id, ename AS name, job AS role FROM employees

@@ -171,7 +171,7 @@ def run_stream_cogroup_by_key(spark, root):
     return cogroup_by_key(spark, _messages(spark, root), *_dirs(spark, "cogroup"))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 _TOKENS = "(SELECT unnest(string_split(value, ' ')) AS word, timestamp FROM topic_messages WHERE value IS NOT NULL) t"
 _WINDOWS = """(SELECT m.*, s AS window_start FROM topic_messages m,

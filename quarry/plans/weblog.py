@@ -311,7 +311,7 @@ def run_status_counts_by_host(spark, root):
     return status_counts_by_host(read_table(spark, root, "access_logs"))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 WEB_DAILY_PV_SQL = """
 SELECT substr(track_time, 1, 10) AS day, count(*) AS pv FROM page_views

@@ -215,3 +215,18 @@ WITH RECURSIVE
     FROM walk w JOIN r ON r.k = w.k + 1)
 SELECT walk.id, r.ordernumber, r.locationid, r.dateid FROM walk JOIN r USING (k)
 """
+
+
+def cell_values_sequence_file(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Cell-log (row_key, value) pairs written as a sequence file and read back."""
+    from quarry.sources.binary import read_sequence, write_sequence
+
+    write_sequence(read_table(spark, root, "cell_log"), "row_key", "value", folder)
+    return read_sequence(spark, folder, "row_key", "value")
+
+
+def run_cell_values_sequence_file(spark: SparkSession, root: str) -> DataFrame:
+    return cell_values_sequence_file(spark, root, work_path(spark, "cell_values_seq"))
+
+
+CELL_VALUES_SEQUENCE_FILE_SQL = "SELECT row_key, value FROM cell_log WHERE row_key IS NOT NULL AND value IS NOT NULL"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import token_count, tokens
-from quarry.operators.joins import cogroup
+from quarry.operators.joins import cogroup, small_side
 
 # Words removed from messages by default: spam vocabulary, spelled exactly.
 DEFAULT_BLACKLIST = ["spam", "casino", "winner", "free", "clickbait", "scam"]
@@ -91,8 +91,12 @@ def intercept_chain(batch: DataFrame) -> DataFrame:
 
 
 def drop_blocked(messages: DataFrame, blocked: DataFrame, key: str = "key") -> DataFrame:
-    """Messages whose key is null or absent from the static block table (stream-static anti join)."""
-    return messages.join(F.broadcast(blocked.select(key).distinct()), key, "left_anti")
+    """Messages whose key is null or absent from the static block table (stream-static anti join).
+
+    The block table is broadcast to every task only when a bounded count
+    proves it small; otherwise the join shuffles.
+    """
+    return messages.join(small_side(blocked.select(key).distinct()), key, "left_anti")
 
 
 def top_keys(messages: DataFrame, n: int = 20) -> DataFrame:

@@ -289,6 +289,16 @@ def run_update_commission(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def run_staff_commission_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the commission update changed: the stored staff table against its corrected copy."""
+    from quarry.operators.diff import snapshot_diff
+
+    emp = _emp(spark, root)
+    changed = run_update_commission(spark, root)
+    diff = snapshot_diff(emp, changed, ["empno"])
+    return diff.select("empno", "change", F.col("old.comm").alias("old_comm"), F.col("new.comm").alias("new_comm"))
+
+
 def run_check_employee_constraints(spark, root):
     return check_employee_constraints(_emp(spark, root), _dept(spark, root))
 
@@ -398,6 +408,11 @@ SELECT empno, ename, job, mgr, hiredate, sal,
 FROM employees
 """
 
+STAFF_COMMISSION_DIFF_SQL = """
+SELECT empno, 'changed' AS change, comm AS old_comm, 0.0 AS new_comm FROM employees
+WHERE job = 'SALESMAN' AND comm IS NULL
+"""
+
 CHECK_EMPLOYEE_CONSTRAINTS_SQL = f"""
 SELECT 'ename_missing' AS rule, empno, ename AS value FROM employees WHERE ename IS NULL OR trim(ename) = ''
 UNION ALL

@@ -71,3 +71,18 @@ def test_strict_date_rejects_loose_text(spark):
     df = spark.createDataFrame([("2020-1-5",), ("2019-02-30",), ("2020-01-05 ",), ("2020-01-05",), (None,)], "d string")
     got = [r[0] for r in df.select(strict_date("d").cast("string")).collect()]
     assert got == [None, None, None, "2020-01-05", None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_commission_diff(spark, scale):
+    root = data_dir(scale)
+    assert_same(staff.run_staff_commission_diff(spark, root), root, staff.STAFF_COMMISSION_DIFF_SQL)
+
+
+def test_snapshot_diff_kinds(spark):
+    from quarry.operators.diff import snapshot_diff
+
+    old = spark.createDataFrame([(1, "a", None), (2, "b", 1.0), (3, "c", None)], "k int, s string, x double")
+    new = spark.createDataFrame([(1, "a", None), (2, "b", 2.0), (4, "d", None)], "k int, s string, x double")
+    got = {r.k: r.change for r in snapshot_diff(old, new, ["k"]).collect()}
+    assert got == {2: "changed", 3: "removed", 4: "added"}

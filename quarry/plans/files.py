@@ -31,12 +31,16 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 
-def export_directory(df: DataFrame, folder: str, fmt: str = "csv", codec: str | None = None) -> None:
-    """Replace ``folder`` with the rows of ``df`` as CSV (with header) or JSON lines.
-
-    Doubles are written in Java's shortest round-trip form, so they read back equal.
+def export_directory(df: DataFrame, folder: str, fmt: str = "csv", codec: str | None = None,
+                     replace: bool = False) -> None:
+    """Write the rows of ``df`` to ``folder`` as CSV (with header) or JSON lines.
+
+    With ``replace=True`` the folder's earlier contents are replaced (Spark's
+    overwrite mode); otherwise an existing folder is an error and nothing is
+    removed.  Doubles are written in Java's shortest round-trip form, so they
+    read back equal.
     """
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite" if replace else "errorifexists")
     if codec:
         w = w.option("compression", codec)
     if fmt == "csv":
@@ -91,7 +95,7 @@ def backup_and_restore(spark: SparkSession, source_view: str, base: str, suffix:
 
 def export_sorted_by_key(df: DataFrame, folder: str, key: str, order: str, n: int = 4) -> None:
     """Write ``df`` to at most ``n`` files: all rows of a key in one file, each file sorted by ``order``."""
-    df.repartition(n, key).sortWithinPartitions(order).write.mode("overwrite").parquet(folder)
+    df.repartition(n, key).sortWithinPartitions(order).write.mode("errorifexists").parquet(folder)
 
 
 def last_digit_bucket(col: str, n: int) -> F.Column:
@@ -121,9 +125,11 @@ def pipe_through(df: DataFrame, command: list[str], sep: str = "\t") -> DataFram
 
 
 def run_export_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Exports twice into a folder this run creates: a first export, then the replacing one."""
     folder = work_path(spark, "salary_export")
-    stats = salary_stats_by_dept(read_table(spark, root, "employees"))
-    export_directory(stats, folder, "csv", "gzip")
+    emp = read_table(spark, root, "employees")
+    export_directory(emp.select("deptno").distinct(), folder, "csv")
+    export_directory(salary_stats_by_dept(emp), folder, "csv", "gzip", replace=True)
     return read_export(spark, folder, STATS_SCHEMA, "csv")
 
 

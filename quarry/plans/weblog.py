@@ -139,7 +139,7 @@ def load_partitioned(spark: SparkSession, views: DataFrame, location: str, table
     Each row lands in the folder named by its own date and hour; null values go
     to the default partition.
     """
-    views.write.mode("overwrite").partitionBy("date", "hour").option("path", location).saveAsTable(table)
+    views.write.mode("errorifexists").partitionBy("date", "hour").option("path", location).saveAsTable(table)
     return spark.table(table)
 
 
@@ -155,7 +155,7 @@ def partition_sizes(table: DataFrame) -> DataFrame:
 
 def routed_export(views: DataFrame, target: str, key: str = "province_id") -> None:
     """Write every row, unchanged, under the folder of its ``key`` value (null to the default folder)."""
-    views.write.mode("overwrite").partitionBy(key).parquet(target)
+    views.write.mode("errorifexists").partitionBy(key).parquet(target)
 
 
 def read_routed(spark: SparkSession, target: str) -> DataFrame:
@@ -172,6 +172,8 @@ def hourly_report_etl(spark: SparkSession, views: DataFrame, base: str, day: str
     * The report is exported as tab-separated text to ``{base}/export/date=D``,
       replacing that day's export.
     Running the job twice for D leaves the same table, report and export.
+    Only day D's partitions and export, which this job itself writes, are
+    ever replaced; other days and the input are never touched.
     """
     if day is None:
         day = views.agg(F.max("date")).first()[0]

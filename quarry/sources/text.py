@@ -95,8 +95,8 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str, sep: str = "\t", codec: str | None = None) -> None:
-    """Write rows as delimited text lines (NULL as an empty field), replacing ``path``."""
-    w = df.write.mode("overwrite").option("sep", sep).option("nullValue", "").option("emptyValue", "")
+    """Write rows as delimited text lines (NULL as an empty field) to a new folder ``path``."""
+    w = df.write.mode("errorifexists").option("sep", sep).option("nullValue", "").option("emptyValue", "")
     if codec:
         w = w.option("compression", codec)
     w.csv(path)

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import small_side
@@ -73,6 +73,13 @@ def score_fixed_centers(features: DataFrame, centers: list[tuple[float, ...]]) -
     )
 
 
+def score_with_total(features: DataFrame, centers: list[tuple[float, ...]]) -> tuple[DataFrame, Observation]:
+    """Fixed-center scores plus an observation that holds the total squared error once they are computed."""
+    total = Observation()
+    scored = score_fixed_centers(features, centers)
+    return scored.observe(total, F.sum("sq_dist").alias("total_sq_dist")), total
+
+
 def kmeans_visitors(features: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 42) -> DataFrame:
     """k-means (k-means|| start) over the visitor features; per cluster its center, size and error."""
     data = features.select("guid", array_to_vector("f").alias("features"))
@@ -139,8 +146,11 @@ def decision_tree_slow_queries(slow: DataFrame, model_path: str, seed: int = 42,
     tree = DecisionTreeClassifier(
         impurity="gini", maxDepth=5, maxBins=32, seed=seed, minInfoGain=min_gain
     ).fit(train)
-    tree.write().overwrite().save(model_path)
+    tree.write().save(model_path)
     loaded = DecisionTreeClassificationModel.load(model_path)
+    spark = slow.sparkSession
+    spark.createDataFrame([(loaded.toDebugString,)], "description string").coalesce(1).write.text(
+        f"{model_path}_description")
     scored = loaded.transform(test)
     summary = (
         scored.agg(
@@ -214,7 +224,8 @@ def run_kmeans_visitors(spark, root):
 
 
 def run_kmeans_score_fixed_centers(spark, root):
-    return score_fixed_centers(visitor_features(read_table(spark, root, "page_views")), DEFAULT_CENTERS)
+    scored, _ = score_with_total(visitor_features(read_table(spark, root, "page_views")), DEFAULT_CENTERS)
+    return scored
 
 
 def run_linear_regression_amount(spark, root):

@@ -160,6 +160,21 @@ def order_item_lists(lines: DataFrame) -> DataFrame:
     )
 
 
+def item_peak_line_total(lines: DataFrame) -> DataFrame:
+    """Per item, the largest line amount of each order summed over the orders: a two-level aggregate.
+
+    The inner level (per order and item) and the outer level (per item) both
+    merge partially before their shuffles, so a best-selling item costs one
+    partial row per task at each level.
+    """
+    peaks = (
+        lines.where(F.col("ordernumber").isNotNull())
+        .groupBy("itemid", "ordernumber")
+        .agg(F.max(cents("amount")).alias("peak"))
+    )
+    return peaks.groupBy("itemid").agg(total("peak").alias("peak_total"), F.count(F.lit(1)).alias("orders"))
+
+
 def orders_without_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Header rows whose order number names no line; null order numbers always qualify."""
     return anti_join(headers, lines, ["ordernumber"])
@@ -206,6 +221,10 @@ def run_order_item_lists(spark: SparkSession, root: str) -> DataFrame:
     return order_item_lists(read_table(spark, root, "order_lines"))
 
 
+def run_item_peak_line_total(spark: SparkSession, root: str) -> DataFrame:
+    return item_peak_line_total(read_table(spark, root, "order_lines"))
+
+
 def run_orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     h, lines, _ = _inputs(spark, root)
     return orders_without_lines(h, lines)
@@ -292,6 +311,13 @@ SELECT ordernumber,
 FROM order_lines GROUP BY ordernumber
 """
 
+ITEM_PEAK_LINE_TOTAL_SQL = """
+SELECT itemid, CAST(sum(peak) AS DECIMAL(38,2)) AS peak_total, count(*) AS orders
+FROM (SELECT itemid, ordernumber, max(CAST(amount AS DECIMAL(18,2))) AS peak FROM order_lines
+      WHERE ordernumber IS NOT NULL GROUP BY 1, 2) t
+GROUP BY itemid
+"""
+
 ORDERS_WITHOUT_LINES_SQL = """
 SELECT h.* FROM order_headers h
 WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.ordernumber = h.ordernumber)

@@ -283,10 +283,11 @@ def run_probation_end_dates(spark, root):
 
 
 def run_update_commission(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the corrected staff table to a new location and reads it back."""
+    """Writes the corrected staff table as a new table (the source is only read) and reads it back."""
     target = work_path(spark, "employees_commission")
-    update_commission(_emp(spark, root)).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    table = "employees_commission_" + target.rsplit("-", 1)[-1]
+    update_commission(_emp(spark, root)).write.mode("errorifexists").option("path", target).saveAsTable(table)
+    return spark.table(table)
 
 
 def run_staff_commission_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -87,3 +87,10 @@ def test_split_is_partition_of_input(spark, sf001):
     assert abs(share - 0.7) <= 3 * (0.21 / n) ** 0.5
     assert a.drop("split").exceptAll(ratings.select("user_id", "item_id", "rating")).count() == 0
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_fixed_center_total_is_reported(spark, sf001):
+    feats = models.visitor_features(read_table(spark, sf001, "page_views"))
+    scored, total = models.score_with_total(feats, models.DEFAULT_CENTERS)
+    rows = scored.collect()
+    assert abs(total.get["total_sq_dist"] - sum(r.sq_dist for r in rows)) < 1e-6

@@ -15,6 +15,7 @@ CASES = [
     (sales.run_location_month_grid, sales.LOCATION_MONTH_GRID_SQL),
     (sales.run_order_item_lists, sales.ORDER_ITEM_LISTS_SQL),
     (sales.run_orders_without_lines, sales.ORDERS_WITHOUT_LINES_SQL),
+    (sales.run_item_peak_line_total, sales.ITEM_PEAK_LINE_TOTAL_SQL),
     (sales.run_lines_without_orders, sales.LINES_WITHOUT_ORDERS_SQL),
 ]
 

@@ -125,3 +125,23 @@ def test_custom_state_equals_native(spark, sf001, tmp_path):
     got = S.latest(spark, out, ["key"], ["messages", "words", "first_seen", "last_seen"])
     expect = streams.run_stream_state_update(spark, sf001)
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_edited_file_is_not_read_again(spark, sf001, tmp_path):
+    views = read_table(spark, sf001, "page_views")
+    drop, out, ck = tmp_path / "drop", str(tmp_path / "out"), str(tmp_path / "ck")
+    views.limit(100).coalesce(1).write.parquet(str(tmp_path / "a"))
+    views.limit(50).coalesce(1).write.parquet(str(tmp_path / "b"))
+    drop.mkdir()
+    first = [f for f in os.listdir(tmp_path / "a") if f.endswith(".parquet")][0]
+    target = drop / "piece.parquet"
+    os.link(tmp_path / "a" / first, target)
+    from quarry.sources.tables import SCHEMAS
+
+    assert streams.ingest_files(spark, str(drop), out, ck, SCHEMAS["page_views"]).count() == 100
+    # The same file name now holds other rows: it was taken already, so it is not read again.
+    target.unlink()
+    other = [f for f in os.listdir(tmp_path / "b") if f.endswith(".parquet")][0]
+    os.link(tmp_path / "b" / other, target)
+    os.utime(target, None)
+    assert streams.ingest_files(spark, str(drop), out, ck, SCHEMAS["page_views"]).count() == 100

@@ -130,8 +130,9 @@ def top_k_orders(lines: DataFrame, k: int = 10) -> DataFrame:
 def location_month_grid(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every location times every calendar month, with revenue or 0.00.
 
-    The months come from the fixed calendar as one small array, broadcast to the
-    location rows and exploded, so the grid grows only with the output itself.
+    The months come from the fixed calendar as one small array (a scalar
+    subquery, computed once) exploded on each location row, so the grid is
+    built with no join and grows only with the output itself.
     """
     per_order = order_amounts(lines)
     days = small_side(calendar.select("dateid", F.col("years").alias("month_id")))
@@ -144,8 +145,8 @@ def location_month_grid(headers: DataFrame, lines: DataFrame, calendar: DataFram
         .agg(F.sum("order_amount").alias("revenue"))
     )
     locations = headers.select("locationid").where(F.col("locationid").isNotNull()).distinct()
-    months = calendar.agg(F.array_sort(F.collect_set("years")).alias("months"))
-    grid = locations.crossJoin(F.broadcast(months)).select("locationid", F.explode("months").alias("month_id"))
+    months = calendar.select(F.array_sort(F.collect_set("years"))).scalar()
+    grid = locations.select("locationid", F.explode(months).alias("month_id"))
     return grid.join(revenue, ["locationid", "month_id"], "left").select(
         "locationid",
         F.col("month_id").cast("int"),

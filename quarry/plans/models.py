@@ -109,13 +109,12 @@ def least_squares_no_intercept(df: DataFrame, x: str, y: str) -> DataFrame:
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
-    fit = rows.agg((F.sum(F.col("x") * F.col("y")) / F.sum(F.col("x") * F.col("x"))).alias("weight"))
-    err = rows.crossJoin(F.broadcast(fit)).agg(
-        F.first("weight").alias("weight"),
-        F.avg(F.pow(F.col("y") - F.col("weight") * F.col("x"), 2)).alias("mse"),
+    w = rows.select(F.sum(F.col("x") * F.col("y")) / F.sum(F.col("x") * F.col("x"))).scalar()
+    return rows.agg(
+        F.first(w).alias("weight"),
+        F.avg(F.pow(F.col("y") - w * F.col("x"), 2)).alias("mse"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return err
 
 
 def slow_query_features(slow: DataFrame) -> DataFrame:

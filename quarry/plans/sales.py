@@ -5,10 +5,11 @@ order number and with the calendar day of its ``dateid``; text keys match
 exactly and null keys never match; repeated rows multiply; money is summed
 exactly to the cent.
 
-Scale notes.  Lines are the largest input, so each report first reduces them
-to one row per order (or per order and item) with a partial/final aggregate.
-The join to headers then shuffles only the headers, because the aggregate's
-output is already hash-partitioned on the order number.  The calendar is a
+Scale notes.  Lines are the largest input, so the per-order reports first
+reduce them to one row per order with a partial/final aggregate; the join to
+headers then shuffles only the headers, because the aggregate's output is
+already hash-partitioned on the order number.  Per-item reports join the lines
+as they are (one shuffle) and sum per (year, item) with partial sums.  The calendar is a
 fixed date dimension (one row per day) and is broadcast behind a size check.
 Per-year maxima are computed as a small grouped table and joined back, never
 as a window partitioned by year, so no task ever holds a whole year.
@@ -81,15 +82,21 @@ def sales_largest_order_per_year(headers: DataFrame, lines: DataFrame, calendar:
 
 
 def item_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Revenue per (theyear, itemid) of the three-way join; a null item is a group."""
-    per_order_item = order_amounts(lines, "itemid")
+    """Revenue per (theyear, itemid) of the three-way join; a null item is a group.
+
+    An order rarely repeats an item, so pre-aggregating lines per (order, item)
+    would shrink them little and cost a shuffle of its own; the lines are
+    joined as they are (one shuffle on the order number) and summed per (year,
+    item) with map-side partial sums, which also absorb a best-selling item.
+    """
     days = small_side(calendar.select("dateid", "theyear"))
+    line_amounts = lines.where(F.col("ordernumber").isNotNull()).select("ordernumber", "itemid", cents("amount").alias("a"))
     return (
         headers.select("ordernumber", "dateid")
-        .join(per_order_item, "ordernumber")
+        .join(line_amounts, "ordernumber")
         .join(days, "dateid")
         .groupBy("theyear", "itemid")
-        .agg(total("order_amount").alias("sum_of_amount"))
+        .agg(total("a").alias("sum_of_amount"))
     )
 
 

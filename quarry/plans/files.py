@@ -77,11 +77,10 @@ def copy_verified(spark: SparkSession, df: DataFrame, dst: str) -> DataFrame:
     """Copy rows to ``dst`` (a new path), read the copy back and compare it with the source."""
     df.write.mode("errorifexists").parquet(dst)
     copy = spark.read.schema(df.schema).parquet(dst)
-    src_n = df.agg(F.count(F.lit(1)).alias("source_rows"))
-    copy_n = copy.agg(F.count(F.lit(1)).alias("copy_rows"))
-    diff = multiset_difference(df, copy).agg(F.count(F.lit(1)).alias("differences"))
-    # Each side is one row.
-    return src_n.crossJoin(copy_n).crossJoin(diff)
+    copy_n = copy.select(F.count(F.lit(1))).scalar()
+    diff = multiset_difference(df, copy).select(F.count(F.lit(1))).scalar()
+    return df.agg(F.count(F.lit(1)).alias("source_rows")).select(
+        "source_rows", copy_n.alias("copy_rows"), diff.alias("differences"))
 
 
 def backup_and_restore(spark: SparkSession, source_view: str, base: str, suffix: str) -> DataFrame:

@@ -151,14 +151,11 @@ def decision_tree_slow_queries(slow: DataFrame, model_path: str, seed: int = 42,
     spark.createDataFrame([(loaded.toDebugString,)], "description string").coalesce(1).write.text(
         f"{model_path}_description")
     scored = loaded.transform(test)
-    summary = (
-        scored.agg(
-            F.count(F.lit(1)).alias("test_rows"),
-            F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("test_error"),
-        )
-        .crossJoin(train.agg(F.count(F.lit(1)).alias("train_rows")))
-        .select("train_rows", "test_rows", "test_error")
-    )
+    train_rows = train.select(F.count(F.lit(1))).scalar()
+    summary = scored.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("test_error"),
+    ).select(train_rows.alias("train_rows"), "test_rows", "test_error")
     return summary, loaded.toDebugString
 
 

@@ -36,11 +36,10 @@ def graph_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     v = graph_build(vertices, edges).agg(
         F.count(F.lit(1)).alias("vertices"), F.count_if(F.col("role") == "MANAGER").alias("managers")
     )
-    e = G.complete_edges(edges).agg(
-        F.count(F.lit(1)).alias("edges"), F.count_if(F.col("src") > F.col("dst")).alias("backward_edges")
-    )
-    # Both sides hold exactly one row.
-    return v.crossJoin(e).select("vertices", "edges", "backward_edges", "managers")
+    e = G.complete_edges(edges).select(
+        F.struct(F.count(F.lit(1)).alias("edges"), F.count_if(F.col("src") > F.col("dst")).alias("backward")).alias("e")
+    ).scalar()
+    return v.select("vertices", e["edges"].alias("edges"), e["backward"].alias("backward_edges"), "managers")
 
 
 def run_graph_build(spark, root):

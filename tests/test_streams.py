@@ -145,3 +145,27 @@ def test_edited_file_is_not_read_again(spark, sf001, tmp_path):
     os.link(tmp_path / "b" / other, target)
     os.utime(target, None)
     assert streams.ingest_files(spark, str(drop), out, ck, SCHEMAS["page_views"]).count() == 100
+
+
+def test_windowed_counts_take_late_rows_after_restart(spark, tmp_path):
+    import datetime as dt
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    t = dt.datetime(2026, 3, 2, 13, 0, 0)
+    # Made-up messages: the second delivery holds a row five hours older than the first.
+    _stage(spark, [("user-actions", 0, 0, "u", "a b", t)], src, "one")
+    streams.windowed_word_count(spark, folder_stream(spark, src, MSG), out, ck)
+    _stage(spark, [("user-actions", 0, 1, "u", "a", t - dt.timedelta(hours=5))], src, "two")
+    got = streams.windowed_word_count(spark, folder_stream(spark, src, MSG), out, ck)
+    rows = {(r.window_start.strftime("%d %H"), r.word): r["count"] for r in got.collect()}
+    # 13:00 falls in the windows starting 06:00 and 12:00; 08:00 in those starting 00:00 and 06:00.
+    assert rows == {("02 06", "a"): 2, ("02 12", "a"): 1, ("02 06", "b"): 1, ("02 12", "b"): 1, ("02 00", "a"): 1}
+
+
+def test_small_side_falls_back_beyond_its_bound(spark):
+    from quarry.operators.joins import small_side
+
+    big = spark.range(100)
+    hinted = small_side(big, max_rows=500)
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in small_side(big, max_rows=50)._jdf.queryExecution().logical().toString().lower()

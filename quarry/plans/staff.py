@@ -168,9 +168,8 @@ def check_employee_constraints(emp: DataFrame, dept: DataFrame) -> DataFrame:
         return emp.where(cond).select(F.lit(name).alias("rule"), "empno", value.cast("string").alias("value"))
 
     ename_missing = rule("ename_missing", F.col("ename").isNull() | (F.trim("ename") == ""), F.col("ename"))
-    job_invalid = rule(
-        "job_invalid", F.col("job").isNull() | ~F.col("job").isin(*ALLOWED_JOBS), F.col("job")
-    )
+    # A missing job is allowed; a job must otherwise be one of the titles, spelled exactly.
+    job_invalid = rule("job_invalid", ~F.col("job").isin(*ALLOWED_JOBS), F.col("job"))
     sal_range = rule(
         "sal_range", F.col("sal").isNull() | ~F.col("sal").between(SAL_MIN, SAL_MAX), F.col("sal")
     )
@@ -418,7 +417,7 @@ CHECK_EMPLOYEE_CONSTRAINTS_SQL = f"""
 SELECT 'ename_missing' AS rule, empno, ename AS value FROM employees WHERE ename IS NULL OR trim(ename) = ''
 UNION ALL
 SELECT 'job_invalid', empno, job FROM employees
-WHERE job IS NULL OR job NOT IN ('CLERK', 'SALESMAN', 'ANALYST', 'MANAGER', 'ENGINEER', 'PRESIDENT')
+WHERE job NOT IN ('CLERK', 'SALESMAN', 'ANALYST', 'MANAGER', 'ENGINEER', 'PRESIDENT')
 UNION ALL
 SELECT 'sal_range', empno, CAST(sal AS VARCHAR) FROM employees WHERE sal IS NULL OR sal < 0 OR sal > 100000
 UNION ALL

@@ -33,10 +33,6 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_events(read_table(spark, root, "cell_log"))
 
 
-def cells_current_state(events: DataFrame) -> DataFrame:
-    return C.current_state(events)
-
-
 def cells_get_rows(events: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
     """Live cells of the given row keys, optionally only the given family:qualifier columns."""
     state = C.current_state(events.where(F.col("row_key").isin(*keys)))

@@ -23,9 +23,6 @@ from quarry.functions.logs import (
 from quarry.session import work_path
 from quarry.sources.tables import SCHEMAS, read_table
 
-PAGE_VIEW_COLUMNS = ["id", "url", "referer", "guid", "province_id", "track_time", "date", "hour"]
-
-
 def _has_url(strict: bool):
     url = F.col("url")
     return url.isNotNull() & (F.length(url) >= 1) if strict else url.isNotNull()

@@ -12,3 +12,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions and classes by value for Python workers.
+
+    Workers then need only PySpark, not an installed copy of this package, to
+    run its table functions, pandas steps and stream sources.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

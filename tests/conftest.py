@@ -13,11 +13,6 @@ time.tzset()
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale ('sf0.001', 'sf0.01', 'sf0.1' or 'odd') under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -37,9 +32,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return data_dir("sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return data_dir("odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from oracle import assert_same
+from oracle import data_dir, assert_same
 from quarry.plans import files
 from quarry.sources import binary
 from quarry.sources.tables import read_table

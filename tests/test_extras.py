@@ -5,8 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from oracle import assert_same
+from oracle import data_dir, assert_same
 from quarry.plans import extras, weblog
 
 

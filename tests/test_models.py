@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
-from oracle import assert_same
+from oracle import data_dir, assert_same
 from quarry.plans import models
 from quarry.sources.tables import read_table
 

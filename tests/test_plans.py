@@ -3,7 +3,8 @@ evaluates Python per row or builds a cartesian product unless that is its purpos
 
 import pytest
 
-from conftest import data_dir
+from oracle import data_dir
+
 from quarry.plans import cells, messages, sales, slowlog, staff, staff_graph, weblog
 
 

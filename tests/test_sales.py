@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_same
+from oracle import data_dir, assert_same
 from quarry.plans import sales
 
 CASES = [
@@ -23,8 +23,7 @@ CASES = [
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_sales_report_matches_sql(spark, fn, sql, scale):
-    from conftest import data_dir
-
+    
     root = data_dir(scale)
     assert_same(fn(spark, root), root, sql)
 

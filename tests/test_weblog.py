@@ -4,8 +4,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
-from oracle import assert_same, duck_rows
+from oracle import data_dir, assert_same, duck_rows
 from quarry.plans import weblog
 from quarry.sources.tables import read_table
 

@@ -40,6 +40,7 @@ def _state(spark, rows):
 
 
 def test_replay_orders_puts_appends_and_deletes(spark):
+    # Made-up cell events for one row key.
     rows = [
         ("r1", "info", "age", 10, 1, "put", "3"),
         ("r1", "info", "age", 11, 2, "append", "0"),
@@ -56,6 +57,7 @@ def test_replay_orders_puts_appends_and_deletes(spark):
 
 
 def test_delete_affects_only_earlier_events(spark):
+    # Made-up events: a delete and a put share a ts; seq orders them.
     rows = [
         ("k", "f", "q", 5, 2, "put", "new"),
         ("k", "f", "q", 5, 1, "delete_cell", None),
@@ -65,6 +67,7 @@ def test_delete_affects_only_earlier_events(spark):
 
 
 def test_versions_follow_appends(spark):
+    # Made-up events: three appends after a put, and a deleted stats cell.
     rows = [
         ("k", "info", "q", 1, 1, "put", "a"),
         ("k", "info", "q", 2, 2, "append", "b"),
@@ -81,6 +84,7 @@ def test_versions_follow_appends(spark):
 def test_merge_is_idempotent(spark, tmp_path):
     from pyspark.sql import functions as F
 
+    # Made-up events split into a stored part and a later batch.
     rows = [
         ("k", "f", "a", 1, 1, "put", "x"),
         ("k", "f", "a", 5, 2, "append", "y"),

@@ -24,6 +24,7 @@ def test_job_matches_sql(spark, fn, sql, scale):
 
 
 def test_degrees_of_small_graph(spark):
+    # Made-up edges, with a self loop.
     edges = spark.createDataFrame([(3, 7, "a"), (5, 3, "b"), (2, 5, "c"), (5, 7, "d"), (4, 4, "self")],
                                   "src bigint, dst bigint, relation string")
     got = {r.id: (r.in_degree, r.out_degree, r.degree) for r in G.degrees(edges).collect()}

@@ -28,6 +28,7 @@ def test_itemsets_stay_below_four_items(spark, sf001):
 
 
 def test_itemsets_of_small_baskets(spark):
+    # Made-up baskets of single-letter items.
     rows = [("o1", i) for i in "rzhkp"] + [("o2", i) for i in "zyxwvuts"] + [("o3", "s"), ("o3", "x"), ("o3", "o"),
             ("o3", "n"), ("o3", "r")] + [("o4", i) for i in "xzyrqtp"] + [("o5", i) for i in "yzxetqsm"] + [("o6", i) for i in "z"]
     lines = spark.createDataFrame([(o, 1, i, 1, 1.0, 1.0) for o, i in rows],
@@ -51,6 +52,7 @@ def test_kmeans_laws(spark, sf001):
 
 
 def test_fixed_center_ties_go_to_lower_index(spark):
+    # A made-up visitor exactly between the two centers.
     feats = spark.createDataFrame([("g", [2.5, 2.0, 1.5])], "guid string, f array<double>")
     r = models.score_fixed_centers(feats, [(1.0, 1.0, 1.0), (4.0, 3.0, 2.0)]).first()
     assert r.cluster == 0 and abs(r.sq_dist - 3.5) < 1e-9

@@ -55,6 +55,7 @@ def test_long_chain_resolves_in_log_rounds(spark):
 
 
 def test_tenure_counts_month_and_day(spark):
+    # Made-up pairs of hire dates.
     from quarry.functions.dates import completed_years
 
     df = spark.createDataFrame(
@@ -65,6 +66,7 @@ def test_tenure_counts_month_and_day(spark):
 
 
 def test_strict_date_rejects_loose_text(spark):
+    # Made-up date texts, most of them malformed on purpose.
     from quarry.functions.dates import strict_date
 
     df = spark.createDataFrame([("2020-1-5",), ("2019-02-30",), ("2020-01-05 ",), ("2020-01-05",), (None,)], "d string")

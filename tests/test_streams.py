@@ -93,6 +93,7 @@ def test_cogroup_per_batch_covers_all_values(spark, sf001):
 def test_window_join_report_counts_slide_ends(spark):
     import datetime as dt
 
+    # A made-up pair of message times.
     pairs = spark.createDataFrame(
         [("k", dt.datetime(2026, 3, 1, 10, 5), dt.datetime(2026, 3, 1, 10, 0))], "key string, ta timestamp, tb timestamp")
     from quarry.streaming.jobs import window_join_report

@@ -10,7 +10,7 @@ from quarry.functions.calendar import date_dimension
 from quarry.functions.sql_functions import register_log_functions
 from quarry.operators.aggregates import mean_merge, mean_reduce, mergeable_aggregate
 from quarry.plans.weblog import parse_access_log
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 
 
 def calendar_rebuild(calendar: DataFrame) -> DataFrame:
@@ -55,6 +55,25 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def table_catalog(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Columns, types and row counts of the shop's tables, published as global temporary views.
+
+    Each table becomes ``global_temp.<name>`` (visible to every session of the
+    application); its columns come from ``DESCRIBE`` and its size from a count.
+    The session's Spark version and catalog are attached to every row.
+    """
+    out = None
+    for name in names or sorted(SCHEMAS):
+        read_table(spark, root, name).createOrReplaceGlobalTempView(name)
+        cols = spark.sql(f"DESCRIBE TABLE global_temp.{name}").where(~F.col("col_name").startswith("#"))
+        rows = spark.table(f"global_temp.{name}").select(F.count(F.lit(1))).scalar()
+        part = cols.select(F.lit(name).alias("table_name"), F.col("col_name").alias("column_name"),
+                           "data_type", rows.alias("rows"))
+        out = part if out is None else out.unionByName(part)
+    return out.select("*", F.expr("version()").alias("spark_version"),
+                      F.expr("current_catalog()").alias("catalog"))
+
+
 def run_calendar_rebuild(spark, root):
     return calendar_rebuild(read_table(spark, root, "calendar_days"))
 
@@ -67,6 +86,10 @@ def run_mean_salary_by_dept(spark, root):
     return mean_salary_by_dept(read_table(spark, root, "employees"))
 
 
+def run_table_catalog(spark, root):
+    return table_catalog(spark, root)
+
+
 def run_data_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return file_inventory(spark, root)
 

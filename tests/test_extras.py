@@ -48,3 +48,14 @@ def test_inventory_counts_files(spark, sf001):
         if names:
             expect[folder] = (len(names), sum(os.path.getsize(os.path.join(folder, n)) for n in names))
     assert got == expect
+
+
+def test_table_catalog_lists_declared_columns(spark, sf001):
+    from quarry.sources.tables import SCHEMAS, read_table
+
+    cat = extras.run_table_catalog(spark, sf001).collect()
+    for name in SCHEMAS:
+        df = read_table(spark, sf001, name)
+        mine = [(r.column_name, r.data_type) for r in cat if r.table_name == name]
+        assert mine == [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        assert {r.rows for r in cat if r.table_name == name} == {df.count()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import completed_years, next_month_number, strict_date
 from quarry.operators.hierarchy import chain_tops
-from quarry.operators.joins import anti_join, cogroup, semi_join, small_side
+from quarry.operators.joins import anti_join, cogroup, distinct_keys, semi_join, small_side
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -162,34 +162,33 @@ def update_commission(emp: DataFrame) -> DataFrame:
 
 
 def check_employee_constraints(emp: DataFrame, dept: DataFrame) -> DataFrame:
-    """One row per (rule, employee) violated, with the offending value as text."""
+    """One row per (rule, employee) violated, with the offending value as text.
 
-    def rule(name: str, cond, value) -> DataFrame:
-        return emp.where(cond).select(F.lit(name).alias("rule"), "empno", value.cast("string").alias("value"))
-
-    ename_missing = rule("ename_missing", F.col("ename").isNull() | (F.trim("ename") == ""), F.col("ename"))
-    # A missing job is allowed; a job must otherwise be one of the titles, spelled exactly.
-    job_invalid = rule("job_invalid", ~F.col("job").isin(*ALLOWED_JOBS), F.col("job"))
-    sal_range = rule(
-        "sal_range", F.col("sal").isNull() | ~F.col("sal").between(SAL_MIN, SAL_MAX), F.col("sal")
-    )
-    hire_invalid = rule("hiredate_invalid", strict_date("hiredate").isNull(), F.col("hiredate"))
-    known_depts = small_side(dept.select(F.col("deptno").alias("d_deptno")).distinct())
-    dept_unknown = (
-        emp.join(known_depts, F.col("deptno") == F.col("d_deptno"), "left_anti")
-        .select(F.lit("dept_unknown").alias("rule"), "empno", F.col("deptno").cast("string").alias("value"))
+    The staff table is read once: two left joins flag known departments
+    (size-checked broadcast) and known managers (distinct employee numbers),
+    then every row builds the array of its violations, which is exploded.
+    """
+    known_depts = small_side(dept.select(F.col("deptno").alias("_d")).distinct()).withColumn("_dept_ok", F.lit(True))
+    known_mgrs = distinct_keys(emp.select(F.col("empno").alias("_m")), "_m").withColumn("_mgr_ok", F.lit(True))
+    flagged = (
+        emp.join(known_depts, F.col("deptno") == F.col("_d"), "left")
+        .join(known_mgrs, F.col("mgr") == F.col("_m"), "left")
     )
-    mgr_unknown = (
-        anti_join(
-            emp.where(F.col("mgr").isNotNull()).select("empno", "mgr"),
-            emp.select(F.col("empno").alias("mgr")),
-            ["mgr"],
-        ).select(F.lit("mgr_unknown").alias("rule"), "empno", F.col("mgr").cast("string").alias("value"))
+
+    def rule(name: str, broken, value) -> F.Column:
+        return F.when(broken, F.struct(F.lit(name).alias("rule"), value.cast("string").alias("value")))
+
+    checks = F.array(
+        rule("ename_missing", F.col("ename").isNull() | (F.trim("ename") == ""), F.col("ename")),
+        # A missing job is allowed; a job must otherwise be one of the titles, spelled exactly.
+        rule("job_invalid", F.coalesce(~F.col("job").isin(*ALLOWED_JOBS), F.lit(False)), F.col("job")),
+        rule("sal_range", F.col("sal").isNull() | ~F.col("sal").between(SAL_MIN, SAL_MAX), F.col("sal")),
+        rule("dept_unknown", F.col("_dept_ok").isNull(), F.col("deptno")),
+        rule("mgr_unknown", F.col("mgr").isNotNull() & F.col("_mgr_ok").isNull(), F.col("mgr")),
+        rule("hiredate_invalid", strict_date("hiredate").isNull(), F.col("hiredate")),
     )
-    out = ename_missing
-    for part in (job_invalid, sal_range, dept_unknown, mgr_unknown, hire_invalid):
-        out = out.unionByName(part)
-    return out
+    found = flagged.select("empno", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("v"))
+    return found.select(F.col("v.rule").alias("rule"), "empno", F.col("v.value").alias("value"))
 
 
 def column_selectivity(df: DataFrame) -> DataFrame:

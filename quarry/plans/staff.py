@@ -67,20 +67,18 @@ def highest_paid_overall(emp: DataFrame) -> DataFrame:
 def dept_staff_full_join(dept: DataFrame, emp: DataFrame) -> DataFrame:
     """Full outer join of departments and employees on deptno; null never matches.
 
-    Built as a broadcast inner join plus both unmatched sides, so employees are
-    scanned without a shuffle even when one department is huge.
+    Built as a left join of employees to the broadcast departments (matched
+    rows and employees without a department in one pass, no shuffle of the
+    employees even when one department is huge) plus the departments that no
+    employee names, found from the distinct department numbers in use.
     """
     d = dept.select(F.col("deptno").alias("dept_deptno"), "dname", "loc")
     e = emp.select("empno", "ename", F.col("deptno").alias("emp_deptno"))
-    d_small = small_side(d)
-    matched = e.join(d_small, F.col("emp_deptno") == F.col("dept_deptno"), "inner")
-    lonely_emp = e.join(d_small, F.col("emp_deptno") == F.col("dept_deptno"), "left_anti")
-    used = e.select(F.col("emp_deptno").alias("dept_deptno")).where(F.col("dept_deptno").isNotNull()).distinct()
+    staff_side = e.join(small_side(d), F.col("emp_deptno") == F.col("dept_deptno"), "left")
+    used = distinct_keys(e.select(F.col("emp_deptno").alias("dept_deptno")), "dept_deptno")
     lonely_dept = d.join(used, "dept_deptno", "left_anti")
     cols = ["dept_deptno", "dname", "loc", "empno", "ename", "emp_deptno"]
-    return matched.select(*cols).unionByName(lonely_emp, allowMissingColumns=True).unionByName(
-        lonely_dept, allowMissingColumns=True
-    ).select(*cols)
+    return staff_side.select(*cols).unionByName(lonely_dept, allowMissingColumns=True).select(*cols)
 
 
 def dept_staff_unmatched(dept: DataFrame, emp: DataFrame) -> DataFrame:

@@ -54,11 +54,13 @@ def web_province_pv_uv(views: DataFrame) -> DataFrame:
     )
 
 
-def approx_province_uv(views: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_province_uv(views: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct visitors per date and province with a HyperLogLog++ sketch.
 
-    The sketch is merged map-side, so each task ships a few kilobytes per group
-    whatever the number of visitors.
+    The sketch is merged map-side, so each task ships one fixed-size sketch
+    per group (about 48 KB at the default relative standard deviation of
+    0.5%) whatever the number of visitors.  At that precision a group's error
+    beyond 5% is a ten-sigma event.
     """
     return views.groupBy("date", "province_id").agg(
         F.approx_count_distinct("guid", rsd).cast("double").alias("uv_estimate")

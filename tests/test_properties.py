@@ -133,3 +133,73 @@ def test_versions_equal_brute_force(spark, raw, repeats):
     got = {(r.row_key, r.family, r.qualifier, r.version): (r.ts, r.seq, r.value)
            for r in C.keep_versions(C.clean_events(df), limits).collect()}
     assert got == versions(events, limits)
+
+
+def chain(mgr_of, start):
+    seen, cur, steps = {start}, start, 0
+    while mgr_of.get(cur) is not None and mgr_of[cur] in mgr_of:
+        cur = mgr_of[cur]
+        steps += 1
+        if cur in seen:
+            return None, None
+        seen.add(cur)
+    return cur, steps
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(1, 25)), min_size=1, max_size=25))
+def test_chain_tops_equal_brute_force(spark, managers):
+    from quarry.operators.hierarchy import chain_tops
+
+    rows = [(i + 1, m) for i, m in enumerate(managers)]  # managers above len(rows) name no one
+    mgr_of = dict(rows)
+    df = spark.createDataFrame(rows, "empno bigint, mgr bigint")
+    got = {r.empno: (r.top_empno, r.depth) for r in chain_tops(df, "empno", "mgr").collect()}
+    assert got == {e: chain(mgr_of, e) for e in mgr_of}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 7200), st.integers(0, 7200)), min_size=1, max_size=20))
+def test_window_join_slide_ends_equal_enumeration(spark, pairs):
+    from quarry.streaming.jobs import window_join_report
+
+    base = dt.datetime(2026, 3, 1)
+    rows = [("k", base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=b)) for a, b in pairs]
+    got = {r.window_end: r.pairs for r in window_join_report(
+        spark.createDataFrame(rows, "key string, ta timestamp, tb timestamp")).collect()}
+    want = {}
+    for _, ta, tb in rows:
+        e = base
+        while e <= base + dt.timedelta(hours=4):
+            if max(ta, tb) < e <= min(ta + dt.timedelta(minutes=20), tb + dt.timedelta(minutes=60)):
+                want[e] = want.get(e, 0) + 1
+            e += dt.timedelta(minutes=10)
+    assert got == want
+
+
+quoted = st.text(alphabet=st.characters(blacklist_characters='"\n\r', blacklist_categories=["Cs"]), max_size=6)
+bare = st.text(alphabet=st.sampled_from(list('ab-"é')), max_size=4)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(quoted, quoted, quoted, quoted, st.text(alphabet="0123456789x", max_size=3),
+                          st.text(alphabet="0123456789", min_size=0, max_size=3), bare, quoted, quoted, bare, quoted,
+                          st.booleans()), min_size=1, max_size=15))
+def test_log_split_agrees_with_pattern(spark, specs):
+    from quarry.functions.logs import ACCESS_LOG_PATTERN
+    from quarry.plans.weblog import parse_access_log
+
+    lines = []
+    for n, (a, b, c, d, e, f, g, h, i, j, k, double_space) in enumerate(specs):
+        sep = "  " if double_space else " "
+        lines.append((n, f'"{a}" "{b}" "{c}" "{d}" "{e}" "{f}"{sep}{g} "{h}" "{i}" {j} "{k}"'))
+    df = spark.createDataFrame(lines, "line_no bigint, line string").withColumn("file_name", F.lit("f"))
+    clean, rejects, _ = parse_access_log(df)
+    ok = {r.line_no for r in df.where(F.col("line").rlike(ACCESS_LOG_PATTERN)).collect()}
+    assert {r.line_no for r in clean.collect()} == ok
+    assert {r.line_no for r in rejects.collect()} == {n for n, _ in lines} - ok
+    fields = {r.line_no: r for r in clean.collect()}
+    for n, spec in enumerate(specs):
+        if n in ok:
+            g = spec[6]
+            assert fields[n].request_body == (g if g.strip() else None)

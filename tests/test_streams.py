@@ -169,3 +169,27 @@ def test_small_side_falls_back_beyond_its_bound(spark):
     hinted = small_side(big, max_rows=500)
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in small_side(big, max_rows=50)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_batch_counts_reset_per_staged_file(spark, tmp_path):
+    import datetime as dt
+
+    src = tmp_path / "queue"
+    t = dt.datetime(2026, 3, 1, 0, 0, 0)
+    # Made-up deliveries: three files of messages "v0".."v9" repeated, one file per trigger.
+    for n in range(3):
+        rows = [("user-actions", 0, n * 300 + x, "u", f"v{x % 10}", t) for x in range(300)]
+        spark.createDataFrame(rows, MSG).coalesce(1).write.parquet(str(src / f"part{n}"))
+    stage = tmp_path / "flat"
+    stage.mkdir()
+    for n in range(3):
+        f = [p for p in os.listdir(src / f"part{n}") if p.endswith(".parquet")][0]
+        os.link(src / f"part{n}" / f, stage / f"batch-{n}.parquet")
+        os.utime(stage / f"batch-{n}.parquet", (1_000_000 + n, 1_000_000 + n))
+    got = streams.batch_word_count(spark, folder_stream(spark, str(stage), MSG, max_files_per_trigger=1),
+                                   str(tmp_path / "o"), str(tmp_path / "c"))
+    per_batch = {}
+    for r in got.collect():
+        per_batch.setdefault(r.batch, {})[r.word] = r["count"]
+    assert len(per_batch) == 3
+    assert all(counts == {f"v{x}": 30 for x in range(10)} for counts in per_batch.values())

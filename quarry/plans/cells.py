@@ -8,6 +8,8 @@ and the replay touches only the rows it needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,8 @@ def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, location
     if top is None:
         return spark.table(table)
     merged = C.merge_batch(spark.table(table), batch)
-    target = f"{location_root}/v{version:06d}"
+    # A fresh folder per attempt: a run that died before repointing the table leaves an orphan, not a clash.
+    target = f"{location_root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.sql(
@@ -78,7 +81,7 @@ def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, location
 
 def create_state_table(spark: SparkSession, table: str, state: DataFrame, location_root: str, upto) -> DataFrame:
     """Store a current state as version 0 of a state table at ``location_root``."""
-    target = f"{location_root}/v000000"
+    target = f"{location_root}/v000000-{uuid.uuid4().hex[:8]}"
     state.select(*C.STATE_COLUMNS).write.mode("errorifexists").parquet(target)
     spark.sql(
         f"CREATE TABLE {table} (row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT) "

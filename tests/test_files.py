@@ -76,3 +76,17 @@ def test_line_numbers_and_quarantine(spark, tmp_path):
         (2, "SO2,1,ITM2"), (3, "SO3,x,ITM3,1,1.0,1.0")]
     assert sorted(map(repr, good.collect())) == sorted(map(repr, [
         ("SO1", 1, "ITM1", 2, 1.5, 3.0), ("SO4", 2, None, None, None, None)])) or good.count() == 2
+
+
+def test_export_replaces_only_when_asked(spark, sf001, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    emp = read_table(spark, sf001, "employees")
+    folder = str(tmp_path / "export")
+    files.export_directory(emp.select("deptno").distinct(), folder, "csv")
+    with pytest.raises(AnalysisException):
+        files.export_directory(emp.select("deptno"), folder, "csv")
+    stats = files.salary_stats_by_dept(emp)
+    files.export_directory(stats, folder, "json", replace=True)
+    back = files.read_export(spark, folder, files.STATS_SCHEMA, "json")
+    assert back.exceptAll(stats).count() == 0 and stats.exceptAll(back).count() == 0

@@ -1,0 +1 @@
+"""Structured Streaming: sources (files, a replayable message log, brokers), jobs and sinks."""

@@ -193,3 +193,14 @@ def test_batch_counts_reset_per_staged_file(spark, tmp_path):
         per_batch.setdefault(r.batch, {})[r.word] = r["count"]
     assert len(per_batch) == 3
     assert all(counts == {f"v{x}": 30 for x in range(10)} for counts in per_batch.values())
+
+
+def test_broadcast_bound_from_session_setting(spark):
+    from quarry.operators.joins import small_side
+
+    spark.conf.set("quarry.broadcast.maxRows", "10")
+    try:
+        assert "broadcast" not in small_side(spark.range(100))._jdf.queryExecution().logical().toString().lower()
+    finally:
+        spark.conf.unset("quarry.broadcast.maxRows")
+    assert "broadcast" in small_side(spark.range(100))._jdf.queryExecution().logical().toString().lower()

@@ -83,6 +83,43 @@ def visitor_active_days(views: DataFrame) -> DataFrame:
     )
 
 
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def event_hour(col: str = "track_time") -> F.Column:
+    """The hour of an event time written exactly as yyyy-MM-dd HH:mm:ss, zone-free; NULL otherwise."""
+    t = F.col(col)
+
+    def part(pos: int, length: int) -> F.Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    hour = F.try_make_timestamp_ntz(years=part(1, 4), months=part(6, 2), days=part(9, 2), hours=part(12, 2),
+                                    mins=F.lit(0), secs=F.lit(0).cast("decimal(16,6)"))
+    ok = t.rlike(EVENT_TIME_SHAPE) & (part(15, 2) < 60) & (part(18, 2) < 60)
+    return F.when(ok, hour)
+
+
+def late_arrivals(views: DataFrame) -> DataFrame:
+    """Per arrival date: rows, rows with a readable event time, rows whose event hour lies before
+    the (date, hour) folder they arrived in, and the largest such lateness in hours.
+
+    The hourly load of a day misses these rows' true hours; the report sizes that gap.
+    """
+    folder_hour = F.try_make_timestamp_ntz(
+        years=F.substring("date", 1, 4).try_cast("int"), months=F.substring("date", 5, 2).try_cast("int"),
+        days=F.substring("date", 7, 2).try_cast("int"), hours=F.col("hour").try_cast("int"), mins=F.lit(0),
+        secs=F.lit(0).cast("decimal(16,6)"),
+    )
+    timed = views.select("date", event_hour().alias("ev"), folder_hour.alias("fh"))
+    late = F.timestamp_diff("HOUR", F.col("ev"), F.col("fh"))
+    return timed.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("ev").alias("parsed"),
+        F.count_if(late > 0).alias("late"),
+        F.max(F.when(late > 0, late)).alias("max_late_hours"),
+    )
+
+
 def _first_dates(views: DataFrame, n: int, last: bool = False) -> list[str]:
     # The distinct partition dates are few (one per day), so collecting n of them is bounded.
     order = F.col("date").desc() if last else F.col("date").asc()
@@ -278,6 +315,10 @@ def run_lost_visitors(spark, root):
     return lost_visitors(_views(spark, root))
 
 
+def run_late_arrivals(spark, root):
+    return late_arrivals(_views(spark, root))
+
+
 def run_sample_fraction_views(spark, root):
     return sample_fraction(_views(spark, root))
 
@@ -352,6 +393,19 @@ EXCEPT
 SELECT guid FROM page_views, p WHERE date = p.b
 """
 
+LATE_ARRIVALS_SQL = """
+WITH t AS (
+  SELECT date,
+         CASE WHEN regexp_full_match(track_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN date_trunc('hour', try_strptime(track_time, '%Y-%m-%d %H:%M:%S')) END AS ev,
+         try_strptime(date || hour, '%Y%m%d%H') AS fh
+  FROM page_views)
+SELECT date, count(*) AS rows, count(ev) AS parsed,
+       count(*) FILTER (WHERE date_diff('hour', ev, fh) > 0) AS late,
+       max(CASE WHEN date_diff('hour', ev, fh) > 0 THEN date_diff('hour', ev, fh) END) AS max_late_hours
+FROM t GROUP BY date
+"""
+
 PARTITIONED_PAGE_VIEWS_LOAD_SQL = """
 SELECT date, hour, count(*) AS rows, count(DISTINCT guid) AS guids FROM page_views GROUP BY 1, 2
 """

@@ -120,6 +120,16 @@ def late_arrivals(views: DataFrame) -> DataFrame:
     )
 
 
+def event_hour_pv_uv(views: DataFrame) -> DataFrame:
+    """Views (non-null URL) and distinct visitors per event hour, whatever folder the rows arrived in.
+
+    Rows without a readable event time are left out; late rows count in the
+    hour they happened, not the hour they were delivered.
+    """
+    timed = views.withColumn("event_hour", event_hour()).where(F.col("event_hour").isNotNull())
+    return timed.groupBy("event_hour").agg(F.count("url").alias("pv"), F.count_distinct("guid").alias("uv"))
+
+
 def _first_dates(views: DataFrame, n: int, last: bool = False) -> list[str]:
     # The distinct partition dates are few (one per day), so collecting n of them is bounded.
     order = F.col("date").desc() if last else F.col("date").asc()
@@ -319,6 +329,10 @@ def run_late_arrivals(spark, root):
     return late_arrivals(_views(spark, root))
 
 
+def run_event_hour_pv_uv(spark, root):
+    return event_hour_pv_uv(_views(spark, root))
+
+
 def run_sample_fraction_views(spark, root):
     return sample_fraction(_views(spark, root))
 
@@ -406,6 +420,15 @@ SELECT date, count(*) AS rows, count(ev) AS parsed,
 FROM t GROUP BY date
 """
 
+EVENT_HOUR_PV_UV_SQL = """
+SELECT date_trunc('hour', try_strptime(track_time, '%Y-%m-%d %H:%M:%S'))::TIMESTAMP AS event_hour,
+       count(url) AS pv, count(DISTINCT guid) AS uv
+FROM page_views
+WHERE regexp_full_match(track_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+  AND try_strptime(track_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY 1
+"""
+
 PARTITIONED_PAGE_VIEWS_LOAD_SQL = """
 SELECT date, hour, count(*) AS rows, count(DISTINCT guid) AS guids FROM page_views GROUP BY 1, 2
 """

@@ -16,6 +16,7 @@ CASES = [
     (weblog.run_returning_visitors, weblog.RETURNING_VISITORS_SQL),
     (weblog.run_lost_visitors, weblog.LOST_VISITORS_SQL),
     (weblog.run_late_arrivals, weblog.LATE_ARRIVALS_SQL),
+    (weblog.run_event_hour_pv_uv, weblog.EVENT_HOUR_PV_UV_SQL),
     (weblog.run_partitioned_page_views_load, weblog.PARTITIONED_PAGE_VIEWS_LOAD_SQL),
     (weblog.run_routed_province_export, weblog.ROUTED_PROVINCE_EXPORT_SQL),
     (weblog.run_web_hourly_report_etl, weblog.WEB_HOURLY_REPORT_ETL_SQL),

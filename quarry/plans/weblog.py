@@ -189,6 +189,15 @@ def load_partitioned(spark: SparkSession, views: DataFrame, location: str, table
     return spark.table(table)
 
 
+def attach_partition(spark: SparkSession, table: str, date: str, hour: str, location: str) -> None:
+    """Attach files already written at ``location`` as the (date, hour) partition of ``table``.
+
+    The files are not moved or copied; the table's catalog entry points at them.
+    """
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (date = '{date}', hour = '{hour}') LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 def read_partition(spark: SparkSession, table: str, date: str, hour: str) -> DataFrame:
     """Rows of one (date, hour) partition; the filter prunes every other folder."""
     return spark.table(table).where((F.col("date") == date) & (F.col("hour") == hour))

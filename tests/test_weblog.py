@@ -120,3 +120,16 @@ def test_split_parse_agrees_with_pattern(spark):
     assert set(got) == expect_ok == {1, 2, 5}
     assert got[2].request_body == 'a"b' and got[1].http_user_agent == "UA x" and got[5].request_body is None
     assert {r.line_no for r in rejects.collect()} == {3, 4, 6}
+
+
+def test_attach_existing_files_as_partition(spark, sf001, tmp_path):
+    views = read_table(spark, sf001, "page_views")
+    table = "pv_attach_test"
+    weblog.load_partitioned(spark, views.where("date <> '20260303'"), str(tmp_path / "pv"), table)
+    one_hour = views.where("date = '20260303' AND hour = '07'")
+    folder = str(tmp_path / "delivered" / "20260303-07")
+    one_hour.drop("date", "hour").write.parquet(folder)
+    weblog.attach_partition(spark, table, "20260303", "07", folder)
+    got = weblog.read_partition(spark, table, "20260303", "07").select(*views.columns)
+    assert got.exceptAll(one_hour).count() == 0 and one_hour.exceptAll(got).count() == 0
+    assert spark.table(table).count() == views.where("date <> '20260303'").count() + one_hour.count()

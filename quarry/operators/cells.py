@@ -81,11 +81,14 @@ def _ordered_text(parts: Column) -> Column:
 def current_state(events: DataFrame) -> DataFrame:
     """Value and last-change ts of every live cell after replaying ``events``.
 
-    ``events`` should already be cleaned with :func:`clean_events`.
+    ``events`` should already be cleaned with :func:`clean_events`.  Cells are
+    keyed by one struct column: struct equality treats a null family or
+    qualifier as equal to null, so plain equi-joins work and the joins reuse
+    the partitioning of the per-cell aggregates.
     """
-    cell_ev = events.where(F.col("op").isin("put", "append", "delete_cell"))
+    cell_ev = events.where(F.col("op").isin("put", "append", "delete_cell")).withColumn("_cell", F.struct(*CELL))
     point = _pt(F.col("ts"), F.col("seq"))
-    per_cell = cell_ev.groupBy(*CELL).agg(
+    per_cell = cell_ev.groupBy("_cell").agg(
         F.max(
             F.when(
                 F.col("op").isin("put", "delete_cell"),
@@ -95,32 +98,33 @@ def current_state(events: DataFrame) -> DataFrame:
         ).alias("reset"),
         F.max(point).alias("last"),
     )
-    st = per_cell.join(row_deletes(events), "row_key", "left")
+    st = per_cell.withColumn("row_key", F.col("_cell.row_key")).join(row_deletes(events), "row_key", "left")
     reset_pt = F.when(F.col("reset").isNotNull(), _pt(F.col("reset.ts"), F.col("reset.seq")))
+    from_put = (F.col("reset.op") == "put") & (F.col("row_del").isNull() | (reset_pt > F.col("row_del")))
     st = st.select(
-        *CELL,
-        F.col("reset"),
-        F.col("last"),
-        (F.col("reset.op") == "put") & (F.col("row_del").isNull() | (reset_pt > F.col("row_del"))),
+        "_cell",
+        "reset",
+        "last",
+        F.coalesce(from_put, F.lit(False)).alias("from_put"),
         _later(reset_pt, F.col("row_del")).alias("point"),
-    ).toDF(*CELL, "reset", "last", "from_put", "point")
-    st = st.withColumn("from_put", F.coalesce(F.col("from_put"), F.lit(False)))
+    )
 
-    wants = st.where(F.col("point").isNull() | (F.col("last") > F.col("point"))).select(*CELL, "point")
-    appends = join_cells(cell_ev.where(F.col("op") == "append"), wants)
+    wants = st.where(F.col("point").isNull() | (F.col("last") > F.col("point"))).select("_cell", "point")
+    appends = cell_ev.where(F.col("op") == "append").join(wants, "_cell")
     after = appends.where(F.col("point").isNull() | (point > F.col("point")))
-    tails = after.groupBy(*CELL).agg(
+    tails = after.groupBy("_cell").agg(
         _ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("tail"),
         F.max("ts").alias("tail_ts"),
     )
-    out = join_cells(st, tails, "left")
+    out = st.join(tails, "_cell", "left")
     # A put of NULL empties the cell; an append of NULL adds no text.
     base = F.when(F.col("from_put"), F.coalesce(F.col("reset.value"), F.lit(""))).otherwise(F.lit(""))
     value = F.when(F.col("tail").isNull(), F.when(F.col("from_put"), F.col("reset.value"))).otherwise(
         F.concat(base, F.col("tail"))
     )
     ts = F.greatest(F.when(F.col("from_put"), F.col("reset.ts")), F.col("tail_ts"))
-    return out.select(*CELL, value.alias("value"), ts.alias("ts")).where(F.col("value").isNotNull())
+    cols = [F.col(f"_cell.{c}").alias(c) for c in CELL]
+    return out.select(*cols, value.alias("value"), ts.alias("ts")).where(F.col("value").isNotNull())
 
 
 def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int = 1) -> DataFrame:

@@ -21,7 +21,9 @@ with map-side partial merging, all idempotent on exact repeats:
    concatenated in (ts, seq) order.
 
 Only step 3 gathers rows per cell, and what it gathers is the text of the
-cell's final value.
+cell's final value.  Cells are keyed by one struct column (struct equality
+treats a null family or qualifier as equal to null), so the joins are plain
+equi-joins that reuse the per-cell aggregates' partitioning.
 """
 
 from __future__ import annotations
@@ -62,17 +64,6 @@ def row_deletes(events: DataFrame) -> DataFrame:
     )
 
 
-def join_cells(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on the cell key, where a null family or qualifier matches null."""
-    extra = [c for c in right.columns if c not in CELL]
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in CELL], *extra)
-    cond = None
-    for c in CELL:
-        e = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in CELL])
-
-
 def _ordered_text(parts: Column) -> Column:
     """Concatenation of ``value`` of (ts, seq, value) structs in (ts, seq) order."""
     return F.array_join(F.transform(F.array_sort(parts), lambda x: x["value"]), "")
@@ -142,46 +133,52 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
         limit_col = F.when(F.col("family") == fam, F.lit(n)).otherwise(limit_col)
 
     point = _pt(F.col("ts"), F.col("seq"))
-    cell_ev = events.where(F.col("op").isin("put", "append", "delete_cell"))
-    cell_del = cell_ev.groupBy(*CELL).agg(F.max(F.when(F.col("op") == "delete_cell", point)).alias("cell_del"))
-    dels = cell_del.join(row_deletes(events), "row_key", "left").select(
-        *CELL, _later(F.col("cell_del"), F.col("row_del")).alias("del_pt")
+    cell_ev = events.where(F.col("op").isin("put", "append", "delete_cell")).withColumn("_cell", F.struct(*CELL))
+    cell_del = cell_ev.groupBy("_cell").agg(F.max(F.when(F.col("op") == "delete_cell", point)).alias("cell_del"))
+    dels = (
+        cell_del.withColumn("row_key", F.col("_cell.row_key"))
+        .join(row_deletes(events), "row_key", "left")
+        .select("_cell", _later(F.col("cell_del"), F.col("row_del")).alias("del_pt"))
     )
     live = (
-        join_cells(cell_ev.where(F.col("op").isin("put", "append")), dels, "left")
+        cell_ev.where(F.col("op").isin("put", "append"))
+        .join(dels, "_cell", "left")
         .where(F.col("del_pt").isNull() | (point > F.col("del_pt")))
         .drop("del_pt")
     )
-    w = Window.partitionBy(*CELL).orderBy(F.col("ts").desc(), F.col("seq").desc())
+    w = Window.partitionBy("_cell").orderBy(F.col("ts").desc(), F.col("seq").desc())
     # Repeated events share a dense rank; sets below fold them into one version.
     picked = live.withColumn("version", F.dense_rank().over(w)).where(F.col("version") <= cap)
     picked = picked.where(F.col("version") <= limit_col)
 
-    oldest = picked.groupBy(*CELL).agg(F.min(point).alias("oldest"))
+    oldest = picked.groupBy("_cell").agg(F.min(point).alias("oldest"))
     base_put = (
-        join_cells(live.where(F.col("op") == "put"), oldest)
+        live.where(F.col("op") == "put")
+        .join(oldest, "_cell")
         .where(point <= F.col("oldest"))
-        .groupBy(*CELL)
+        .groupBy("_cell")
         .agg(F.max(F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"), F.col("value").alias("value"))).alias("bp"))
     )
-    bounds = join_cells(oldest, base_put, "left")
+    bounds = oldest.join(base_put, "_cell", "left")
     bp_pt = F.when(F.col("bp").isNotNull(), _pt(F.col("bp.ts"), F.col("bp.seq")))
     gap = (
-        join_cells(live.where(F.col("op") == "append"), bounds)
+        live.where(F.col("op") == "append")
+        .join(bounds, "_cell")
         .where((point <= F.col("oldest")) & (bp_pt.isNull() | (point > bp_pt)))
-        .groupBy(*CELL)
+        .groupBy("_cell")
         .agg(_ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("gap"))
     )
-    first_value = join_cells(bounds, gap, "left").select(
-        *CELL,
+    first_value = bounds.join(gap, "_cell", "left").select(
+        "_cell",
         F.when(F.col("gap").isNull(), F.col("bp.value"))
         .otherwise(F.concat(F.coalesce(F.col("bp.value"), F.lit("")), F.col("gap")))
         .alias("first_value"),
     )
     # At most `cap` picked events per cell: their values follow from the first one in order.
-    chains = join_cells(
-        picked.groupBy(*CELL).agg(F.array_sort(F.collect_set(F.struct("ts", "seq", "op", "value", "version"))).alias("evs")),
-        first_value,
+    chains = (
+        picked.groupBy("_cell")
+        .agg(F.array_sort(F.collect_set(F.struct("ts", "seq", "op", "value", "version"))).alias("evs"))
+        .join(first_value, "_cell")
     )
     rest = F.slice(F.col("evs"), 2, cap)
     values = F.aggregate(
@@ -197,8 +194,8 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
         ),
     )
     zipped = F.arrays_zip(F.col("evs").alias("e"), values.alias("v"))
-    return chains.select(*CELL, F.explode(zipped).alias("z")).select(
-        *CELL,
+    return chains.select("_cell", F.explode(zipped).alias("z")).select(
+        *[F.col(f"_cell.{c}").alias(c) for c in CELL],
         F.col("z.e.version").cast("int").alias("version"),
         F.col("z.e.ts").alias("ts"),
         F.col("z.e.seq").alias("seq"),

@@ -133,7 +133,9 @@ class MessageLogReader(DataSourceStreamReader):
                 out.append(_Slice(self.root, topic, int(part), begin, stop, files.get((topic, int(part)), [])))
         return out
 
-    def read(self, partition: _Slice) -> Iterator[tuple]:
+    def read(self, partition: _Slice) -> Iterator:
+        """The slice's rows in offset order, as Arrow record batches (no per-row Python objects)."""
+        import pyarrow as pa
         import pyarrow.dataset as ds
 
         if not partition.files:
@@ -145,11 +147,17 @@ class MessageLogReader(DataSourceStreamReader):
         ts = table.column("timestamp")
         if ts.type.tz is None:
             # Instants stored without a zone are UTC.
-            import pyarrow as pa
-
-            table = table.set_column(3, "timestamp", ts.cast(pa.timestamp("us")).cast(pa.timestamp("us", tz="UTC")))
-        for row in table.to_pylist():
-            yield (partition.topic, partition.partition, row["offset"], row["key"], row["value"], row["timestamp"])
+            ts = ts.cast(pa.timestamp("us")).cast(pa.timestamp("us", tz="UTC"))
+        n = table.num_rows
+        out = pa.table({
+            "topic": pa.array([partition.topic] * n, pa.string()),
+            "partition": pa.array([partition.partition] * n, pa.int32()),
+            "offset": table.column("offset").cast(pa.int64()),
+            "key": table.column("key").cast(pa.string()),
+            "value": table.column("value").cast(pa.string()),
+            "timestamp": ts.cast(pa.timestamp("us", tz="UTC")),
+        })
+        yield from out.to_batches()
 
     def commit(self, end: dict) -> None:
         return None

@@ -183,9 +183,12 @@ def load_partitioned(spark: SparkSession, views: DataFrame, location: str, table
     """Create an external table partitioned by (date, hour) at ``location`` and load the rows.
 
     Each row lands in the folder named by its own date and hour; null values go
-    to the default partition.
+    to the default partition.  The rebalance hint clusters rows by folder
+    before writing, so each folder gets a few large files instead of one file
+    per task, and adaptive execution splits a folder that is too big for one task.
     """
-    views.write.mode("errorifexists").partitionBy("date", "hour").option("path", location).saveAsTable(table)
+    (views.hint("rebalance", "date", "hour").write.mode("errorifexists").partitionBy("date", "hour")
+     .option("path", location).saveAsTable(table))
     return spark.table(table)
 
 
@@ -209,8 +212,11 @@ def partition_sizes(table: DataFrame) -> DataFrame:
 
 
 def routed_export(views: DataFrame, target: str, key: str = "province_id") -> None:
-    """Write every row, unchanged, under the folder of its ``key`` value (null to the default folder)."""
-    views.write.mode("errorifexists").partitionBy(key).parquet(target)
+    """Write every row, unchanged, under the folder of its ``key`` value (null to the default folder).
+
+    Rows are rebalanced by the key first: a few files per folder, hot folders split across tasks.
+    """
+    views.hint("rebalance", key).write.mode("errorifexists").partitionBy(key).parquet(target)
 
 
 def read_routed(spark: SparkSession, target: str) -> DataFrame:
@@ -233,7 +239,7 @@ def hourly_report_etl(spark: SparkSession, views: DataFrame, base: str, day: str
     if day is None:
         day = views.agg(F.max("date")).first()[0]
     day_rows = views.where(F.col("date") == day)
-    (day_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (day_rows.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "hour").parquet(f"{base}/page_views"))
     loaded = spark.read.schema(SCHEMAS["page_views"]).parquet(f"{base}/page_views").where(F.col("date") == day)
     report = loaded.groupBy("date", "hour", "province_id").agg(

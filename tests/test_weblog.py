@@ -133,3 +133,13 @@ def test_attach_existing_files_as_partition(spark, sf001, tmp_path):
     got = weblog.read_partition(spark, table, "20260303", "07").select(*views.columns)
     assert got.exceptAll(one_hour).count() == 0 and one_hour.exceptAll(got).count() == 0
     assert spark.table(table).count() == views.where("date <> '20260303'").count() + one_hour.count()
+
+
+def test_hourly_export_holds_the_report(spark, sf001, tmp_path):
+    views = read_table(spark, sf001, "page_views")
+    base = str(tmp_path / "etl_export")
+    report = weblog.hourly_report_etl(spark, views, base, "20260306")
+    export = spark.read.schema("hour STRING, province_id STRING, pv BIGINT, uv BIGINT").option("sep", "\t") \
+        .option("nullValue", "").csv(f"{base}/export/date=20260306")
+    expect = report.drop("date")
+    assert export.exceptAll(expect).count() == 0 and expect.exceptAll(export).count() == 0

@@ -143,3 +143,12 @@ def test_hourly_export_holds_the_report(spark, sf001, tmp_path):
         .option("nullValue", "").csv(f"{base}/export/date=20260306")
     expect = report.drop("date")
     assert export.exceptAll(expect).count() == 0 and expect.exceptAll(export).count() == 0
+
+
+def test_blank_line_count_is_reported(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "access_logs")
+    clean, blanks = weblog.access_log_clean(spark, raw, str(tmp_path / "al"))
+    expect = raw.where("line IS NULL OR NOT line RLIKE '\\\\S'").count()
+    assert blanks.get["blank_lines"] == expect and expect > 0
+    quarantine = spark.read.parquet(str(tmp_path / "al" / "quarantine"))
+    assert quarantine.count() + clean.count() == raw.count()

@@ -90,3 +90,9 @@ def test_export_replaces_only_when_asked(spark, sf001, tmp_path):
     files.export_directory(stats, folder, "json", replace=True)
     back = files.read_export(spark, folder, files.STATS_SCHEMA, "json")
     assert back.exceptAll(stats).count() == 0 and stats.exceptAll(back).count() == 0
+
+
+def test_backup_twin_keeps_schema(spark, sf001):
+    twin = files.run_table_backup_ctas(spark, sf001)
+    emp = read_table(spark, sf001, "employees")
+    assert [(f.name, f.dataType) for f in twin.schema.fields] == [(f.name, f.dataType) for f in emp.schema.fields]

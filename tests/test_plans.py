@@ -45,3 +45,16 @@ def test_no_python_rows_and_no_cartesian_product(spark, fn):
     p = plan(fn(spark, data_dir("sf0.01")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in p, node
+
+
+def test_partitioned_load_writes_one_file_per_folder(spark, sf001, tmp_path):
+    import os
+
+    from quarry.sources.tables import read_table
+
+    views = read_table(spark, sf001, "page_views")
+    location = str(tmp_path / "pv")
+    weblog.load_partitioned(spark, views, location, "pv_layout_test")
+    counts = [len([f for f in names if f.endswith(".parquet")])
+              for folder, _, names in os.walk(location) if "hour=" in os.path.basename(folder)]
+    assert counts and max(counts) == 1

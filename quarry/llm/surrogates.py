@@ -21,15 +21,15 @@ from quarry.sources.tables import read_table
 _TITLES = "Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|господин|госпожа|г-н|г-жа"
 _FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|госпожа|г-жа)\b"
 _NAME = r"\p{Lu}[\p{L}'-]+"
-# Patterns by kind, the first that fits a place wins.
+# Patterns by kind, the first that fits a place wins. Each looks at one character first, which settles most places.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
-    "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)",
-    "number": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "name": rf"(?<![\p{{L}}-])(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
+    "email": r"(?=\w)(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63})+",
+    "secret": r"(?=[0-9a-f])(?<![0-9A-Za-z])[0-9a-f]{32,128}+(?![0-9A-Za-z])",
+    "ip": r"(?=\d)(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
+    "phone": r"(?=[+(])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4})(?!\w)",
+    "number": r"(?=\d)(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "card": r"(?=\d)(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "name": rf"(?=[MHFSг])(?<![\p{{L}}-])(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -123,12 +123,12 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     corpus.  ``count_col`` names a column to add with the number of entities
     replaced.  Repeated rows are treated alike.
     """
-    found, doc, version, new = (free_name(docs, n) for n in ("entities", "entity_doc", "entity_version", "surrogates"))
-    rows = docs.withColumns({found: F.regexp_extract_all(F.col(text_col), F.lit(_ANY), 0),
-                             doc: F.coalesce(F.col(id_col).cast("string"), F.lit("")), version: F.xxhash64(text_col)})
-    holders = rows.where(F.size(found) > 0)
-    entities = holders.select(F.col(doc).alias("doc"), F.col(version).alias("version"), F.posexplode(found).alias("at", "value"))
-    entities = entities.withColumn("kind", _kind(F.col("value")))
+    doc, version, new = (free_name(docs, n) for n in ("entity_doc", "entity_version", "surrogates"))
+    rows = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("string"), F.lit("")), version: F.xxhash64(text_col)})
+    entities = (rows.where(F.col(text_col).rlike(_ANY))
+                .select(F.col(doc).alias("doc"), F.col(version).alias("version"),
+                        F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(_ANY), 0)).alias("at", "value"))
+                .withColumn("kind", _kind(F.col("value"))))
     entities = cut_lineage(entities.withColumn("identity", _identity(F.col("kind"), F.col("value"))))
     chosen = assign_surrogates(entities.select("kind", "identity"), key)
     written = _written(F.col("kind"), F.col("value"), F.col("replacement"), F.lit(key))
@@ -137,11 +137,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
                .select(F.col("doc").alias(doc), F.col("version").alias(version), F.col("new.new").alias(new)))
     between = F.split(F.col(text_col), _ANY, -1)
     text = F.array_join(F.zip_with(between, F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    count = {count_col: F.size(found)} if count_col else {}
-    replaced = holders.join(by_text, [doc, version]).withColumns({text_col: text} | count)
-    others = rows.where(F.col(found).isNull() | (F.size(found) == 0)).withColumns({c: F.lit(0) for c in count})
-    columns = [*docs.columns, *(c for c in count if c not in docs.columns)]
-    return others.select(columns).union(replaced.select(columns))
+    out = {text_col: F.when(F.col(new).isNull(), F.col(text_col)).otherwise(text)}
+    if count_col:
+        out[count_col] = F.when(F.col(new).isNull(), 0).otherwise(F.size(new))
+    return rows.join(by_text, [doc, version], "left").withColumns(out).drop(doc, version, new)
 
 
 def run_surrogates(spark: SparkSession, root: str, key: str = "rotate-this-key") -> DataFrame:

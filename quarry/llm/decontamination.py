@@ -1,10 +1,10 @@
 """Finds test items that leaked into training texts, also as edited copies.
 
-Every test item is cut into short stretches, and from each stretch the word
-4-gram that the fewest training texts contain becomes a seed.  Texts that hold
-a seed are aligned with the seed's item (Smith-Waterman over words) around the
-place of the match.  A text counts as contaminated by an item if the alignment
-reaches a given share of the score of a full copy.
+The word 4-grams of every test item are counted in the training texts, and the
+rare ones become seeds.  Texts that hold a seed are aligned with the seed's item
+(Smith-Waterman over words) around the place of the match.  A text counts as
+contaminated by an item if the alignment reaches a given share of the score of
+a full copy.
 
 Both passes over the corpus are scans: training texts are never shuffled.  Test
 items are taken in blocks of bounded size, one pair of scans per block.
@@ -24,7 +24,6 @@ from quarry.llm.word_grams import GramIndex
 from quarry.sources.tables import read_table
 
 SEED_WORDS = 4
-STRETCH = 8
 MIN_SCORE = 0.5
 # Test-item characters searched for at once; this bounds what is sent to every task.
 BLOCK_CHARS = 20_000_000
@@ -41,11 +40,15 @@ class ItemIndex(GramIndex):
         self.seeds: dict[int, list[tuple[int, int]]] = {}
 
     def choose_seeds(self, texts_with: dict[int, int]) -> None:
-        """Keep, from every stretch of every item, the 4-gram that the fewest texts contain."""
+        """Keep the rare 4-grams of every item: those at most about twice as common as the item's usual one.
+
+        Measured within the item, because all 4-grams of an item that leaked often are common,
+        and the very rarest are those that edited copies lack.
+        """
         for item, places in enumerate(self.places):
-            for begin in range(0, len(places), STRETCH):
-                rarest = min(range(begin, min(begin + STRETCH, len(places))), key=lambda p: texts_with.get(int(places[p]), 0))
-                self.seeds.setdefault(int(places[rarest]), []).append((item, rarest))
+            counts = np.array([texts_with.get(gram, 0) for gram in places.tolist()])
+            for place in np.flatnonzero(counts <= 2 * np.median(counts) + 10).tolist() if len(counts) else ():
+                self.seeds.setdefault(int(places[place]), []).append((item, place))
 
     def matches(self, text: str, min_score: float) -> list[tuple]:
         """``(item_id, score, first_word, end_word)`` of every item that the text contains."""

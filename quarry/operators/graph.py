@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import small_side
 
 
 def complete_edges(edges: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def pair_counts(edges: DataFrame) -> DataFrame:
 
 def triplets(vertices: DataFrame, edges: DataFrame, attrs: list[str]) -> DataFrame:
     """Every complete edge with the attributes of both endpoints (``src_<a>``, ``dst_<a>``)."""
-    v = small_side(vertices.select("id", *attrs))
+    v = vertices.select("id", *attrs)
     s = v.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs])
     d = v.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
     return complete_edges(edges).join(s, "src", "left").join(d, "dst", "left")

@@ -1,28 +1,10 @@
-"""Join helpers: size-checked broadcast, null-safe anti joins, cogroup and unmatched sides."""
+"""Join helpers: null-safe anti joins, cogroup and unmatched sides."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that jobs broadcast to every task; a session may set
-# ``quarry.broadcast.maxRows`` to change it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even on a
-    huge table.  Beyond the bound the side is returned unchanged and the planner
-    keeps a shuffle join.
-    """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get("quarry.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def distinct_keys(df: DataFrame, *keys: str) -> DataFrame:
     """Distinct non-null key tuples of ``df``: a compact build side for semi and anti joins."""

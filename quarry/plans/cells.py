@@ -8,6 +8,7 @@ and the replay touches only the rows it needs.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,43 +53,38 @@ def default_keys(events: DataFrame) -> list[str]:
 def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, location_root: str) -> DataFrame:
     """Apply a batch of cell events to a stored current-state table.
 
-    The table keeps, in a table property, the last (ts, seq) point it has
-    applied; events at or before it are skipped, so a re-applied batch
-    changes nothing.  The new state is written as a new version folder under
+    The name of the table's folder holds the last (ts, seq) point applied;
+    events at or before it are skipped, so a re-applied batch changes nothing.
+    One statement moves the table to its new state and point together.  The new state is written as a new version folder under
     ``location_root`` and the table is pointed at it, so readers of the old
     version are never disturbed.
     """
-    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    upto = props.get("applied_upto")
-    version = int(props.get("state_version", "0")) + 1
+    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
+    upto = re.search(r"/upto_(-?\d+)_(-?\d+)_[0-9a-f]+/*$", location)
     if upto:
-        ts, seq = (int(x) for x in upto.split(":"))
+        ts, seq = map(int, upto.groups())
         batch = batch.where((F.col("ts") > ts) | ((F.col("ts") == ts) & (F.col("seq") > seq)))
     top = batch.agg(F.max(F.struct("ts", "seq")).alias("m")).first().m
     if top is None:
         return spark.table(table)
     merged = C.merge_batch(spark.table(table), batch)
     # A fresh folder per attempt: a run that died before repointing the table leaves an orphan, not a clash.
-    target = f"{location_root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    target = f"{location_root}/upto_{top.ts}_{top.seq}_{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-    spark.sql(
-        f"ALTER TABLE {table} SET TBLPROPERTIES ('applied_upto' = '{top.ts}:{top.seq}', 'state_version' = '{version}')"
-    )
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
 def create_state_table(spark: SparkSession, table: str, state: DataFrame, location_root: str, upto) -> DataFrame:
-    """Store a current state as version 0 of a state table at ``location_root``."""
-    target = f"{location_root}/v000000-{uuid.uuid4().hex[:8]}"
+    """Store a current state, with the last point it includes, as a state table at ``location_root``."""
+    point = f"upto_{upto.ts}_{upto.seq}" if upto is not None else "start"
+    target = f"{location_root}/{point}_{uuid.uuid4().hex[:8]}"
     state.select(*C.STATE_COLUMNS).write.mode("errorifexists").parquet(target)
     spark.sql(
         f"CREATE TABLE {table} (row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT) "
         f"USING parquet LOCATION '{target}'"
     )
-    if upto is not None:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('applied_upto' = '{upto.ts}:{upto.seq}', 'state_version' = '0')")
     return spark.table(table)
 
 

@@ -104,9 +104,8 @@ def last_digit_bucket(col: str, n: int) -> F.Column:
 
 
 def partition_by_last_digit(lines: DataFrame, n: int = 5) -> DataFrame:
-    """Order lines tagged with their bucket and placed in the partition of that bucket."""
-    tagged = lines.select("ordernumber", "rownum", last_digit_bucket("ordernumber", n).alias("bucket"))
-    return tagged.repartition(n, "bucket")
+    """Order lines tagged with their bucket; writers place them with ``partitionBy("bucket")``."""
+    return lines.select("ordernumber", "rownum", last_digit_bucket("ordernumber", n).alias("bucket"))
 
 
 def pipe_through(df: DataFrame, command: list[str], sep: str = "\t") -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import small_side
 from quarry.session import work_path
+from quarry.operators.samples import row_draw
 from quarry.sources.tables import read_table
 
 # Default cluster centers for scoring visitors: (views, urls, days) on a log scale.
@@ -185,18 +185,16 @@ def als_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
 
 
 def train_test_split(ratings: DataFrame, weights=(0.7, 0.3), seed: int = 42) -> DataFrame:
-    """Every row tagged 'train' or 'test' by a seeded random split."""
-    train, test = ratings.randomSplit(list(weights), seed=seed)
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test"))).select(
-        "user_id", "item_id", "rating", "split"
-    )
+    """Every row of a table read from files tagged 'train' or 'test'; the same seed gives the same split."""
+    share = weights[0] / sum(weights)
+    return ratings.select("user_id", "item_id", "rating", F.when(row_draw(seed) < share, "train").otherwise("test").alias("split"))
 
 
 def item_mean_predictions(ratings: DataFrame) -> DataFrame:
     """Each rating row with its item's mean rating as the prediction."""
     rows = ratings.where(F.col("rating").isNotNull())
     means = rows.groupBy("item_id").agg(F.avg("rating").alias("prediction"))
-    return rows.join(small_side(means), "item_id")
+    return rows.join(means, "item_id")
 
 
 def error_metrics(scored: DataFrame) -> DataFrame:

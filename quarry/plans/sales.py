@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.money import TOTAL, cents, total
-from quarry.operators.joins import anti_join, small_side
+from quarry.operators.joins import anti_join
 from quarry.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def order_amounts(lines: DataFrame, *extra_keys: str) -> DataFrame:
 def sales_by_year(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct orders and revenue per calendar year."""
     per_order = order_amounts(lines)
-    days = small_side(calendar.select("dateid", "theyear"))
+    days = calendar.select("dateid", "theyear")
     joined = headers.select("ordernumber", "dateid").join(per_order, "ordernumber").join(days, "dateid")
     return (
         joined.groupBy(F.col("theyear").alias("the_year"))
@@ -72,7 +72,7 @@ def sales_order_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def sales_largest_order_per_year(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Largest single order total of each year, newest year first."""
     totals = sales_order_totals(headers, lines)
-    days = small_side(calendar.select("dateid", "theyear"))
+    days = calendar.select("dateid", "theyear")
     return (
         totals.join(days, "dateid")
         .groupBy("theyear")
@@ -89,7 +89,7 @@ def item_revenue(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> D
     joined as they are (one shuffle on the order number) and summed per (year,
     item) with map-side partial sums, which also absorb a best-selling item.
     """
-    days = small_side(calendar.select("dateid", "theyear"))
+    days = calendar.select("dateid", "theyear")
     line_amounts = lines.where(F.col("ordernumber").isNotNull()).select("ordernumber", "itemid", cents("amount").alias("a"))
     return (
         headers.select("ordernumber", "dateid")
@@ -142,7 +142,7 @@ def location_month_grid(headers: DataFrame, lines: DataFrame, calendar: DataFram
     built with no join and grows only with the output itself.
     """
     per_order = order_amounts(lines)
-    days = small_side(calendar.select("dateid", F.col("years").alias("month_id")))
+    days = calendar.select("dateid", F.col("years").alias("month_id"))
     revenue = (
         headers.select("ordernumber", "locationid", "dateid")
         .where(F.col("locationid").isNotNull())

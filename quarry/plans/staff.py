@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import completed_years, next_month_number, strict_date
 from quarry.operators.hierarchy import chain_tops
-from quarry.operators.joins import anti_join, cogroup, distinct_keys, semi_join, small_side
+from quarry.operators.joins import anti_join, cogroup, distinct_keys, semi_join
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def dept_staff_full_join(dept: DataFrame, emp: DataFrame) -> DataFrame:
     """
     d = dept.select(F.col("deptno").alias("dept_deptno"), "dname", "loc")
     e = emp.select("empno", "ename", F.col("deptno").alias("emp_deptno"))
-    staff_side = e.join(small_side(d), F.col("emp_deptno") == F.col("dept_deptno"), "left")
+    staff_side = e.join(d, F.col("emp_deptno") == F.col("dept_deptno"), "left")
     used = distinct_keys(e.select(F.col("emp_deptno").alias("dept_deptno")), "dept_deptno")
     lonely_dept = d.join(used, "dept_deptno", "left_anti")
     cols = ["dept_deptno", "dname", "loc", "empno", "ename", "emp_deptno"]
@@ -83,7 +83,7 @@ def dept_staff_full_join(dept: DataFrame, emp: DataFrame) -> DataFrame:
 
 def dept_staff_unmatched(dept: DataFrame, emp: DataFrame) -> DataFrame:
     """Departments without staff and staff without a known department."""
-    d_small = small_side(dept.select("deptno"))
+    d_small = dept.select("deptno")
     lonely_emp = emp.join(d_small, "deptno", "left_anti").select(
         F.lit("emp").alias("side"), "deptno", F.lit(None).cast("string").alias("dname"), "empno"
     )
@@ -118,7 +118,7 @@ def namesake_pairs(emp: DataFrame) -> DataFrame:
 
 def staff_dept_manager_chain(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """Each employee with department name, location and manager name (two outer joins)."""
-    d = small_side(dept.select("deptno", "dname", "loc"))
+    d = dept.select("deptno", "dname", "loc")
     m = emp.select(F.col("empno").alias("m_empno"), F.col("ename").alias("mgr_name"))
     return (
         emp.join(d, "deptno", "left")
@@ -166,7 +166,7 @@ def check_employee_constraints(emp: DataFrame, dept: DataFrame) -> DataFrame:
     (size-checked broadcast) and known managers (distinct employee numbers),
     then every row builds the array of its violations, which is exploded.
     """
-    known_depts = small_side(dept.select(F.col("deptno").alias("_d")).distinct()).withColumn("_dept_ok", F.lit(True))
+    known_depts = dept.select(F.col("deptno").alias("_d")).distinct().withColumn("_dept_ok", F.lit(True))
     known_mgrs = distinct_keys(emp.select(F.col("empno").alias("_m")), "_m").withColumn("_mgr_ok", F.lit(True))
     flagged = (
         emp.join(known_depts, F.col("deptno") == F.col("_d"), "left")

@@ -98,3 +98,28 @@ SELECT (SELECT count(*) FROM ({GRAPH_BUILD_SQL}) v) AS vertices,
        (SELECT count(*) FROM staff_links WHERE src IS NOT NULL AND dst IS NOT NULL AND src > dst) AS backward_edges,
        (SELECT count(*) FROM ({GRAPH_BUILD_SQL}) v WHERE role = 'MANAGER') AS managers
 """
+
+
+
+def contact_network(employees: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per pair of people in contact, through reporting lines and staff links together.
+
+    Direction doesn't matter, and a contact that both tables hold counts once.
+    Contacts without two different ids are left out; a null relation reads '?'.
+    """
+    lines = employees.select(F.col("empno").alias("a"), F.col("mgr").alias("b"), F.lit("manages").alias("relation"))
+    both = lines.union(links.select("src", "dst", F.coalesce("relation", F.lit("?"))))
+    contacts = both.where("a <> b").select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "relation").distinct()
+    pairs = contacts.groupBy("id_a", "id_b").agg(F.array_sort(F.collect_set("relation")).alias("relations"))
+    return pairs.select("*", F.size("relations").alias("ties"), F.array_contains("relations", "manages").alias("reports"))
+
+
+def run_staff_contact_network(spark: SparkSession, root: str) -> DataFrame:
+    return contact_network(read_table(spark, root, "employees"), read_table(spark, root, "staff_links"))
+
+
+STAFF_CONTACT_NETWORK_SQL = """
+WITH c AS (SELECT empno a, mgr b, 'manages' relation FROM employees UNION SELECT src, dst, coalesce(relation, '?') FROM staff_links),
+d AS (SELECT DISTINCT least(a, b) id_a, greatest(a, b) id_b, relation FROM c WHERE a <> b)
+SELECT id_a, id_b, list_sort(list(relation)) relations, count(*)::int ties, bool_or(relation = 'manages') reports FROM d GROUP BY 1, 2
+"""
\ No newline at end of file

@@ -13,13 +13,17 @@ tables, prune folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import strict_date
 from quarry.functions.logs import (
     ACCESS_LOG_FIELDS, access_log_fields, access_log_ok, access_log_pieces, blank_to_null, log_time,
 )
+from quarry.operators.samples import row_draw
 from quarry.session import work_path
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -161,19 +165,29 @@ def lost_visitors(views: DataFrame, day_a: str | None = None, day_b: str | None
 
 
 def sample_fraction(views: DataFrame, fraction: float = 0.1, with_replacement: bool = False, seed: int = 7) -> DataFrame:
-    """About ``fraction`` of the rows, drawn independently in every task; reproducible by seed."""
-    return views.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+    """About ``fraction`` of the rows of a table read from files, drawn independently of each other.
+
+    The draw depends on the seed and the row's place in its file, however the files are split into tasks.
+    """
+    draw = row_draw(seed)
+    if not with_replacement:
+        return views.where(draw < fraction)
+    # With replacement the number of copies follows a Poisson distribution.
+    shares = [math.exp(-fraction) * fraction**k / math.factorial(k) for k in range(30)]
+    copies = sum(((draw >= sum(shares[:k + 1])).cast("int") for k in range(29)), F.lit(0))
+    return views.select("*", copies.alias("_copies")).where("_copies > 0").select(
+        *views.columns, F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 def sample_exact(df: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, chosen without replacement by a seeded hash of each row.
+    """Exactly ``min(n, rows)`` rows of a table read from files, chosen without replacement.
 
-    The hash depends only on the seed and the row, so reruns and retried tasks
-    pick the same rows.  The sort with a limit runs as a per-task top-n and a
-    merge of n rows per task.
+    The draw depends only on the seed and the row's place in its file, so
+    reruns pick the same rows and equal rows are drawn apart.  The sort with a
+    limit runs as a per-task top-n and a merge of n rows per task.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return df.orderBy(key, *[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
+    placed = df.select("*", row_draw(seed).alias("_draw"), F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.orderBy("_draw", "_file", "_row").limit(n).select(*df.columns)
 
 
 # --- loads and exports -------------------------------------------------------
@@ -227,7 +241,7 @@ def read_routed(spark: SparkSession, target: str) -> DataFrame:
 def hourly_report_etl(spark: SparkSession, views: DataFrame, base: str, day: str | None = None) -> DataFrame:
     """Daily batch for day D: load D into an hour-partitioned table, report, export.
 
-    * D's rows replace D's partitions of ``{base}/page_views`` (dynamic overwrite);
+    * D's rows replace D's partitions of ``{base}/page_views`` ;
       the input is only read.
     * The report by hour and province replaces D's partition of ``{base}/report``.
     * The report is exported as tab-separated text to ``{base}/export/date=D``,
@@ -239,8 +253,9 @@ def hourly_report_etl(spark: SparkSession, views: DataFrame, base: str, day: str
     if day is None:
         day = views.agg(F.max("date")).first()[0]
     day_rows = views.where(F.col("date") == day)
-    (day_rows.hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "hour").parquet(f"{base}/page_views"))
+    # The day's whole folder is replaced, so an hour that the input no longer has goes too.
+    (day_rows.drop("date").hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("hour").parquet(f"{base}/page_views/date={day}"))
     loaded = spark.read.schema(SCHEMAS["page_views"]).parquet(f"{base}/page_views").where(F.col("date") == day)
     report = loaded.groupBy("date", "hour", "province_id").agg(
         F.count("url").alias("pv"), F.count_distinct("guid").alias("uv")
@@ -305,9 +320,56 @@ def status_counts_by_host(raw: DataFrame) -> DataFrame:
     )
 
 
+def host_capacity(raw: DataFrame, spare: int = 1) -> DataFrame:
+    """Requests per hour that the servers must handle if all hosts peak together.
+
+    A host's peak is its busiest clock hour.  Every host adds its peak and
+    ``spare`` requests, and ``spare`` is added once more for the whole.
+    """
+    clean, _, _ = parse_access_log(raw)
+    hours = clean.where("log_time is not null and host is not null").groupBy(
+        "host", F.date_trunc("hour", "log_time").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    peaks = hours.groupBy("host").agg(F.max("n").alias("peak"))
+    total = F.coalesce(F.sum(F.col("peak") + spare), F.lit(0)) + spare
+    return peaks.agg(F.count(F.lit(1)).alias("hosts"), total.cast("bigint").alias("capacity"))
+
+
+FUNNEL = ("%/item%", "%/cart%", "%/order/confirm%", "%/order/pay%")
+
+
+def checkout_funnel(views: DataFrame, patterns: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """Visitors who reach each stage of the checkout, having passed the earlier ones in order.
+
+    Each stage keeps a visitor's earliest time of getting there, so only one
+    row per visitor moves on, however many pages a visitor views.
+    """
+    exact = F.col("track_time").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    time = F.when(exact, F.try_to_timestamp("track_time", F.lit("yyyy-MM-dd HH:mm:ss")))
+    timed = views.select("guid", "url", time.alias("at")).where("guid is not null and url is not null and at is not null")
+    reached, stages = None, []
+    for stage, pattern in enumerate(patterns, start=1):
+        seen = timed.where(F.col("url").like(pattern)).select("guid", "at")
+        if reached is not None:
+            seen = seen.join(reached, "guid").where(F.col("at") >= F.col("since")).select("guid", "at")
+        reached = seen.groupBy("guid").agg(F.min("at").alias("since"))
+        stages.append(reached.agg(F.lit(stage).alias("stage"), F.lit(pattern).alias("pattern"), F.count(F.lit(1)).alias("visitors")))
+    counts = reduce(DataFrame.union, stages)
+    before = F.lag("visitors").over(Window.orderBy("stage"))  # one row per stage
+    share = F.when(before > 0, F.col("visitors") / before)
+    return counts.withColumn("share", share)
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 
+def run_host_capacity_plan(spark, root):
+    return host_capacity(read_table(spark, root, "access_logs"))
+
+
+def run_checkout_funnel(spark, root):
+    return checkout_funnel(_views(spark, root))
+
+
 def _views(spark, root):
     return read_table(spark, root, "page_views")
 
@@ -481,3 +543,15 @@ WITH p AS (SELECT {_al_field(11)} AS host, {_al_field(5)} AS status
      c AS (SELECT host, status, count(*) AS n FROM p GROUP BY 1, 2)
 SELECT host, map_from_entries(list(struct_pack(k := status, v := n))) AS statuses FROM c GROUP BY host
 """
+
+CHECKOUT_FUNNEL_SQL = """
+WITH v AS (SELECT guid, url, try_strptime(track_time, '%Y-%m-%d %H:%M:%S') t FROM page_views
+  WHERE guid IS NOT NULL AND url IS NOT NULL AND regexp_full_match(track_time, '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')),
+a AS (SELECT guid, min(t) t FROM v WHERE t IS NOT NULL AND contains(url, '/item') GROUP BY 1),
+b AS (SELECT guid, min(v.t) t FROM v JOIN a USING (guid) WHERE v.t >= a.t AND contains(url, '/cart') GROUP BY 1),
+c AS (SELECT guid, min(v.t) t FROM v JOIN b USING (guid) WHERE v.t >= b.t AND contains(url, '/order/confirm') GROUP BY 1),
+d AS (SELECT guid, min(v.t) t FROM v JOIN c USING (guid) WHERE v.t >= c.t AND contains(url, '/order/pay') GROUP BY 1),
+n AS (SELECT 1 stage, '%/item%' pattern, count(*) visitors FROM a UNION ALL SELECT 2, '%/cart%', count(*) FROM b
+  UNION ALL SELECT 3, '%/order/confirm%', count(*) FROM c UNION ALL SELECT 4, '%/order/pay%', count(*) FROM d)
+SELECT *, visitors / nullif(lag(visitors) OVER (ORDER BY stage), 0) AS share FROM n
+"""

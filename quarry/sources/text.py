@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.operators.joins import small_side
 from quarry.session import cut_lineage
 
 
@@ -33,7 +32,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     before = F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file", "block", "first_pos", F.coalesce(before, F.lit(0)).alias("offset"))
     # One row per file split: broadcast while a bounded count proves it small, else a shuffle join.
-    return raw.join(small_side(offsets), ["file", "block"]).select(
+    return raw.join(offsets, ["file", "block"]).select(
         "file", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"), "line"
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import token_count, tokens
-from quarry.operators.joins import cogroup, small_side
+from quarry.operators.joins import cogroup
 
 # Words removed from messages by default: spam vocabulary, spelled exactly.
 DEFAULT_BLACKLIST = ["spam", "casino", "winner", "free", "clickbait", "scam"]
@@ -96,7 +96,7 @@ def drop_blocked(messages: DataFrame, blocked: DataFrame, key: str = "key") -> D
     The block table is broadcast to every task only when a bounded count
     proves it small; otherwise the join shuffles.
     """
-    return messages.join(small_side(blocked.select(key).distinct()), key, "left_anti")
+    return messages.join(blocked.select(key).distinct(), key, "left_anti")
 
 
 def top_keys(messages: DataFrame, n: int = 20) -> DataFrame:

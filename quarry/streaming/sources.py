@@ -88,7 +88,8 @@ def _log_files(root: str) -> dict[tuple[str, int], list[str]]:
 
 
 def _end_offset(root: str, files: list[str]) -> int:
-    """One past the largest offset, from the files' footer statistics only."""
+    """One past the largest offset, from the files' footer statistics, or the column itself where a file has none."""
+    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     fs, _ = _filesystem(root)
@@ -100,11 +101,14 @@ def _end_offset(root: str, files: list[str]) -> int:
             stats = meta.row_group(rg).column(idx).statistics
             if stats is not None and stats.has_min_max:
                 top = max(top, int(stats.max))
+            else:
+                own = pq.ParquetFile(f, filesystem=fs).read_row_group(rg, columns=["offset"]).column(0)
+                top = max([top, *(int(x) for x in (pc.max(own).as_py(),) if x is not None)])
     return top + 1
 
 
 class MessageLogReader(DataSourceStreamReader):
-    """Serves a partitioned message log in offset order.
+    """Serves a partitioned message log, every stored row once per file that holds it.
 
     Offsets are ``{"<topic>/<partition>": next_offset}``; the latest offset of
     a partition comes from its files' footer statistics.  Spark stores each
@@ -130,11 +134,11 @@ class MessageLogReader(DataSourceStreamReader):
             topic, part = key.rsplit("/", 1)
             begin = start.get(key, 0)
             if stop > begin:
-                out.append(_Slice(self.root, topic, int(part), begin, stop, files.get((topic, int(part)), [])))
+                out += [_Slice(self.root, topic, int(part), begin, stop, [f]) for f in files.get((topic, int(part)), [])]
         return out
 
     def read(self, partition: _Slice) -> Iterator:
-        """The slice's rows in offset order, as Arrow record batches (no per-row Python objects)."""
+        """The slice's rows as Arrow record batches, one batch in memory at a time."""
         import pyarrow as pa
         import pyarrow.dataset as ds
 
@@ -143,21 +147,20 @@ class MessageLogReader(DataSourceStreamReader):
         fs, _ = _filesystem(partition.root)
         data = ds.dataset(partition.files, format="parquet", filesystem=fs)
         flt = (ds.field("offset") >= partition.start) & (ds.field("offset") < partition.end)
-        table = data.to_table(columns=["offset", "key", "value", "timestamp"], filter=flt).sort_by("offset")
-        ts = table.column("timestamp")
-        if ts.type.tz is None:
-            # Instants stored without a zone are UTC.
-            ts = ts.cast(pa.timestamp("us")).cast(pa.timestamp("us", tz="UTC"))
-        n = table.num_rows
-        out = pa.table({
-            "topic": pa.array([partition.topic] * n, pa.string()),
-            "partition": pa.array([partition.partition] * n, pa.int32()),
-            "offset": table.column("offset").cast(pa.int64()),
-            "key": table.column("key").cast(pa.string()),
-            "value": table.column("value").cast(pa.string()),
-            "timestamp": ts.cast(pa.timestamp("us", tz="UTC")),
-        })
-        yield from out.to_batches()
+        for batch in data.to_batches(columns=["offset", "key", "value", "timestamp"], filter=flt):
+            ts = batch.column("timestamp")
+            if ts.type.tz is None:
+                # Instants stored without a zone are UTC.
+                ts = ts.cast(pa.timestamp("us")).cast(pa.timestamp("us", tz="UTC"))
+            n = batch.num_rows
+            yield pa.record_batch({
+                "topic": pa.array([partition.topic] * n, pa.string()),
+                "partition": pa.array([partition.partition] * n, pa.int32()),
+                "offset": batch.column("offset").cast(pa.int64()),
+                "key": batch.column("key").cast(pa.string()),
+                "value": batch.column("value").cast(pa.string()),
+                "timestamp": ts.cast(pa.timestamp("us", tz="UTC")),
+            })
 
     def commit(self, end: dict) -> None:
         return None

@@ -74,8 +74,7 @@ def test_line_numbers_and_quarantine(spark, tmp_path):
     good, bad = parse_delimited(numbered_lines(spark, str(folder)), files.ORDER_LINE_SCHEMA)
     assert sorted(tuple(r) for r in bad.select("line_no", "line").collect()) == [
         (2, "SO2,1,ITM2"), (3, "SO3,x,ITM3,1,1.0,1.0")]
-    assert sorted(map(repr, good.collect())) == sorted(map(repr, [
-        ("SO1", 1, "ITM1", 2, 1.5, 3.0), ("SO4", 2, None, None, None, None)])) or good.count() == 2
+    assert sorted(map(tuple, good.collect())) == [("SO1", 1, "ITM1", 2, 1.5, 3.0), ("SO4", 2, None, None, None, None)]
 
 
 def test_export_replaces_only_when_asked(spark, sf001, tmp_path):

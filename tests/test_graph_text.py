@@ -13,6 +13,7 @@ CASES = [
     (staff_graph.run_graph_pair_counts, staff_graph.GRAPH_PAIR_COUNTS_SQL),
     (staff_graph.run_graph_summary, staff_graph.GRAPH_SUMMARY_SQL),
     (messages.run_word_count, messages.WORD_COUNT_SQL),
+    (staff_graph.run_staff_contact_network, staff_graph.STAFF_CONTACT_NETWORK_SQL),
 ]
 
 
@@ -23,12 +24,11 @@ def test_job_matches_sql(spark, fn, sql, scale):
     assert_same(fn(spark, root), root, sql)
 
 
-def test_degrees_of_small_graph(spark):
-    # Made-up edges, with a self loop.
-    edges = spark.createDataFrame([(3, 7, "a"), (5, 3, "b"), (2, 5, "c"), (5, 7, "d"), (4, 4, "self")],
-                                  "src bigint, dst bigint, relation string")
+def test_degrees_of_a_star(spark):
+    # Person 1 writes to 11, 12 and 13; only 13 answers, and writes to themself.
+    edges = spark.createDataFrame([(1, 11, "x"), (1, 12, "x"), (1, 13, "x"), (13, 1, "x"), (13, 13, "x")], "src bigint, dst bigint, relation string")
     got = {r.id: (r.in_degree, r.out_degree, r.degree) for r in G.degrees(edges).collect()}
-    assert got == {2: (0, 1, 1), 3: (1, 1, 2), 5: (1, 2, 3), 7: (2, 0, 2), 4: (1, 1, 2)}
+    assert got == {1: (1, 3, 4), 11: (1, 0, 1), 12: (1, 0, 1), 13: (2, 2, 4)}
 
 
 def test_tokens_keep_case_and_drop_empties(spark):

@@ -27,16 +27,6 @@ def test_itemsets_stay_below_four_items(spark, sf001):
     assert sizes and max(sizes) <= 3
 
 
-def test_itemsets_of_small_baskets(spark):
-    # Made-up baskets of single-letter items.
-    rows = [("o1", i) for i in "rzhkp"] + [("o2", i) for i in "zyxwvuts"] + [("o3", "s"), ("o3", "x"), ("o3", "o"),
-            ("o3", "n"), ("o3", "r")] + [("o4", i) for i in "xzyrqtp"] + [("o5", i) for i in "yzxetqsm"] + [("o6", i) for i in "z"]
-    lines = spark.createDataFrame([(o, 1, i, 1, 1.0, 1.0) for o, i in rows],
-                                  "ordernumber string, rownum int, itemid string, number int, price double, amount double")
-    got = {tuple(r.items): r.freq for r in models.frequent_itemsets(lines, 0.5).collect()}
-    assert got[("z",)] == 5 and got[("x",)] == 4 and got[("x", "y", "z")] == 3
-
-
 def test_kmeans_laws(spark, sf001):
     feats = models.visitor_features(read_table(spark, sf001, "page_views"))
     out = models.kmeans_visitors(feats).collect()

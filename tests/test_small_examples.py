@@ -10,40 +10,34 @@ from quarry.plans import extras, files, models, sales, staff
 LINES = "ordernumber string, rownum int, itemid string, number int, price double, amount double"
 
 
-def test_max_within_group_then_sum(spark):
-    # Pairs (key, value) in three groups: maxima per group, summed per key give 1->7, 2->3, 3->8.
-    groups = [[("1", 3.0), ("1", 2.0)], [("1", 4.0), ("2", 3.0)], [("3", 6.0), ("3", 8.0)]]
-    rows = [(f"o{g}", 1, k, 1, v, v) for g, pairs in enumerate(groups) for k, v in pairs]
+def test_item_peaks_add_up_over_orders(spark):
+    # Two orders of lamps peak at 20 and 5; the rug's only order peaks at 8.
+    rows = [("o1", 1, "lamp", 2, 10.0, 20.0), ("o1", 2, "lamp", 1, 10.0, 10.0), ("o2", 1, "lamp", 1, 5.0, 5.0), ("o2", 2, "rug", 1, 8.0, 8.0)]
     got = {r.itemid: float(r.peak_total) for r in sales.item_peak_line_total(spark.createDataFrame(rows, LINES)).collect()}
-    assert got == {"1": 7.0, "2": 3.0, "3": 8.0}
+    assert got == {"lamp": 25.0, "rug": 8.0}
 
 
-def test_user_mean(spark):
-    emp = spark.createDataFrame([(1, 3000.0), (1, 4500.0), (1, 3500.0), (1, 4000.0), (2, 95.0), (2, 95.0), (2, 91.0),
-                                 (3, 93.0), (3, 95.0), (3, 98.0), (3, None)], "deptno bigint, sal double")
-    got = {r.deptno: r.mean_sal for r in extras.mean_salary_by_dept(emp).collect()}
-    assert got[1] == 3750.0 and got[2] == pytest.approx(281 / 3) and got[3] == pytest.approx(286 / 3)
+def test_mean_skips_missing_salaries(spark):
+    emp = spark.createDataFrame([(10, 1200.0), (10, None), (10, 1800.0), (20, 700.0)], "deptno bigint, sal double")
+    assert {r.deptno: r.mean_sal for r in extras.mean_salary_by_dept(emp).collect()} == {10: 1500.0, 20: 700.0}
 
 
 def test_selectivity(spark):
-    df = spark.range(2000).select((F.col("id") % 1980).alias("v"))
-    r = staff.column_selectivity(df).first()
-    assert (r.rows, r.distinct_values, r.selectivity) == (2000, 1980, 0.99)
+    r = staff.column_selectivity(spark.range(50).select((F.col("id") % 10).alias("v"))).first()
+    assert (r.rows, r.distinct_values, r.selectivity) == (50, 10, 0.2)
 
 
-def test_sum_with_rejects(spark):
-    vals = "1 2a 3 4b 5 6 7cd 8 9".split()
-    log = spark.createDataFrame([("k", "info", "age", i, i, "put", v) for i, v in enumerate(vals)],
-                                "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, "
-                                "value string")
+def test_ages_that_are_no_numbers(spark):
+    values = ["41", "n/a", "19", "20 years"]
+    log = spark.createDataFrame([("k", "info", "age", i, i, "put", v) for i, v in enumerate(values)],
+                                "row_key string, family string, qualifier string, ts bigint, seq bigint, op string, value string")
     r = C.sum_with_rejects(log).first()
-    assert (r.total, r.accepted, r.rejects) == (32, 6, ["2a", "4b", "7cd"])
+    assert (r.total, r.accepted, r.rejects) == (60, 2, ["20 years", "n/a"])
 
 
 def test_last_digit_buckets(spark):
-    df = spark.createDataFrame([("A2",), ("B12",), ("C3",), ("D33",), ("E5",), ("F",), (None,)], "k string")
-    got = [r[0] for r in df.select(files.last_digit_bucket("k", 5)).collect()]
-    assert got == [2, 2, 3, 3, 0, None, None]
+    df = spark.createDataFrame([("SO10",), ("SO19",), ("SO7",), ("SOX",), (None,)], "k string")
+    assert [r[0] for r in df.select(files.last_digit_bucket("k", 4)).collect()] == [0, 1, 3, None, None]
 
 
 def test_interval_addition(spark):
@@ -55,29 +49,24 @@ def test_interval_addition(spark):
     assert emp.select(strict_date("hiredate")).collect()[1][0] is None
 
 
-def test_cogroup_keys(spark):
-    a = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
-    b = spark.createDataFrame([(1, "x"), (2, "y"), (4, "z")], "k int, v string")
-    got = {r.k: (r.left, r.right) for r in cogroup(a, b, "k", "v", "v", "left", "right").collect()}
-    assert got == {1: (["a"], ["x"]), 2: (["b"], ["y"]), 3: (["c"], []), 4: ([], ["z"])}
-    assert a.join(b, "k").count() == 2
+def test_cogroup_keeps_keys_of_either_side(spark):
+    shops = spark.createDataFrame([(5, "north"), (5, "south"), (9, "east")], "k int, v string")
+    vans = spark.createDataFrame([(5, "van"), (6, "truck")], "k int, v string")
+    got = {r.k: (sorted(r.left), r.right) for r in cogroup(shops, vans, "k", "v", "v", "left", "right").collect()}
+    assert got == {5: (["north", "south"], ["van"]), 6: ([], ["truck"]), 9: (["east"], [])}
 
 
-def test_classic_baskets(spark):
-    baskets = ["r z h k p", "z y x w v u t s", "s x o n r", "x z y m t s q e", "z", "x z y r q t p"]
+def test_itemsets_of_breakfast_baskets(spark):
+    # Made-up baskets; at half of four baskets an itemset needs two of them.
+    baskets = ["bread butter jam", "bread butter", "tea jam", "tea bread"]
     rows = [(f"o{i}", n, item, 1, 1.0, 1.0) for i, b in enumerate(baskets) for n, item in enumerate(b.split())]
-    got = {tuple(r.items): r.freq for r in models.frequent_itemsets(spark.createDataFrame(rows, LINES), 0.4).collect()}
-    sizes = [len(k) for k in got]
-    assert len(got) == 18 and [sizes.count(n) for n in (1, 2, 3, 4)] == [6, 7, 4, 1]
-    assert got[("z",)] == 5 and got[("x",)] == 4 and all(v == 3 for k, v in got.items() if k not in {("z",), ("x",)})
+    got = {tuple(r.items): r.freq for r in models.frequent_itemsets(spark.createDataFrame(rows, LINES), 0.5).collect()}
+    assert got == {("bread",): 3, ("butter",): 2, ("jam",): 2, ("tea",): 2, ("bread", "butter"): 2}
 
 
-def test_kmeans_on_diagonal_points(spark):
-    pts = [0.0, 0.1, 0.2, 9.0, 9.1, 9.2]
-    feats = spark.createDataFrame([(f"g{i}", [p, p, p]) for i, p in enumerate(pts)], "guid string, f array<double>")
+def test_kmeans_on_two_far_pairs(spark):
+    feats = spark.createDataFrame([("a", [0.0, 1.0]), ("b", [0.0, 3.0]), ("c", [50.0, 10.0]), ("d", [54.0, 10.0])], "guid string, f array<double>")
     out = sorted(models.kmeans_visitors(feats).collect(), key=lambda r: r.center[0])
-    assert [round(r.center[0], 6) for r in out] == [0.1, 9.1] and [r.size for r in out] == [3, 3]
-    assert sum(r.sse for r in out) == pytest.approx(0.12)
-    centers = [tuple(r.center) for r in out]
-    probe = spark.createDataFrame([("p", [8.9, 7.2, 9.0])], "guid string, f array<double>")
-    assert models.score_fixed_centers(probe, centers).first().cluster == 1
+    assert [list(r.center) for r in out] == [[0.0, 2.0], [52.0, 10.0]] and sum(r.sse for r in out) == pytest.approx(10.0)
+    probe = spark.createDataFrame([("p", [40.0, 0.0])], "guid string, f array<double>")
+    assert models.score_fixed_centers(probe, [tuple(r.center) for r in out]).first().cluster == 1

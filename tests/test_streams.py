@@ -162,15 +162,6 @@ def test_windowed_counts_take_late_rows_after_restart(spark, tmp_path):
     assert rows == {("02 06", "a"): 2, ("02 12", "a"): 1, ("02 06", "b"): 1, ("02 12", "b"): 1, ("02 00", "a"): 1}
 
 
-def test_small_side_falls_back_beyond_its_bound(spark):
-    from quarry.operators.joins import small_side
-
-    big = spark.range(100)
-    hinted = small_side(big, max_rows=500)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in small_side(big, max_rows=50)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_batch_counts_reset_per_staged_file(spark, tmp_path):
     import datetime as dt
 
@@ -193,14 +184,3 @@ def test_batch_counts_reset_per_staged_file(spark, tmp_path):
         per_batch.setdefault(r.batch, {})[r.word] = r["count"]
     assert len(per_batch) == 3
     assert all(counts == {f"v{x}": 30 for x in range(10)} for counts in per_batch.values())
-
-
-def test_broadcast_bound_from_session_setting(spark):
-    from quarry.operators.joins import small_side
-
-    spark.conf.set("quarry.broadcast.maxRows", "10")
-    try:
-        assert "broadcast" not in small_side(spark.range(100))._jdf.queryExecution().logical().toString().lower()
-    finally:
-        spark.conf.unset("quarry.broadcast.maxRows")
-    assert "broadcast" in small_side(spark.range(100))._jdf.queryExecution().logical().toString().lower()

@@ -1,6 +1,7 @@
 """Tracking-log and access-log jobs against SQL, plus invariants for samples and loads."""
 
 import math
+import re
 
 import pytest
 
@@ -16,6 +17,7 @@ CASES = [
     (weblog.run_returning_visitors, weblog.RETURNING_VISITORS_SQL),
     (weblog.run_lost_visitors, weblog.LOST_VISITORS_SQL),
     (weblog.run_late_arrivals, weblog.LATE_ARRIVALS_SQL),
+    (weblog.run_checkout_funnel, weblog.CHECKOUT_FUNNEL_SQL),
     (weblog.run_event_hour_pv_uv, weblog.EVENT_HOUR_PV_UV_SQL),
     (weblog.run_partitioned_page_views_load, weblog.PARTITIONED_PAGE_VIEWS_LOAD_SQL),
     (weblog.run_routed_province_export, weblog.ROUTED_PROVINCE_EXPORT_SQL),
@@ -50,14 +52,15 @@ def test_sample_fraction_size_and_reproducible(spark, sf001):
     assert a.exceptAll(views).count() == 0
 
 
-def test_sample_exact_is_sub_multiset(spark, sf001):
+def test_sample_exact_is_sub_multiset(spark, sf001, tmp_path):
     views = read_table(spark, sf001, "page_views")
     s = weblog.sample_exact(views, 1000, 11)
     rows = s.collect()
     assert len(rows) == 1000
     assert s.exceptAll(views).count() == 0
     assert sorted(map(repr, rows)) == sorted(map(repr, weblog.sample_exact(views, 1000, 11).collect()))
-    tiny = views.limit(5)
+    views.limit(5).write.parquet(str(tmp_path / "tiny"))
+    tiny = spark.read.parquet(str(tmp_path / "tiny"))
     assert weblog.sample_exact(tiny, 1000, 1).count() == 5
 
 
@@ -67,7 +70,7 @@ def test_partition_read_prunes_and_matches(spark, sf001, tmp_path):
     weblog.load_partitioned(spark, views, str(tmp_path / "pv"), table)
     one = weblog.read_partition(spark, table, "20260301", "05")
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or "PartitionCount: 1" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*20260301[^\]]*05", plan)
     expect = views.where("date = '20260301' AND hour = '05'")
     assert one.select(*views.columns).exceptAll(expect).count() == 0
     assert expect.exceptAll(one.select(*views.columns)).count() == 0
@@ -152,3 +155,28 @@ def test_blank_line_count_is_reported(spark, odd, tmp_path):
     assert blanks.get["blank_lines"] == expect and expect > 0
     quarantine = spark.read.parquet(str(tmp_path / "al" / "quarantine"))
     assert quarantine.count() + clean.count() == raw.count()
+
+
+def test_samples_do_not_depend_on_file_splits(spark, sf001):
+    views = read_table(spark, sf001, "page_views")
+    drawn = [views.transform(weblog.sample_fraction, 0.2, again, 3).collect() for again in (False, True)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        views = read_table(spark, sf001, "page_views")
+        for again, rows in zip((False, True), drawn, strict=True):
+            assert sorted(map(repr, views.transform(weblog.sample_fraction, 0.2, again, 3).collect())) == sorted(map(repr, rows))
+            assert abs(len(rows) - 0.2 * views.count()) < 5 * math.sqrt(0.2 * views.count())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_rerun_drops_vanished_hours(spark, tmp_path):
+    rows = [("a", "u", None, "g", "1", None, "20260301", h) for h in ("00", "01", "01")]
+    views = spark.createDataFrame(rows, "id string, url string, referer string, guid string, province_id string, track_time string, date string, hour string")
+    assert {(r.hour, r.pv) for r in weblog.hourly_report_etl(spark, views, str(tmp_path)).collect()} == {("00", 1), ("01", 2)}
+    again = weblog.hourly_report_etl(spark, views.where("hour = '01'"), str(tmp_path))
+    assert {(r.hour, r.pv) for r in again.collect()} == {("01", 2)}
+
+
+def test_host_capacity(spark):
+    assert weblog.host_capacity(spark.createDataFrame([], "file_name string, line_no bigint, line string")).first() == (0, 1)

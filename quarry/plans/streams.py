@@ -20,7 +20,6 @@ from quarry.streaming.sources import folder_stream, table_stream
 
 RELAY_SCHEMA = "topic STRING, key STRING, value STRING, source_topic STRING, source_partition INT, source_offset BIGINT"
 JOIN_SCHEMA = "window_start TIMESTAMP, key STRING, a_offset BIGINT, b_offset BIGINT"
-PAIR_SCHEMA = "key STRING, ta TIMESTAMP, tb TIMESTAMP"
 INTERCEPT_SCHEMA = "topic STRING, partition INT, offset BIGINT, value STRING, sent BOOLEAN"
 
 
@@ -86,14 +85,14 @@ def union_count(spark: SparkSession, root: str, out: str, ckpt: str) -> DataFram
     return S.latest(spark, out, ["topic"], ["messages"])
 
 
-def join_by_key(spark: SparkSession, messages: DataFrame, out: str, ckpt: str) -> DataFrame:
-    S.append_to_folder(J.join_by_key_window(messages), out, ckpt)
+def join_by_key(spark: SparkSession, messages: DataFrame, out: str, ckpt: str, lateness: str = "2 days") -> DataFrame:
+    S.append_to_folder(J.join_by_key_window(messages, lateness=lateness), out, ckpt)
     return spark.read.schema(JOIN_SCHEMA).parquet(out)
 
 
-def window_join(spark: SparkSession, messages: DataFrame, out: str, ckpt: str) -> DataFrame:
-    S.append_to_folder(J.interval_join_pairs(messages), out, ckpt)
-    return J.window_join_report(spark.read.schema(PAIR_SCHEMA).parquet(out))
+def window_join(spark: SparkSession, messages: DataFrame, out: str, ckpt: str, lateness: str = "2 days") -> DataFrame:
+    S.changelog(J.window_join_counts(messages, lateness=lateness), out, ckpt)
+    return J.window_join_report(S.latest(spark, out, ["window_end", "key"], ["a_count", "b_count"]))
 
 
 def batch_word_count(spark: SparkSession, messages: DataFrame, out: str, ckpt: str) -> DataFrame:
@@ -133,8 +132,11 @@ def run_stream_window_totals(spark, root):
     return window_totals(spark, _messages(spark, root), *_dirs(spark, "window_totals"))
 
 
-def run_stream_blacklist_filter(spark, root):
-    kept, _ = blacklist_filter(spark, _messages(spark, root), *_dirs(spark, "blacklist"))
+def run_stream_blacklist_filter(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Kept word counts; the total of removed occurrences is written to ``<folder>/removed``."""
+    folder = folder or work_path(spark, "blacklist")
+    kept, removed = blacklist_filter(spark, _messages(spark, root), f"{folder}/out", f"{folder}/checkpoint")
+    removed.write.parquet(f"{folder}/removed")
     return kept
 
 
@@ -146,8 +148,11 @@ def run_topic_relay(spark, root):
     return relay(spark, _messages(spark, root), *_dirs(spark, "relay"))
 
 
-def run_stream_intercept_chain(spark, root):
-    sent, _ = intercept(spark, _messages(spark, root), *_dirs(spark, "intercept"))
+def run_stream_intercept_chain(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Sent messages; the counts of sent and failed ones are written to ``<folder>/counts``."""
+    folder = folder or work_path(spark, "intercept")
+    sent, counts = intercept(spark, _messages(spark, root), f"{folder}/out", f"{folder}/checkpoint")
+    counts.write.parquet(f"{folder}/counts")
     return sent
 
 

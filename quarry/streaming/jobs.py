@@ -93,8 +93,7 @@ def intercept_chain(batch: DataFrame) -> DataFrame:
 def drop_blocked(messages: DataFrame, blocked: DataFrame, key: str = "key") -> DataFrame:
     """Messages whose key is null or absent from the static block table (stream-static anti join).
 
-    The block table is broadcast to every task only when a bounded count
-    proves it small; otherwise the join shuffles.
+    Spark broadcasts the block table when its size allows; otherwise the join shuffles.
     """
     return messages.join(blocked.select(key).distinct(), key, "left_anti")
 
@@ -137,37 +136,32 @@ def join_by_key_window(messages: DataFrame, size: str = "10 minutes", lateness:
     return j.select(F.col("a_w.start").alias("window_start"), F.col("a_key").alias("key"), "a_offset", "b_offset")
 
 
-def interval_join_pairs(messages: DataFrame, size_a_min: int = 20, size_b_min: int = 60, lateness: str = "2 days",
-                        left: str = "user-actions", right: str = "page-events") -> DataFrame:
-    """Pairs whose windows overlap: ``tb - size_a < ta < tb + size_b`` on equal keys.
+def window_join_counts(messages: DataFrame, size_a_min: int = 20, size_b_min: int = 60, slide_min: int = 10,
+                       lateness: str = "2 days", left: str = "user-actions", right: str = "page-events") -> DataFrame:
+    """Per key and slide end, how many messages of each topic its window holds: ``a_count`` and ``b_count``.
 
-    The time bounds let the join drop state older than the watermark.
+    A window of ``size`` minutes that ends at e holds the times t with
+    ``e - size <= t < e``.  The pairs of two joined windows number the product
+    of both counts, so no pair is ever built.
     """
-    a = _keyed(messages, left).withWatermark("timestamp", lateness).select(
-        F.col("key").alias("a_key"), F.col("timestamp").alias("ta"))
-    b = _keyed(messages, right).withWatermark("timestamp", lateness).select(
-        F.col("key").alias("b_key"), F.col("timestamp").alias("tb"))
-    cond = (
-        (F.col("a_key") == F.col("b_key"))
-        & (F.col("ta") > F.col("tb") - F.expr(f"INTERVAL {size_a_min} MINUTES"))
-        & (F.col("ta") < F.col("tb") + F.expr(f"INTERVAL {size_b_min} MINUTES"))
-    )
-    return a.join(b, cond).select(F.col("a_key").alias("key"), "ta", "tb")
+    timed = messages.where(F.col("topic").isin(left, right) & F.col("key").isNotNull()
+                           & F.col("timestamp").isNotNull()).withWatermark("timestamp", lateness)
+    w = F.window("timestamp", f"{max(size_a_min, size_b_min)} minutes", f"{slide_min} minutes")
+    placed = timed.select(w.alias("w"), "key", "topic", "timestamp")
 
+    def held(topic: str, size: int) -> F.Column:
+        inside = F.col("timestamp") >= F.col("w.end") - F.expr(f"INTERVAL {size} MINUTES")
+        return F.count_if((F.col("topic") == topic) & inside)
 
-def window_join_report(pairs: DataFrame, size_a_min: int = 20, size_b_min: int = 60, slide_min: int = 10) -> DataFrame:
-    """Pairs counted at every slide end e with max(ta, tb) < e <= min(ta + size_a, tb + size_b)."""
-    slide = slide_min * 60
-    lo = F.greatest(F.unix_seconds("ta"), F.unix_seconds("tb"))
-    hi = F.least(F.unix_seconds("ta") + size_a_min * 60, F.unix_seconds("tb") + size_b_min * 60)
-    first = (F.floor(lo / slide) + 1) * slide
-    last = F.floor(hi / slide) * slide
-    ends = F.when(first <= last, F.sequence(first, last, F.lit(slide))).otherwise(F.array().cast("array<bigint>"))
-    return (
-        pairs.select("key", F.explode(ends).alias("e"))
-        .groupBy(F.timestamp_seconds("e").alias("window_end"), "key")
-        .agg(F.count(F.lit(1)).alias("pairs"))
-    )
+    return placed.groupBy("w", "key").agg(
+        held(left, size_a_min).alias("a_count"), held(right, size_b_min).alias("b_count")
+    ).select(F.col("w.end").alias("window_end"), "key", "a_count", "b_count")
+
+
+def window_join_report(counts: DataFrame) -> DataFrame:
+    """Pairs per key and slide end, where both topics have a message."""
+    return counts.where("a_count > 0 AND b_count > 0").select(
+        "window_end", "key", (F.col("a_count") * F.col("b_count")).alias("pairs"))
 
 
 def batch_word_count(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -176,9 +170,13 @@ def batch_word_count(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 def batch_cogroup(batch: DataFrame, batch_id: int, left: str = "user-actions", right: str = "page-events") -> DataFrame:
-    """Per key of one micro-batch, the sorted values of both topics side by side."""
-    a = batch.where(F.col("topic") == left)
-    b = batch.where(F.col("topic") == right)
+    """Per key of one micro-batch, the sorted values of both topics side by side.
+
+    Messages without a key belong to no group and are left out.
+    """
+    keyed = batch.where(F.col("key").isNotNull())
+    a = keyed.where(F.col("topic") == left)
+    b = keyed.where(F.col("topic") == right)
     return cogroup(a, b, "key", "value", "value", "a_values", "b_values").withColumn(
         "batch", F.lit(batch_id).cast("bigint"))
 

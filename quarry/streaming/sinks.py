@@ -10,12 +10,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+LOG = logging.getLogger(__name__)
+
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -26,13 +29,21 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
+def _finish(query: StreamingQuery) -> None:
+    """Wait for the end; warn if rows came after the allowed lateness and so were not counted."""
+    query.awaitTermination()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        LOG.warning("at least %d rows came later than allowed and were left out", late)
+
+
 def append_to_folder(df: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Append every row of a stream to a folder of files, exactly once."""
     q = _start(df.writeStream.format(fmt).outputMode("append").option("path", folder), checkpoint, available_now,
                processing_time)
     if available_now:
-        q.awaitTermination()
+        _finish(q)
     return q
 
 
@@ -50,7 +61,7 @@ def changelog(df: DataFrame, folder: str, checkpoint: str, mode: str = "update",
 
     q = _start(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint, available_now, processing_time)
     if available_now:
-        q.awaitTermination()
+        _finish(q)
     return q
 
 
@@ -64,14 +75,3 @@ def latest(spark: SparkSession, folder: str, keys: list[str], values: list[str])
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
-
-def observed_totals(query: StreamingQuery, name: str) -> dict[str, int]:
-    """Sums over all recorded progress reports of an observed metric set."""
-    totals: dict[str, int] = {}
-    for p in query.recentProgress:
-        row = (p.observedMetrics or {}).get(name)
-        if row is None:
-            continue
-        for k, v in row.asDict().items():
-            totals[k] = totals.get(k, 0) + (v or 0)
-    return totals

@@ -1,6 +1,7 @@
 """Property tests: distributed operators against brute-force Python versions on generated input."""
 
 import datetime as dt
+import itertools
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -159,16 +160,17 @@ def test_chain_tops_equal_brute_force(spark, managers):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.integers(0, 7200), st.integers(0, 7200)), min_size=1, max_size=20))
-def test_window_join_slide_ends_equal_enumeration(spark, pairs):
-    from quarry.streaming.jobs import window_join_report
+@given(st.lists(st.integers(0, 7200), min_size=1, max_size=8), st.lists(st.integers(0, 7200), min_size=1, max_size=8))
+def test_window_join_slide_ends_equal_enumeration(spark, actions, events):
+    from quarry.streaming.jobs import window_join_counts, window_join_report
 
     base = dt.datetime(2026, 3, 1)
-    rows = [("k", base + dt.timedelta(seconds=a), base + dt.timedelta(seconds=b)) for a, b in pairs]
-    got = {r.window_end: r.pairs for r in window_join_report(
-        spark.createDataFrame(rows, "key string, ta timestamp, tb timestamp")).collect()}
+    a, b = ([base + dt.timedelta(seconds=s) for s in times] for times in (actions, events))
+    rows = [("k", "user-actions", t) for t in a] + [("k", "page-events", t) for t in b]
+    got = {r.window_end: r.pairs for r in window_join_report(window_join_counts(
+        spark.createDataFrame(rows, "key string, topic string, timestamp timestamp"))).collect()}
     want = {}
-    for _, ta, tb in rows:
+    for ta, tb in itertools.product(a, b):
         e = base
         while e <= base + dt.timedelta(hours=4):
             if max(ta, tb) < e <= min(ta + dt.timedelta(minutes=20), tb + dt.timedelta(minutes=60)):

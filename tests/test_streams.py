@@ -82,10 +82,21 @@ def test_intercept_counts(spark, sf001, tmp_path):
     assert c.failed == msgs.where("value IS NULL").count()
 
 
+def test_jobs_store_their_counts(spark, sf001, tmp_path):
+    msgs = read_table(spark, sf001, "topic_messages")
+    kept = streams.run_stream_blacklist_filter(spark, sf001, str(tmp_path / "b"))
+    removed = spark.read.parquet(str(tmp_path / "b" / "removed")).first().removed
+    total = messages.run_word_count(spark, sf001).agg(F.sum("count")).first()[0]
+    assert removed > 0 and kept.agg(F.sum("count")).first()[0] + removed == total
+    streams.run_stream_intercept_chain(spark, sf001, str(tmp_path / "i"))
+    counts = spark.read.parquet(str(tmp_path / "i" / "counts")).first()
+    assert (counts.sent, counts.failed) == (msgs.where("value IS NOT NULL").count(), msgs.where("value IS NULL").count())
+
+
 def test_cogroup_per_batch_covers_all_values(spark, sf001):
     got = streams.run_stream_cogroup_by_key(spark, sf001)
     a = got.select("key", F.explode("a_values").alias("v")).groupBy("key").count()
-    msgs = read_table(spark, sf001, "topic_messages").where("topic = 'user-actions' AND value IS NOT NULL")
+    msgs = read_table(spark, sf001, "topic_messages").where("topic = 'user-actions' AND value IS NOT NULL AND key IS NOT NULL")
     expect = msgs.groupBy("key").count()
     assert a.exceptAll(expect).count() == 0 and expect.exceptAll(a).count() == 0
 
@@ -93,12 +104,13 @@ def test_cogroup_per_batch_covers_all_values(spark, sf001):
 def test_window_join_report_counts_slide_ends(spark):
     import datetime as dt
 
-    # A made-up pair of message times.
-    pairs = spark.createDataFrame(
-        [("k", dt.datetime(2026, 3, 1, 10, 5), dt.datetime(2026, 3, 1, 10, 0))], "key string, ta timestamp, tb timestamp")
-    from quarry.streaming.jobs import window_join_report
+    # Made-up message times, one per topic.
+    sent = spark.createDataFrame(
+        [("k", "user-actions", dt.datetime(2026, 3, 1, 10, 5)), ("k", "page-events", dt.datetime(2026, 3, 1, 10, 0))],
+        "key string, topic string, timestamp timestamp")
+    from quarry.streaming.jobs import window_join_counts, window_join_report
 
-    ends = sorted(r.window_end.strftime("%H:%M") for r in window_join_report(pairs).collect())
+    ends = sorted(r.window_end.strftime("%H:%M") for r in window_join_report(window_join_counts(sent)).collect())
     # max = 10:05, min(10:25, 11:00) = 10:25: slide ends 10:10 and 10:20.
     assert ends == ["10:10", "10:20"]
 

@@ -69,6 +69,20 @@ def _ordered_text(parts: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(parts), lambda x: x["value"]), "")
 
 
+SPREAD = 8  # tasks that share the events of one cell in a join
+
+
+def _join_spread(events: DataFrame, cells: DataFrame) -> DataFrame:
+    """Events with the columns that ``cells`` holds for their ``_cell``.
+
+    The events of one cell are dealt over ``SPREAD`` join keys, so a cell that
+    holds a large share of the log never meets in one task.
+    """
+    share = F.pmod(F.xxhash64("ts", "seq"), F.lit(SPREAD)).cast("int")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    return events.withColumn("_share", share).join(cells.withColumn("_share", shares), ["_cell", "_share"]).drop("_share")
+
+
 def current_state(events: DataFrame) -> DataFrame:
     """Value and last-change ts of every live cell after replaying ``events``.
 
@@ -101,7 +115,7 @@ def current_state(events: DataFrame) -> DataFrame:
     )
 
     wants = st.where(F.col("point").isNull() | (F.col("last") > F.col("point"))).select("_cell", "point")
-    appends = cell_ev.where(F.col("op") == "append").join(wants, "_cell")
+    appends = _join_spread(cell_ev.where(F.col("op") == "append"), wants)
     after = appends.where(F.col("point").isNull() | (point > F.col("point")))
     tails = after.groupBy("_cell").agg(
         _ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("tail"),
@@ -122,10 +136,11 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
     """The newest versions of every cell, up to a per-family limit; version 1 is the newest.
 
     A version is the value a cell holds after a put or append that no later
-    delete removed.  The newest ``limit`` surviving events are picked with a
-    partial top-n before the shuffle; the value of the oldest picked event is
-    rebuilt from the latest put before it plus the appends in between, and
-    the newer picked values (at most ``limit - 1``) follow in order.
+    delete removed.  The newest ``limit`` events are picked with a partial
+    top-n before the shuffle, and those that a delete hides are left out; if
+    the oldest that remains is an append, its value is rebuilt from the latest
+    put before it plus the appends in between.  The newer picked values (at
+    most ``limit - 1``) follow in order.
     """
     cap = max([default_limit, *limits.values()])
     limit_col = F.lit(default_limit)
@@ -134,44 +149,48 @@ def keep_versions(events: DataFrame, limits: dict[str, int], default_limit: int
 
     point = _pt(F.col("ts"), F.col("seq"))
     cell_ev = events.where(F.col("op").isin("put", "append", "delete_cell")).withColumn("_cell", F.struct(*CELL))
-    cell_del = cell_ev.groupBy("_cell").agg(F.max(F.when(F.col("op") == "delete_cell", point)).alias("cell_del"))
-    dels = (
-        cell_del.withColumn("row_key", F.col("_cell.row_key"))
-        .join(row_deletes(events), "row_key", "left")
-        .select("_cell", _later(F.col("cell_del"), F.col("row_del")).alias("del_pt"))
-    )
-    live = (
-        cell_ev.where(F.col("op").isin("put", "append"))
-        .join(dels, "_cell", "left")
-        .where(F.col("del_pt").isNull() | (point > F.col("del_pt")))
-        .drop("del_pt")
-    )
+    # Deletes only hide earlier events, so the newest events can be picked before the deletes are known.
     w = Window.partitionBy("_cell").orderBy(F.col("ts").desc(), F.col("seq").desc())
     # Repeated events share a dense rank; sets below fold them into one version.
-    picked = live.withColumn("version", F.dense_rank().over(w)).where(F.col("version") <= cap)
-    picked = picked.where(F.col("version") <= limit_col)
+    newest = cell_ev.where(F.col("op") != "delete_cell").withColumn("version", F.dense_rank().over(w))
+    newest = newest.where(F.col("version") <= cap).where(F.col("version") <= limit_col)
+    cell_dels = cell_ev.where(F.col("op") == "delete_cell").groupBy("_cell").agg(F.max(point).alias("cell_del"))
+    picked = (
+        newest.join(row_deletes(events), "row_key", "left")
+        .join(cell_dels, "_cell", "left")
+        .withColumn("del_pt", _later(F.col("cell_del"), F.col("row_del")))
+        .where(F.col("del_pt").isNull() | (point > F.col("del_pt")))
+    )
 
-    oldest = picked.groupBy("_cell").agg(F.min(point).alias("oldest"))
+    first = picked.groupBy("_cell").agg(
+        F.min(point).alias("oldest"),
+        F.min_by(F.struct("op", "value"), point).alias("event"),
+        F.max("del_pt").alias("del_pt"),
+    )
+    # Only a cell whose oldest picked event is an append needs events from before it.
+    open_cells = first.where(F.col("event.op") == "append").select("_cell", "oldest", "del_pt")
+    earlier = (point <= F.col("oldest")) & (F.col("del_pt").isNull() | (point > F.col("del_pt")))
     base_put = (
-        live.where(F.col("op") == "put")
-        .join(oldest, "_cell")
-        .where(point <= F.col("oldest"))
+        _join_spread(cell_ev.where(F.col("op") == "put"), open_cells)
+        .where(earlier)
         .groupBy("_cell")
-        .agg(F.max(F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"), F.col("value").alias("value"))).alias("bp"))
+        .agg(F.max(F.struct("ts", "seq", "value")).alias("bp"))
     )
-    bounds = oldest.join(base_put, "_cell", "left")
+    bounds = open_cells.join(base_put, "_cell", "left")
     bp_pt = F.when(F.col("bp").isNotNull(), _pt(F.col("bp.ts"), F.col("bp.seq")))
     gap = (
-        live.where(F.col("op") == "append")
-        .join(bounds, "_cell")
-        .where((point <= F.col("oldest")) & (bp_pt.isNull() | (point > bp_pt)))
+        _join_spread(cell_ev.where(F.col("op") == "append"), bounds.withColumn("bp_pt", bp_pt))
+        .where(earlier & (F.col("bp_pt").isNull() | (point > F.col("bp_pt"))))
         .groupBy("_cell")
-        .agg(_ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("gap"))
+        .agg(
+            _ordered_text(F.collect_set(F.struct("ts", "seq", "value"))).alias("gap"),
+            F.first("bp.value").alias("base"),
+        )
     )
-    first_value = bounds.join(gap, "_cell", "left").select(
+    first_value = first.join(gap, "_cell", "left").select(
         "_cell",
-        F.when(F.col("gap").isNull(), F.col("bp.value"))
-        .otherwise(F.concat(F.coalesce(F.col("bp.value"), F.lit("")), F.col("gap")))
+        F.when(F.col("event.op") == "put", F.col("event.value"))
+        .otherwise(F.concat(F.coalesce("base", F.lit("")), "gap"))
         .alias("first_value"),
     )
     # At most `cap` picked events per cell: their values follow from the first one in order.

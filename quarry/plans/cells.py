@@ -8,6 +8,7 @@ and the replay touches only the rows it needs.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 
@@ -18,6 +19,8 @@ from quarry.operators import cells as C
 from quarry.session import work_path
 from quarry.sources.tables import SCHEMAS, read_table
 
+LOG = logging.getLogger(__name__)
+
 # Version limits per column family: info keeps 3, stats and tags keep 1.
 VERSION_LIMITS = {"info": 3, "stats": 1, "tags": 1}
 # Split points of the presplit regions, in byte order.
@@ -53,17 +56,25 @@ def default_keys(events: DataFrame) -> list[str]:
 def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, location_root: str) -> DataFrame:
     """Apply a batch of cell events to a stored current-state table.
 
-    The name of the table's folder holds the last (ts, seq) point applied;
-    events at or before it are skipped, so a re-applied batch changes nothing.
-    One statement moves the table to its new state and point together.  The new state is written as a new version folder under
-    ``location_root`` and the table is pointed at it, so readers of the old
-    version are never disturbed.
+    The name of the table's folder holds the last (ts, seq) point applied.
+    Events at or before it were applied earlier or come too late: they change
+    nothing, so a batch can be applied again.  They are kept in a new folder
+    ``skipped_<id>`` under ``location_root``, and a warning gives their number.
+    The new state is written as a new version folder under ``location_root``;
+    one statement moves the table to its new state and point together, so
+    readers of the old version are never disturbed.
     """
     location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
     upto = re.search(r"/upto_(-?\d+)_(-?\d+)_[0-9a-f]+/*$", location)
     if upto:
         ts, seq = map(int, upto.groups())
-        batch = batch.where((F.col("ts") > ts) | ((F.col("ts") == ts) & (F.col("seq") > seq)))
+        new = (F.col("ts") > ts) | ((F.col("ts") == ts) & (F.col("seq") > seq))
+        skipped = f"{location_root}/skipped_{uuid.uuid4().hex[:8]}"
+        batch.where(~new).write.parquet(skipped)
+        count = spark.read.schema(batch.schema).parquet(skipped).count()
+        if count:
+            LOG.warning("%d events at or before the last applied point were skipped, see %s", count, skipped)
+        batch = batch.where(new)
     top = batch.agg(F.max(F.struct("ts", "seq")).alias("m")).first().m
     if top is None:
         return spark.table(table)

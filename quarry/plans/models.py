@@ -217,9 +217,13 @@ def run_kmeans_visitors(spark, root):
     return kmeans_visitors(visitor_features(read_table(spark, root, "page_views")))
 
 
-def run_kmeans_score_fixed_centers(spark, root):
-    scored, _ = score_with_total(visitor_features(read_table(spark, root, "page_views")), DEFAULT_CENTERS)
-    return scored
+def run_kmeans_score_fixed_centers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Scores of all visitors, stored in ``<folder>/scores``; ``<folder>/total`` holds their total squared error."""
+    folder = folder or work_path(spark, "center_scores")
+    scored, total = score_with_total(visitor_features(read_table(spark, root, "page_views")), DEFAULT_CENTERS)
+    scored.write.parquet(f"{folder}/scores")
+    spark.createDataFrame([(total.get["total_sq_dist"],)], "total_sq_dist double").write.parquet(f"{folder}/total")
+    return spark.read.schema(scored.schema).parquet(f"{folder}/scores")
 
 
 def run_linear_regression_amount(spark, root):

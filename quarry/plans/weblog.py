@@ -274,37 +274,56 @@ REPORT_SCHEMA = "hour STRING, province_id STRING, pv BIGINT, uv BIGINT, date STR
 # --- access log --------------------------------------------------------------
 
 
-def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame, Observation]:
-    """Split raw access-log lines into clean rows and quarantined lines.
+def _flagged_lines(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """Lines with their pieces and whether they parse, and an observation that counts blank lines.
 
-    Clean rows carry file_name, line_no, the eleven fields (blank values as
-    NULL) and ``log_time``.  Quarantined rows carry file_name, line_no and the
-    line as read.  The returned observation counts blank lines; it also keeps
-    the filters on the match flag above the projection that splits each line
-    once, so the split is never repeated inside a pushed-down filter.
+    The observation also keeps filters on the match flag above the projection
+    that splits each line once, so the split is never repeated inside a
+    pushed-down filter.
     """
     line = F.col("line")
     split = raw.withColumn("_parts", access_log_pieces(line))
     flagged = split.withColumn("_ok", access_log_ok(line, F.col("_parts")))
     blanks = Observation()
-    flagged = flagged.observe(blanks, F.count_if(~F.coalesce(line.rlike(r"\S"), F.lit(False))).alias("blank_lines"))
-    raw_fields = flagged.where("_ok").select("file_name", "line_no", *access_log_fields(line, F.col("_parts")))
+    return flagged.observe(
+        blanks, F.count_if(~F.coalesce(line.rlike(r"\S"), F.lit(False))).alias("blank_lines")), blanks
+
+
+def _clean_fields(parsed: DataFrame, *others: str) -> DataFrame:
+    """The eleven fields of parsing lines (blank values as NULL) and ``log_time``, beside ``others``."""
+    raw_fields = parsed.select(*others, *access_log_fields(F.col("line"), F.col("_parts")))
     fields = [blank_to_null(name).alias(name) for name in ACCESS_LOG_FIELDS]
-    clean = raw_fields.select("file_name", "line_no", *fields).withColumn("log_time", log_time("time_local"))
+    return raw_fields.select(*others, *fields).withColumn("log_time", log_time("time_local"))
+
+
+def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame, Observation]:
+    """Split raw access-log lines into clean rows and quarantined lines.
+
+    Clean rows carry file_name, line_no, the eleven fields (blank values as
+    NULL) and ``log_time``.  Quarantined rows carry file_name, line_no and the
+    line as read.  The returned observation counts blank lines.
+    """
+    flagged, blanks = _flagged_lines(raw)
     rejects = flagged.where(~F.col("_ok")).select("file_name", "line_no", "line")
-    return clean, rejects, blanks
+    return _clean_fields(flagged.where("_ok"), "file_name", "line_no"), rejects, blanks
 
 
-def access_log_clean(spark: SparkSession, raw: DataFrame, target: str) -> tuple[DataFrame, Observation]:
-    """Parse, write the clean table and the quarantine under ``target``, and read the table back.
+def access_log_clean(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """Parse every line once, write the outcome under ``target`` and read the clean rows back.
 
-    The returned observation holds the number of blank lines, filled once the
-    first write has run.
+    ``target/lines`` has one folder per outcome: ``parsed=true`` holds the
+    clean rows, ``parsed=false`` the quarantined lines as read.
+    ``target/counts`` holds the number of blank lines.
     """
-    clean, rejects, blanks = parse_access_log(raw)
-    clean.write.mode("errorifexists").parquet(f"{target}/clean")
-    rejects.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/clean"), blanks
+    flagged, blanks = _flagged_lines(raw)
+    rejected = flagged.withColumn("rejected", F.when(~F.col("_ok"), F.col("line"))).withColumn("parsed", F.col("_ok"))
+    lines = _clean_fields(rejected, "file_name", "line_no", "parsed", "rejected")
+    only_parsed = [F.when(F.col("parsed"), F.col(c)).alias(c) for c in [*ACCESS_LOG_FIELDS, "log_time"]]
+    lines = lines.select("file_name", "line_no", "parsed", *only_parsed, F.col("rejected").alias("line"))
+    lines.write.partitionBy("parsed").parquet(f"{target}/lines")
+    spark.createDataFrame([(blanks.get["blank_lines"],)], "blank_lines bigint").write.parquet(f"{target}/counts")
+    stored = spark.read.schema(lines.schema).parquet(f"{target}/lines")
+    return stored.where("parsed").drop("parsed", "line")
 
 
 def status_counts_by_host(raw: DataFrame) -> DataFrame:
@@ -435,9 +454,9 @@ def run_web_hourly_report_etl(spark: SparkSession, root: str) -> DataFrame:
     return hourly_report_etl(spark, _views(spark, root), work_path(spark, "hourly_etl"))
 
 
-def run_access_log_clean(spark: SparkSession, root: str) -> DataFrame:
-    clean, _ = access_log_clean(spark, read_table(spark, root, "access_logs"), work_path(spark, "access_log"))
-    return clean
+def run_access_log_clean(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Clean rows of the access log; quarantined lines and the blank-line count stay in ``folder``."""
+    return access_log_clean(spark, read_table(spark, root, "access_logs"), folder or work_path(spark, "access_log"))
 
 
 def run_status_counts_by_host(spark, root):

@@ -101,6 +101,23 @@ def test_merge_is_idempotent(spark, tmp_path):
     assert once == twice == [("k", "f", "b", "z", 7)]
 
 
+def test_late_events_of_a_merge_are_kept_aside(spark, tmp_path):
+    # Made-up events: the batch brings one new event and one from before the stored point.
+    stored = C.clean_events(spark.createDataFrame([("k", "f", "a", 5, 5, "put", "x")], LOG))
+    late, new = ("k", "f", "a", 4, 4, "put", "late"), ("k", "f", "a", 6, 6, "append", "y")
+    upto = stored.selectExpr("ts", "seq").first()
+    root = str(tmp_path / "st")
+    cells.create_state_table(spark, "late_test_state", C.current_state(stored), root, upto)
+    merged = cells.merge_into_table(spark, "late_test_state", C.clean_events(spark.createDataFrame([late, new], LOG)), root)
+    assert [r.value for r in merged.collect()] == ["xy"]
+    assert list(map(tuple, spark.read.parquet(f"{root}/skipped_*").collect())) == [late]
+
+
+def test_versions_are_limited_before_the_shuffle(spark, sf001):
+    plan = cells.run_cells_keep_versions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan[plan.index("WindowGroupLimit"):] and "dense_rank" in plan
+
+
 def test_truncate_keeps_schema(spark, sf001, tmp_path):
     from quarry.sources.tables import read_table
 

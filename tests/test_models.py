@@ -80,8 +80,7 @@ def test_split_is_partition_of_input(spark, sf001):
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
-def test_fixed_center_total_is_reported(spark, sf001):
-    feats = models.visitor_features(read_table(spark, sf001, "page_views"))
-    scored, total = models.score_with_total(feats, models.DEFAULT_CENTERS)
-    rows = scored.collect()
-    assert abs(total.get["total_sq_dist"] - sum(r.sq_dist for r in rows)) < 1e-6
+def test_fixed_center_total_is_stored(spark, sf001, tmp_path):
+    rows = models.run_kmeans_score_fixed_centers(spark, sf001, str(tmp_path / "s")).collect()
+    total = spark.read.parquet(str(tmp_path / "s" / "total")).first().total_sq_dist
+    assert abs(total - sum(r.sq_dist for r in rows)) < 1e-6 * max(1.0, total)

@@ -150,10 +150,12 @@ def test_hourly_export_holds_the_report(spark, sf001, tmp_path):
 
 def test_blank_line_count_is_reported(spark, odd, tmp_path):
     raw = read_table(spark, odd, "access_logs")
-    clean, blanks = weblog.access_log_clean(spark, raw, str(tmp_path / "al"))
+    clean = weblog.run_access_log_clean(spark, odd, str(tmp_path / "al"))
     expect = raw.where("line IS NULL OR NOT line RLIKE '\\\\S'").count()
-    assert blanks.get["blank_lines"] == expect and expect > 0
-    quarantine = spark.read.parquet(str(tmp_path / "al" / "quarantine"))
+    assert spark.read.parquet(str(tmp_path / "al" / "counts")).first().blank_lines == expect > 0
+    _, rejects, _ = weblog.parse_access_log(raw)
+    quarantine = spark.read.parquet(str(tmp_path / "al" / "lines" / "parsed=false")).select(*rejects.columns)
+    assert quarantine.exceptAll(rejects).count() == 0 and rejects.exceptAll(quarantine).count() == 0
     assert quarantine.count() + clean.count() == raw.count()
 
 

@@ -48,8 +48,3 @@ def completed_years(start: str | Column, end: str | Column) -> Column:
 def next_month_number(as_of: str) -> Column:
     """Month number (1-12) of the month after ``as_of``; December wraps to January."""
     return F.month(F.add_months(F.lit(as_of).cast("date"), 1))
-
-
-def add_days_safe(col: str | Column, days: int) -> Column:
-    """Date plus a number of days; NULL stays NULL."""
-    return F.date_add(_c(col), days)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.session import cut_lineage
 
 
-def chain_tops(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:
+def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For every node, the last node reached by following ``parent`` and the steps taken.
 
     A chain ends at a node whose parent is null or names no node.  Nodes on or
@@ -37,9 +37,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -
     )
     state = cut_lineage(state)
     pending = state.where(F.col("top").isNull()).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
-        rounds += 1
+    while pending > 0:
         other = state.select(
             F.col("id").alias("o_id"), F.col("top").alias("o_top"), F.col("nxt").alias("o_nxt"),
             F.col("depth").alias("o_depth"),

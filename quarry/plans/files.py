@@ -233,4 +233,4 @@ def run_cell_values_sequence_file(spark: SparkSession, root: str) -> DataFrame:
     return cell_values_sequence_file(spark, root, work_path(spark, "cell_values_seq"))
 
 
-CELL_VALUES_SEQUENCE_FILE_SQL = "SELECT row_key, value FROM cell_log WHERE row_key IS NOT NULL AND value IS NOT NULL"
+CELL_VALUES_SEQUENCE_FILE_SQL = "SELECT row_key, value FROM cell_log"

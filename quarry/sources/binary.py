@@ -7,25 +7,39 @@ Pickled files are for trusted data only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TEXT = "org.apache.hadoop.io.Text"
+# These files hold text only.  Null is written as this mark, and text that begins with a backslash gets one more.
+NULL_MARK = "\\N"
+
+
+def _encoded(name: str) -> Column:
+    c = F.col(name)
+    return F.when(c.isNull(), NULL_MARK).when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c).alias(name)
+
+
+def _decoded(name: str) -> Column:
+    c = F.col(name)
+    return F.when(c == NULL_MARK, None).when(c.startswith("\\\\"), F.substr(c, F.lit(2))).otherwise(c).alias(name)
 
 
 def write_sequence(df: DataFrame, key: str, value: str, path: str, codec: str | None = None) -> None:
-    """(key, value) text pairs as a Hadoop sequence file; rows with a null key or value are skipped."""
-    pairs = df.select(key, value).dropna().rdd.map(lambda r: (r[0], r[1]))
+    """(key, value) text pairs as a Hadoop sequence file; nulls are marked and come back with :func:`read_sequence`."""
+    pairs = df.select(_encoded(key), _encoded(value)).rdd.map(lambda r: (r[0], r[1]))
     pairs.saveAsSequenceFile(path, compressionCodecClass=codec)
 
 
 def read_sequence(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
     """A sequence file of text pairs as a two-column DataFrame."""
-    return spark.sparkContext.sequenceFile(path, TEXT, TEXT).toDF(f"{key} string, {value} string")
+    pairs = spark.sparkContext.sequenceFile(path, TEXT, TEXT).toDF(f"{key} string, {value} string")
+    return pairs.select(_decoded(key), _decoded(value))
 
 
 def write_hadoop_text(df: DataFrame, key: str, value: str, path: str) -> None:
     """(key, value) pairs through Hadoop's new-API text output format: one ``key<TAB>value`` line each."""
-    pairs = df.select(key, value).dropna().rdd.map(lambda r: (r[0], r[1]))
+    pairs = df.select(_encoded(key), _encoded(value)).rdd.map(lambda r: (r[0], r[1]))
     pairs.saveAsNewAPIHadoopFile(path, "org.apache.hadoop.mapreduce.lib.output.TextOutputFormat", TEXT, TEXT)
 
 
@@ -34,7 +48,7 @@ def read_hadoop_key_values(spark: SparkSession, path: str, key: str = "key", val
     rdd = spark.sparkContext.newAPIHadoopFile(
         path, "org.apache.hadoop.mapreduce.lib.input.KeyValueTextInputFormat", TEXT, TEXT
     )
-    return rdd.toDF(f"{key} string, {value} string")
+    return rdd.toDF(f"{key} string, {value} string").select(_decoded(key), _decoded(value))
 
 
 def write_pickled(df: DataFrame, path: str) -> None:

@@ -19,7 +19,8 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark reads a file in splits, each split in order.  A line's number is the
     number of lines in earlier splits of its file plus its position in its
     own split; the per-split counts form a table with one row per split, so
-    the numbering is a distributed prefix sum, never a sequential pass.
+    the numbering is a distributed prefix sum, never a sequential pass.  The
+    files are read twice and nothing is copied.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -27,43 +28,41 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
     )
-    raw = cut_lineage(raw)
     splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
     before = F.sum("n").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = splits.select("file", "block", "first_pos", F.coalesce(before, F.lit(0)).alias("offset"))
-    # One row per file split: broadcast while a bounded count proves it small, else a shuffle join.
     return raw.join(offsets, ["file", "block"]).select(
         "file", (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"), "line"
     )
 
 
-def parse_delimited(lines: DataFrame, schema: StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Split numbered lines into typed rows and quarantined lines.
-
-    Fields are trimmed of surrounding spaces; an empty field is NULL.  A line
-    with the wrong number of fields, or with a non-empty field that does not
-    convert to its declared type, goes to the quarantine with its file and
-    line number instead of the output.
-    """
-    names = [f.name for f in schema.fields]
+def _typed_fields(lines: DataFrame, schema: StructType, sep: str) -> DataFrame:
+    """``lines`` with the typed fields of each ``line`` and ``_bad``, whether the line does not fit the schema."""
     parts = F.split(F.col("line"), sep if sep not in r".^$|?*+()[]{}\\" else "\\" + sep, -1)
     fields = []
-    bad = F.size(parts) != len(names)
+    bad = F.size(parts) != len(schema.fields)
     for i, f in enumerate(schema.fields):
         raw = F.trim(F.get(parts, i))
         text = F.when(F.length(raw) > 0, raw)
         typed = text.try_cast(f.dataType)
         fields.append(typed.alias(f.name))
         bad = bad | (text.isNotNull() & typed.isNull())
-    tagged = lines.select("file", "line_no", "line", F.coalesce(bad, F.lit(True)).alias("_bad"), *fields)
-    good = tagged.where(~F.col("_bad")).select(*names)
-    quarantine = tagged.where(F.col("_bad")).select("file", "line_no", "line")
-    return good, quarantine
+    return lines.select("*", F.coalesce(bad, F.lit(True)).alias("_bad"), *fields)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Typed rows and quarantined lines of the delimited files under ``path``."""
-    return parse_delimited(numbered_lines(spark, path), schema, sep)
+    """Typed rows and quarantined lines of the delimited files under ``path``.
+
+    Fields are trimmed of surrounding spaces; an empty field is NULL.  A line
+    with the wrong number of fields, or with a non-empty field that does not
+    convert to its declared type, goes to the quarantine with its file and
+    line number instead of the output.  Only the quarantine needs line
+    numbers, so good rows come from a plain scan.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    good = _typed_fields(lines, schema, sep).where(~F.col("_bad")).select(*schema.names)
+    quarantine = _typed_fields(numbered_lines(spark, path), schema, sep).where("_bad").select("file", "line_no", "line")
+    return good, quarantine
 
 
 CORRUPT = "_corrupt_record"
@@ -72,15 +71,22 @@ CORRUPT = "_corrupt_record"
 def read_json(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
     """JSON objects read with a declared schema; malformed records are kept aside, not dropped.
 
-    Single-line mode reads one object per line; multi-line mode reads files
-    that hold one object or an array of objects spread over many lines.
+    Single-line mode reads one object per line, blank lines aside; multi-line
+    mode reads files that hold one object or an array of objects spread over
+    many lines, and keeps what it read in a checkpoint.
     """
     full = StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
+    if not multiline:
+        options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+        lines = spark.read.text(path).where(F.trim("value") != "")
+        parsed = lines.select("value", F.from_json("value", full, options).alias("r"))
+        fits = F.col("r").isNotNull() & F.col(f"r.{CORRUPT}").isNull()
+        return parsed.where(fits).select("r.*").drop(CORRUPT), parsed.where(~fits).select(F.col("value").alias(CORRUPT))
     df = (
         spark.read.schema(full)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("multiLine", str(multiline).lower())
+        .option("multiLine", "true")
         .json(path)
     )
     df = cut_lineage(df)
@@ -93,11 +99,3 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     """Labeled sparse points as (label, dense feature array); omitted features are 0."""
     df = spark.read.format("libsvm").option("numFeatures", num_features).load(path)
     return df.select(F.col("label").cast("double"), vector_to_array("features").alias("features"))
-
-
-def write_text(df: DataFrame, path: str, sep: str = "\t", codec: str | None = None) -> None:
-    """Write rows as delimited text lines (NULL as an empty field) to a new folder ``path``."""
-    w = df.write.mode("errorifexists").option("sep", sep).option("nullValue", "").option("emptyValue", "")
-    if codec:
-        w = w.option("compression", codec)
-    w.csv(path)

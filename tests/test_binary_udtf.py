@@ -15,6 +15,13 @@ def test_sequence_round_trip(spark, scale):
     assert_same(files.run_cell_values_sequence_file(spark, root), root, files.CELL_VALUES_SEQUENCE_FILE_SQL)
 
 
+def test_sequence_file_keeps_nulls_and_backslashes(spark, tmp_path):
+    rows = [("a", None), (None, "b"), (None, None), ("\\N", "\\"), ("", "\\\\N")]
+    binary.write_sequence(spark.createDataFrame(rows, "k string, v string"), "k", "v", str(tmp_path / "seq"))
+    back = binary.read_sequence(spark, str(tmp_path / "seq"), "k", "v")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_hadoop_text_and_pickle_round_trip(spark, sf001, tmp_path):
     emp = read_table(spark, sf001, "employees")
     pairs = emp.select(F.col("empno").cast("string").alias("key"), F.col("ename").alias("value"))

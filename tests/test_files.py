@@ -9,7 +9,7 @@ from oracle import data_dir, assert_same
 from quarry.operators.ids import assign_dense_ids
 from quarry.plans import files
 from quarry.sources.tables import read_table
-from quarry.sources.text import numbered_lines, parse_delimited
+from quarry.sources.text import read_delimited, read_json
 
 CASES = [
     (files.run_export_directory, files.EXPORT_DIRECTORY_SQL),
@@ -71,12 +71,21 @@ def test_line_numbers_and_quarantine(spark, tmp_path):
     folder.mkdir()
     # Made-up order lines: a padded good line, a short line, a bad number, an empty-field line.
     (folder / "a.csv").write_text("SO1, 1 ,ITM1,2,1.5,3.0\nSO2,1,ITM2\nSO3,x,ITM3,1,1.0,1.0\nSO4,2,,,,\n")
-    good, bad = parse_delimited(numbered_lines(spark, str(folder)), files.ORDER_LINE_SCHEMA)
+    good, bad = read_delimited(spark, str(folder), files.ORDER_LINE_SCHEMA)
     assert sorted(tuple(r) for r in bad.select("line_no", "line").collect()) == [
         (2, "SO2,1,ITM2"), (3, "SO3,x,ITM3,1,1.0,1.0")]
     assert sorted(map(tuple, good.collect())) == [("SO1", 1, "ITM1", 2, 1.5, 3.0), ("SO4", 2, None, None, None, None)]
 
 
+def test_malformed_json_lines_are_kept_aside(spark, tmp_path):
+    # Made-up messages: two good ones, a blank line, a broken object and a wrong type.
+    lines = ['{"key": "a", "offset": 1}', "", '{"offset": 2}', '{"key": "b", ', '{"key": "c", "offset": "x"}']
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    good, bad = read_json(spark, str(tmp_path), files.MESSAGE_SCHEMA)
+    assert sorted((r.offset, r.key) for r in good.collect()) == [(1, "a"), (2, None)]
+    assert good.count() == 2 and sorted(r[0] for r in bad.collect()) == sorted(lines[3:])
+
+
 def test_export_replaces_only_when_asked(spark, sf001, tmp_path):
     from pyspark.errors import AnalysisException
 

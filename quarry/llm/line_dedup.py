@@ -1,12 +1,12 @@
 """Removal of boilerplate lines that many sites share.
 
 Every line is known by a hash.  One aggregation estimates, per line, on how
-many distinct sites it stands and in how many distinct documents' surroundings,
-with HyperLogLog sketches that merge across tasks.  Lines whose estimate is
-close to the threshold get an exact distinct count.  A line is boilerplate if
-enough sites have it and its documents otherwise differ: copies of a whole
-document repeat each other's lines too, but they are one text, and removing
-copies is the near-duplicate operators' job.
+many distinct sites and in how many different documents it stands, with HyperLogLog
+sketches that merge across tasks.  If the threshold is high, lines with an estimate
+close to it get exact distinct counts; small sketches count exactly.  A line is boilerplate if enough sites and as many
+different documents have it.  Copies with the same lines count as one document:
+they repeat each other's lines too, but removing copies is the near-duplicate
+operators' job.
 
 The first occurrence of every line (smallest id, then smallest position) stays,
 so nothing vanishes from the corpus.
@@ -22,16 +22,15 @@ from quarry.sources.tables import read_table
 
 MIN_SITES = 5
 MIN_WORDS = 3
-# Distinct surroundings per occurrence below which a line's documents count as copies of each other.
-MIN_VARIETY = 0.5
 _SKETCH_BITS = 11  # standard error of an estimate: about 2.3 %
+_LISTED = 100  # up to more than this many values a sketch lists their hashes, so its estimate is the count
 _UNSURE = 0.15  # estimates this close to the threshold, relative to it, are counted exactly
 
 
 def _line_rows(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
-    """One row per line that is long enough: document key, position, line hashes, site, and the document's surroundings.
+    """One row per line that is long enough: document key, position, line hashes, site, and the document's content.
 
-    The surroundings are the least hash of the document's other long lines.
+    The content is a hash of the document's distinct long lines, equal for all its copies.
     """
     lines = F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(
         F.xxhash64(F.trim(line)).alias("h1"), F.xxhash64(F.lit(1), F.trim(line)).alias("h2"),
@@ -40,11 +39,9 @@ def _line_rows(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> Da
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"),
         F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), lines.alias("lines"))
     rows = rows.withColumn("lines", F.filter("lines", lambda line: line["long"]))
-    least = F.slice(F.array_sort(F.array_distinct(F.col("lines.h1"))), 1, 2)
-    rows = rows.select("doc", "version", "site", least.alias("least"), F.explode("lines").alias("l"))
-    first = F.get("least", F.lit(0))
-    around = F.when(F.col("l.h1") == first, F.get("least", F.lit(1))).otherwise(first)
-    return rows.select("doc", "version", "site", "l.h1", "l.h2", "l.at", F.coalesce(around, F.lit(0)).alias("around"))
+    content = F.xxhash64(F.array_sort(F.array_distinct(F.col("lines.h1"))))
+    return (rows.select("doc", "version", "site", content.alias("content"), F.explode("lines").alias("l"))
+            .select("doc", "version", "site", "content", "l.h1", "l.h2", "l.at"))
 
 
 def _estimate(column: str) -> Column:
@@ -59,16 +56,16 @@ def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", site_col: str = "
 
 def _boilerplate(lines: DataFrame, min_sites: int) -> DataFrame:
     counted = lines.groupBy("h1", "h2").agg(
-        F.count(F.lit(1)).alias("copies"), _estimate("site").alias("sites"), _estimate("around").alias("surroundings"),
+        F.count(F.lit(1)).alias("copies"), _estimate("site").alias("sites"), _estimate("content").alias("documents"),
         F.min(F.struct("doc", "at")).alias("first"))
-    spread = counted.where((F.col("copies") >= min_sites) & (F.col("sites") >= min_sites * (1 - _UNSURE))
-                           & (F.col("surroundings") >= MIN_VARIETY * F.col("copies")))
-    unsure = F.col("sites") <= min_sites * (1 + _UNSURE)
-    near = spread.where(unsure).select("h1", "h2")
-    exact = (lines.join(near, ["h1", "h2"], "left_semi").select("h1", "h2", "site").distinct()
-             .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("exact")))
-    counted = spread.join(exact, ["h1", "h2"], "left").withColumn("sites", F.coalesce("exact", "sites"))
-    return counted.where(F.col("sites") >= min_sites).select("h1", "h2", "sites", "copies", "first")
+    fewest = F.least("sites", "documents")
+    if min_sites > _LISTED:
+        unsure = fewest.between(min_sites * (1 - _UNSURE), min_sites * (1 + _UNSURE))
+        exact = (lines.join(counted.where(unsure).select("h1", "h2"), ["h1", "h2"], "left_semi").groupBy("h1", "h2")
+                 .agg(F.count_distinct("site").alias("exact_sites"), F.count_distinct("content").alias("exact_documents")))
+        counted = counted.join(exact, ["h1", "h2"], "left").withColumns(
+            {"sites": F.coalesce("exact_sites", "sites"), "documents": F.coalesce("exact_documents", "documents")})
+    return counted.where(fewest >= min_sites).select("h1", "h2", "sites", "copies", "first")
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text",

@@ -79,6 +79,27 @@ def test_boilerplate_lines(spark):
     assert texts[62] == ("", 2)
 
 
+def test_boilerplate_beside_copies_and_other_boilerplate(spark):
+    header, footer, thrice = prose(10), prose(11), prose(12)
+    copied = f"{header}\n{prose(12)}\n{prose(12)}"
+    rows = [(i, f"{header}\n{prose(12)}\n{footer}", f"site{i}", "x") for i in range(6)]
+    rows += [(100 + i, copied, f"site{i % 9}", "x") for i in range(60)]  # far more copies than other documents
+    rows += [(200 + i, "\n".join([thrice, prose(9)] * 3), f"site{i}", "x") for i in range(6)]
+    cleaned = line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOC), count_col="cut").collect()
+    texts = {r.doc_id: r.text.split("\n") for r in cleaned}
+    for line in (header, footer, thrice):
+        assert sum(text.count(line) for text in texts.values()) == 1
+    assert all(texts[100 + i] == copied.split("\n")[1:] for i in range(60))
+
+
+def test_boilerplate_threshold_is_exact(spark):
+    lines = {n: prose(10) for n in (4, 5, 119, 120)}
+    rows = [(1000 * n + i, f"{line}\n{prose(9)}", f"site{i}", "x") for n, line in lines.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, DOC)
+    assert sorted(r.copies for r in line_dedup.boilerplate_lines(docs).collect()) == [5, 119, 120]
+    assert [r.copies for r in line_dedup.boilerplate_lines(docs, min_sites=120).collect()] == [120]
+
+
 def test_leaked_items(spark):
     items = [(1, prose(40)), (2, prose(30)), (3, None), (4, "two words"), (5, prose(25)), (2, None)]
     words = items[0][1].split(" ")

@@ -7,6 +7,12 @@ nobody can link the two.  Surrogates keep what readers and models rely on:
 separators and length of numbers, country codes, titles and so the gender of
 names, their script and capitals.  Surrogates that two identities share, or
 that are a real value of the corpus, are drawn again until none are left.
+
+A name is found after a title or by a common given name before it.  Each of its
+words has an identity and a surrogate of its own, and is then replaced wherever
+the same text has it, also alone.  Not found: names without a title whose given
+name isn't listed, names in scripts without capitals, postal addresses, dates of
+birth, and phone numbers without separators that begin with neither + nor 0.
 """
 
 from __future__ import annotations
@@ -18,22 +24,60 @@ from quarry.llm.texts import free_name
 from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
-_TITLES = "Mrs?|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|господин|госпожа|г-н|г-жа"
-_FEMALE = r"^(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|госпожа|г-жа)\b"
-_NAME = r"\p{Lu}[\p{L}'-]+"
+_TITLES = ("Mrs?|Ms|Miss|Mister|Sir|Lady|Dr|Doctor|Prof|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Dra|Doctora"
+           "|господин|госпожа|г-н|г-жа")
+# Common given names, without those that are also everyday words.
+_GIVEN_NAMES = {
+    "f": """Alice Amanda Amy Ana Andrea Angela Anna Anne Barbara Brigitte Camille Carmen Carol Caroline Catherine Charlotte Christine
+        Clara Claudia Cristina Deborah Diana Donna Dorothy Elena Elizabeth Emily Emma Eva Fatima Françoise Gabriele Hannah Heather
+        Helen Ingrid Isabel Isabelle Jane Janet Jennifer Jessica Joan Julia Julie Karen Katharina Katherine Kathleen Kimberly Laura
+        Linda Lisa Lucia Lucía Margaret Maria María Marie Martha Mary Melissa Michelle Monica Monika Nancy Nathalie Nicole Nina Nora
+        Olivia Pamela Patricia Petra Priya Rachel Rebecca Renate Ruth Sabine Samantha Sandra Sarah Sharon Silvia Sofia Sophie Stephanie
+        Susan Susanne Teresa Ursula Victoria Virginia Анна Вера Дарья Екатерина Елена Ирина Мария Наталья Нина Ольга Светлана
+        Татьяна Юлия""",
+    "m": """Adam Ahmed Alan Alejandro Alexander Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernd Brian Carlos Charles
+        Christian Christopher Daniel David Dennis Diego Donald Douglas Edward Eric Felix Fernando Francisco François Frank Gary George
+        Gregory Hans Henry Jacob James Jason Jean Jeffrey Jerry Joe John Jonathan Jorge José Joseph Joshua Juan Jürgen Justin Karl
+        Kenneth Kevin Klaus Larry Lars Leo Louis Luis Manuel Martin Matthew Michael Michel Miguel Mohammed Muhammad Nicholas Nicolas
+        Oliver Oscar Pablo Patrick Paul Pedro Peter Philippe Pierre Ralph Raymond Richard Robert Roger Ronald Ryan Samuel Scott Sergio
+        Stefan Stephen Steven Thomas Timothy Tom Tyler Walter Wei William Wolfgang Александр Алексей Андрей Антон Борис Виктор
+        Владимир Дмитрий Иван Максим Михаил Олег Павел Сергей Юрий""",
+}
+# Capitalized words that may follow a name but are no part of it.
+_NO_NAMES = """A An And As At But By For From Had Has He Her His How I If In Is It My No Not Of On Or Our She So That The Their They This
+    To Was We What When Where Who Why Will With You Aber Das Der Die Ein Eine Er Es Ich Im Ist Mit Sie Und Wir Elle En Est Et Il Ils
+    Le La Les Mais Un Une El Ella Los Las Pero Una Y В И Он Она Но На Это""".split()
+_LETTER = r"[\p{L}\p{M}]"
+_NAME = rf"\p{{Lu}}(?:['’](?=\p{{Lu}}))?{_LETTER}+(?:(?:-|['’](?=\p{{Lu}})){_LETTER}+)*"
+# Initials and particles between the words of a name; they stay.
+_BETWEEN = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|ter|ten|bin|al) )"
+_PART = rf"{_BETWEEN}{{0,3}}(?!(?:{_TITLES}|{'|'.join(_NO_NAMES)})(?!{_LETTER})){_NAME}"
+
+
+def _one_of(names: list[str]) -> str:
+    """A pattern of all names, by first letter so that most places need few comparisons."""
+    return "|".join(f"{first}(?:{'|'.join(n[1:] for n in names if n[0] == first)})" for first in sorted({n[0] for n in names}))
+
+
+_LISTED = _one_of(" ".join(_GIVEN_NAMES.values()).split())
+_FULL_NAME = (rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{M}}-])(?:(?:(?:{_TITLES})\.? )+{_PART}|(?:{_LISTED})(?:-{_NAME})? {_PART})(?: {_PART}){{0,3}}")
 # Patterns by kind, the first that fits a place wins. Each looks at one character first, which settles most places.
 PATTERNS = {
-    "email": r"(?=\w)(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63})+",
+    "email": (r"(?=[\p{L}\p{N}_])(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]{1,64}+@"
+              r"[\p{L}\p{M}\p{N}_-]{1,63}(?:\.[\p{L}\p{M}\p{N}_-]{1,63})+"),
     "secret": r"(?=[0-9a-f])(?<![0-9A-Za-z])[0-9a-f]{32,128}+(?![0-9A-Za-z])",
     "ip": r"(?=\d)(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?=[+(])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4})(?!\w)",
+    # International, with an area code in brackets, three groups as in North America, or with a leading 0 but no date.
+    "phone": (r"(?=[+(\d])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
+              r"|\+\d{1,3}[ .-]?\d{1,4}(?:[ .-]?\d{2,4}){2,4}"
+              r"|(?<![.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!-\d)"
+              r"|(?<![.-])(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d)(?=0(?:[ /-]?\d){8,13}(?![\d-]))0\d{1,5}(?:[ /-]?\d{2,8}){1,5})(?!\w)"),
     "number": r"(?=\d)(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?=\d)(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "name": rf"(?=[MHFSг])(?<![\p{{L}}-])(?:{_TITLES})\.? {_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
-# Given names by script and gender, and syllables that family names are built of.
+# Surrogates of given names by script and gender, and syllables that family names are built of.
 _GIVEN = {
     ("latin", "f"): "Anna Clara Elena Emma Julia Laura Maria Nora".split(),
     ("latin", "m"): "Adam Daniel David Felix Leo Martin Oscar Thomas".split(),
@@ -47,17 +91,28 @@ _SYLLABLES = {
 
 
 def _kind(value: Column) -> Column:
-    kind = F.lit(None).cast("string")
+    kind = F.lit("name")
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
 def _identity(kind: Column, value: Column) -> Column:
-    """What stays the same when an entity is written differently; of names the family name."""
-    digits = F.regexp_replace(value, r"\D", "")
-    return (F.when(kind.isin("phone", "number", "card"), digits).when(kind == "name", F.lower(F.substring_index(value, " ", -1)))
-            .otherwise(F.lower(value)))
+    """What stays the same when an entity is written differently."""
+    return F.when(kind.isin("phone", "number", "card"), F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value))
+
+
+def _name_words(text: Column) -> Column:
+    """The words of all names in a text as alternatives of a pattern, also in capitals; null without names."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), lambda name: F.split(name, " ")))
+    words = F.filter(words, lambda w: w.rlike(f"^{_NAME}$") & ~w.rlike(f"^(?:{_TITLES})$"))
+    return F.when(F.size(words) > 0, F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|"))
+
+
+def _entities_and(names: Column) -> Column:
+    """The pattern of all entities of a text whose names have these words."""
+    return F.when(names.isNull(), F.lit(_ANY)).otherwise(F.concat(
+        F.lit(rf"{_ANY}|(?<![\p{{L}}\p{{M}}-])(?:"), names, F.lit(r")(?![\p{L}\p{M}])")))
 
 
 def _digit(keyed: Column, at: int) -> Column:
@@ -68,33 +123,38 @@ def _pick(options: list[str], keyed: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), _digit(keyed, at) % len(options) + 1)
 
 
-def _surrogate_identity(kind: Column, identity: Column, keyed: Column) -> Column:
-    """The identity that replaces another; ``keyed`` is the keyed hash in hex digits."""
-    # A number keeps its leading digits beyond ten: the country code, or the issuer of a card.
-    fixed = F.greatest(F.length(identity) - 10, F.lit(0))
+def _surrogate_name(identity: Column, keyed: Column, draw: Column) -> Column:
+    """A given name for a listed given name, else a family name; every further draw has more names to choose from."""
+    name = F.lit(None).cast("string")
+    for script, options in _SYLLABLES.items():
+        syllables = F.array(*(_pick(options, keyed, i) for i in range(1, 31)))
+        fits = identity.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")
+        name = F.when(fits, F.array_join(F.slice(syllables, F.lit(1), 5 + draw), "")).otherwise(name)
+        for gender, listed in _GIVEN_NAMES.items():
+            more = F.array_join(F.slice(syllables, F.lit(1), F.when(draw > 0, draw + 1).otherwise(0)), "")
+            given = F.concat(F.lower(_pick(_GIVEN[script, gender], keyed, 40)), more)
+            name = F.when(fits & identity.isin(listed.lower().split()), given).otherwise(name)
+    return name
+
+
+def _surrogate_identity(kind: Column, identity: Column, keyed: Column, draw: Column) -> Column:
+    """The identity that replaces another; ``keyed`` is the keyed hash of this draw in hex digits."""
+    # A number keeps its leading digits beyond ten, the country code or the issuer of a card, and a leading 0.
+    fixed = F.greatest(F.length(identity) - 10, identity.startswith("0").cast("int"))
     number = F.concat(identity.substr(F.lit(1), fixed), F.translate(keyed, "abcdef", "274951").substr(F.lit(1), F.length(identity) - fixed))
     octets = [F.conv(F.substring(keyed, i, 2), 16, 10).cast("int") for i in (1, 3, 5, 7)]
-    family = {s: F.concat(*(_pick(options, keyed, i) for i in range(1, 6))) for s, options in _SYLLABLES.items()}
     return (F.when(kind == "email", F.concat(F.lit("user."), F.substring(keyed, 1, 12), F.lit("@mail.example.net")))
             .when(kind == "secret", F.substring(keyed, 1, 128).substr(F.lit(1), F.length(identity)))
             .when(kind == "ip", F.concat_ws(".", octets[0] % 223 + 1, *octets[1:]))
-            .when(kind == "name", F.when(identity.rlike(r"\p{IsCyrillic}"), family["cyrillic"]).otherwise(family["latin"]))
+            .when(kind == "name", _surrogate_name(identity, keyed, draw))
             .otherwise(number))
 
 
-def _written(kind: Column, value: Column, replacement: Column, key: Column) -> Column:
+def _written(kind: Column, value: Column, replacement: Column) -> Column:
     """The replacement in the way the original was written."""
     digits = F.array_join(F.zip_with(F.split(value, r"\d", -1), F.concat(F.split(replacement, ""), F.array(F.lit(""))),
                                      lambda between, digit: F.concat(between, F.coalesce(digit, F.lit("")))), "")
-    words = F.split(value, " ")
-    given_hash = F.sha2(F.concat(key, F.lower(F.get(words, F.lit(1)))), 256)
-    given = F.lit("")
-    for (script, gender), names in _GIVEN.items():
-        fits = (value.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")) & (value.rlike(_FEMALE) == (gender == "f"))
-        given = F.when(fits, _pick(names, given_hash, 1)).otherwise(given)
-    family = F.initcap(replacement)
-    family = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(family)).otherwise(family)
-    name = F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, family)).otherwise(F.concat_ws(" ", words[0], family))
+    name = F.when(value == F.upper(value), F.upper(replacement)).otherwise(F.initcap(replacement))
     return F.when(kind.isin("phone", "number", "card"), digits).when(kind == "name", name).otherwise(replacement)
 
 
@@ -103,7 +163,7 @@ def assign_surrogates(identities: DataFrame, key: str) -> DataFrame:
     seed = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "identity", "draw"), 512)
     table = identities.distinct().withColumn("draw", F.lit(0))
     while True:
-        table = cut_lineage(table.withColumn("replacement", _surrogate_identity(F.col("kind"), F.col("identity"), seed)))
+        table = cut_lineage(table.withColumn("replacement", _surrogate_identity(F.col("kind"), F.col("identity"), seed, F.col("draw"))))
         owners = table.groupBy("kind", "replacement").agg(F.min("identity").alias("owner"))
         real = table.select("kind", F.col("identity").alias("replacement"), F.lit(True).alias("real"))
         checked = table.join(owners, ["kind", "replacement"]).join(real, ["kind", "replacement"], "left")
@@ -121,26 +181,32 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     Texts without entities, null and empty ones included, stay as they are.
     ``key`` is secret: the same key gives the same surrogates for the same
     corpus.  ``count_col`` names a column to add with the number of entities
-    replaced.  Repeated rows are treated alike.
+    replaced; a name of several words is one.  Repeated rows are treated alike.
     """
-    doc, version, new = (free_name(docs, n) for n in ("entity_doc", "entity_version", "surrogates"))
+    doc, version, new, names = (free_name(docs, n) for n in ("entity_doc", "entity_version", "surrogates", "entity_names"))
     rows = docs.withColumns({doc: F.coalesce(F.col(id_col).cast("string"), F.lit("")), version: F.xxhash64(text_col)})
-    entities = (rows.where(F.col(text_col).rlike(_ANY))
-                .select(F.col(doc).alias("doc"), F.col(version).alias("version"),
-                        F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(_ANY), 0)).alias("at", "value"))
+    found = (rows.where(F.col(text_col).rlike(f"{_ANY}|{_FULL_NAME}"))
+             .select(F.col(doc).alias("doc"), F.col(version).alias("version"), F.col(text_col).alias("text"),
+                     _name_words(F.col(text_col)).alias("names")))
+    entities = (found.select("doc", "version", "names", F.posexplode(
+                    F.regexp_extract_all("text", _entities_and(F.col("names")), F.lit(0))).alias("at", "value"))
+                .withColumn("names", F.when(F.col("at") == 0, F.col("names")))  # once a text is enough
                 .withColumn("kind", _kind(F.col("value"))))
     entities = cut_lineage(entities.withColumn("identity", _identity(F.col("kind"), F.col("value"))))
     chosen = assign_surrogates(entities.select("kind", "identity"), key)
-    written = _written(F.col("kind"), F.col("value"), F.col("replacement"), F.lit(key))
+    written = _written(F.col("kind"), F.col("value"), F.col("replacement"))
     by_text = (entities.join(chosen, ["kind", "identity"]).groupBy("doc", "version")
-               .agg(F.array_sort(F.collect_set(F.struct("at", written.alias("new")))).alias("new"))
-               .select(F.col("doc").alias(doc), F.col("version").alias(version), F.col("new.new").alias(new)))
-    between = F.split(F.col(text_col), _ANY, -1)
-    text = F.array_join(F.zip_with(between, F.col(new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+               .agg(F.array_sort(F.collect_set(F.struct("at", written.alias("new"), (F.col("kind") == "name").alias("name")))),
+                    F.max("names")).toDF(doc, version, new, names))
+    between = F.split(F.col(text_col), _entities_and(F.col(names)), -1)
+    text = F.array_join(F.zip_with(between, F.col(new), lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), "")
     out = {text_col: F.when(F.col(new).isNull(), F.col(text_col)).otherwise(text)}
     if count_col:
-        out[count_col] = F.when(F.col(new).isNull(), 0).otherwise(F.size(new))
-    return rows.join(by_text, [doc, version], "left").withColumns(out).drop(doc, version, new)
+        is_name = F.col(new)["name"]
+        after_name = F.zip_with(is_name, F.concat(F.array(F.lit(False)), is_name), lambda own, last: own & last)
+        goes_on = F.zip_with(after_name, between, lambda after, text: F.coalesce(after, F.lit(False)) & text.rlike(f"^ {_BETWEEN}*$"))
+        out[count_col] = F.when(F.col(new).isNull(), 0).otherwise(F.size(new) - F.size(F.filter(goes_on, lambda g: g)))
+    return rows.join(by_text, [doc, version], "left").withColumns(out).drop(doc, version, new, names)
 
 
 def run_surrogates(spark: SparkSession, root: str, key: str = "rotate-this-key") -> DataFrame:

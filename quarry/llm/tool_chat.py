@@ -41,24 +41,23 @@ def call_steps(calls: DataFrame) -> DataFrame:
 
 
 def _check_arguments(calls: DataFrame, parameters: DataFrame) -> DataFrame:
-    """``(conv_id, call_id, faults)`` of calls whose arguments don't fit their tool's parameters."""
-    given = calls.withColumn("given", F.from_json("arguments", "map<string,variant>"))
-    tools = parameters.select("tool").distinct().withColumn("known", F.lit(True))
-    listed = parameters.select("tool", F.struct("parameter", "type", "required").alias("p"))
-    each = given.join(listed, "tool").withColumn("value", F.element_at("given", F.col("p.parameter")))
-    fits = F.lit(False)
-    for name, pattern in _TYPES.items():
-        fits = fits | ((F.col("p.type") == name) & F.schema_of_variant("value").rlike(f"^(?:{pattern})$"))
-    fault = (F.when(F.col("value").isNull(), F.when(F.col("p.required"), F.concat(F.lit("missing "), "p.parameter")))
-             .when(~fits, F.concat(F.lit("wrong type of "), "p.parameter")))
-    own = each.where("given is not null").select("conv_id", "call_id", fault.alias("fault"))
-    names = given.where("given is not null").select("conv_id", "call_id", "tool", F.explode(F.map_keys("given")).alias("parameter"))
-    extra = (names.join(tools, "tool").join(parameters.select("tool", "parameter").distinct(), ["tool", "parameter"], "left_anti")
-             .select("conv_id", "call_id", F.concat(F.lit("unknown "), "parameter").alias("fault")))
-    whole = given.join(tools, "tool", "left").select("conv_id", "call_id", F.when(
-        F.col("known").isNull(), "unknown tool").when(F.col("given").isNull(), "arguments are no JSON object").alias("fault"))
-    return (own.union(extra).union(whole).where("fault is not null").groupBy("conv_id", "call_id")
-            .agg(F.array_sort(F.collect_set("fault")).alias("faults")))
+    """The calls with ``faults``: how their arguments don't fit their tool's parameters."""
+    tools = parameters.groupBy("tool").agg(F.collect_set(F.struct("parameter", "type", "required")).alias("listed"))
+    given = calls.join(tools, "tool", "left").withColumn("given", F.from_json("arguments", "map<string,variant>"))
+
+    def fault(p: Column) -> Column:
+        value = F.element_at("given", p["parameter"])
+        fits = F.lit(False)
+        for name, pattern in _TYPES.items():
+            fits = fits | ((p["type"] == name) & F.schema_of_variant(value).rlike(f"^(?:{pattern})$"))
+        return (F.when(value.isNull(), F.when(p["required"], F.concat(F.lit("missing "), p["parameter"])))
+                .when(~fits, F.concat(F.lit("wrong type of "), p["parameter"])))
+
+    extra = F.transform(F.array_except(F.map_keys("given"), F.col("listed.parameter")), lambda name: F.concat(F.lit("unknown "), name))
+    faults = (F.when(F.col("listed").isNull(), F.array(F.lit("unknown tool")))
+              .when(F.col("given").isNull(), F.array(F.lit("arguments are no JSON object")))
+              .otherwise(F.array_sort(F.array_distinct(F.concat(F.array_compact(F.transform("listed", fault)), extra)))))
+    return given.withColumn("faults", faults).drop("listed", "given")
 
 
 def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -72,26 +71,38 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, para
 
     Null texts are written as null.  A call without a result, a result without a
     call, a circle of needs and unfit arguments are reported in ``faults``; such
-    rows stay.  Repeated messages stay; repeated calls and results count once.
+    rows stay.  Repeated messages stay; fully equal calls and results count once.
+    Different calls or results under one id all stay, with the fault ``repeated id``;
+    such calls share a step, and their results stand in the first call's turn.
+    Rows with a null ``conv_id`` form one chat.
     """
-    calls = calls.dropDuplicates(["conv_id", "call_id"])
-    results = results.dropDuplicates(["conv_id", "call_id"])
+    chat = F.struct("conv_id").alias("conv_id")  # unlike a plain null, a struct that holds one equals another in joins
+    needs = F.coalesce("needs", F.array().cast("array<string>")).alias("needs")
+    calls = calls.select(chat, "turn", "call_id", "tool", "arguments", needs).distinct()
+    results = results.select(chat, "call_id", "content").distinct()
     said = messages.select("conv_id", "turn", F.lit(0).alias("step"), "role", F.lit(None).cast("string").alias("call_id"),
                            _json(content=F.col("text"), role=F.col("role")).alias("json"),
                            F.array().cast("array<string>").alias("faults"))
     key = ["conv_id", "call_id"]
-    linked = (calls.join(results.select(*key, "content", F.lit(True).alias("answered")), key, "full")
-              .join(call_steps(calls), key, "left").join(_check_arguments(calls, parameters), key, "left"))
+    several = F.count(F.lit(1)) > 1
+    called = (calls.groupBy(key).agg(F.min("turn").alias("first_turn"), several.alias("calls_differ"))
+              .join(call_steps(calls), key, "left"))
+    answered = results.groupBy(key).agg(several.alias("results_differ"))
     canonical = F.coalesce(F.to_json(F.try_parse_json("arguments")), "arguments")
-    circle = F.when(F.col("tool").isNotNull() & F.col("step").isNull(), "needs form a circle")
-    call_faults = F.concat(F.coalesce("faults", F.array().cast("array<string>")), F.array_compact(F.array(
-        circle, F.when(F.col("answered").isNull(), "no result"))))
+    no_id = F.col("call_id").isNull()
+    call_faults = F.concat("faults", F.array_compact(F.array(
+        F.when(no_id, "no id"), F.when(F.col("calls_differ"), "repeated id"),
+        F.when(~no_id & F.col("step").isNull(), "needs form a circle"), F.when(F.col("results_differ").isNull(), "no result"))))
     call_json = _json(arguments=canonical, call_id=F.col("call_id"), role=F.lit("call"), tool=F.col("tool"))
-    made = linked.where("tool is not null").select("conv_id", "turn", "step", F.lit("call").alias("role"), "call_id",
-                                                   call_json.alias("json"), call_faults.alias("faults"))
+    made = (_check_arguments(calls, parameters).join(called, key, "left").join(answered, key, "left")
+            .select("conv_id.conv_id", "turn", F.when(no_id, 1).otherwise(F.col("step")).alias("step"), F.lit("call").alias("role"),
+                    "call_id", call_json.alias("json"), call_faults.alias("faults")))
     answer = _json(call_id=F.col("call_id"), content=F.col("content"), role=F.lit("result"))
-    got = linked.where("answered").select("conv_id", "turn", "step", F.lit("result").alias("role"), "call_id", answer.alias("json"),
-                                          F.array_compact(F.array(F.when(F.col("tool").isNull(), "no call"))).alias("faults"))
+    result_faults = F.array_compact(F.array(F.when(F.col("calls_differ").isNull(), "no call"),
+                                            F.when(F.col("calls_differ") | F.col("results_differ"), "repeated id")))
+    got = (results.join(called, key, "left").join(answered, key, "left")
+           .select("conv_id.conv_id", F.col("first_turn").alias("turn"), "step", F.lit("result").alias("role"), "call_id",
+                   answer.alias("json"), result_faults.alias("faults")))
     return said.union(made).union(got)
 
 

@@ -4,7 +4,9 @@ Each page names the container that holds most of its running text, as a path
 of tags and classes without numbers.  Per host these votes are added up, and
 every page is read again at its host's winning path.  A page without that path
 is read at its own best container.  Menus, adverts and the like are left out
-by their tags and class names in both passes.
+by their tags and class names in both passes, unless such an element holds most
+of the page's running text: then it wraps the page.  Within an article or main
+element everything else is read, so headline and lead stay.
 """
 
 from __future__ import annotations
@@ -31,13 +33,15 @@ _INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd
     time tt u var wbr img""".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements without article text.
-_ASIDE = frozenset("""head title nav header footer aside form button select option dialog menu object audio video
+_ASIDE = frozenset("""head title nav footer button select option dialog menu object audio video
     canvas""".split())
-# Words of class names, ids and roles that mark such parts.
-_ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent
-    notice notification popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead
-    comment comments disqus share sharing social related recommended newsletter subscribe signup pagination widget
-    toolbar""".split())
+# Words of class names, ids and roles that mark such parts, however much text they have.
+_ASIDE_WORDS = frozenset("""cookie cookies consent comment comments disqus related recommended""".split())
+# Elements and words that mark such parts, but also stand on what wraps a page.
+_MAYBE_ASIDE = frozenset("header aside form".split())
+_MAYBE_ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo notice notification
+    popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead share sharing social
+    newsletter subscribe signup pagination widget toolbar""".split())
 # A start tag that ends an open element of the same kind.
 _REPEATING = frozenset("p li dt dd tr td th option".split())
 
@@ -45,7 +49,9 @@ _REPEATING = frozenset("p li dt dd tr td th option".split())
 def page_blocks(html: str) -> list[tuple[str, str, int]]:
     """``(path, text, link characters)`` of every block of text, in page order; ``path`` lists the open containers."""
     blocks: list[tuple[str, str, int]] = []
-    open_tags: list[tuple[str, str, bool]] = [("", "", False)]
+    open_tags: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+    around = [0]  # by number of a possible aside, the one around it; 0 is the page
+    within: list[int] = []  # by block, the innermost possible aside
     parts: list[str] = []
     linked, in_link, position = 0, False, 0
 
@@ -54,6 +60,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             blocks.append((open_tags[-1][1], text, linked))
+            within.append(open_tags[-1][3])
         parts.clear()
         linked = 0
 
@@ -83,18 +90,52 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
                 continue
             names = " ".join("".join(x) for x in _CLASSES.findall(m[4])).lower() if m[4] else ""
             kind = " ".join("".join(x) for x in _CLASS.findall(m[4])).lower() if m[4] else ""
-            _, path, aside = open_tags[-1]
-            aside = aside or tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(_PARTS.findall(names))
+            _, path, aside, maybe = open_tags[-1]
+            words = set(_PARTS.findall(names))
+            if tag in ("html", "body"):
+                aside, maybe = False, 0
+            else:
+                aside = aside or tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(words)
+                headline = (tag == "header" or "header" in words) and _enclosing(path)
+                if not headline and (tag in _MAYBE_ASIDE or not _MAYBE_ASIDE_WORDS.isdisjoint(words)):
+                    around.append(maybe)
+                    maybe = len(around) - 1
             own = ".".join([tag, *_PARTS.findall(kind)])
-            open_tags.append((tag, f"{path}/{own}", aside and tag not in ("html", "body")))
+            open_tags.append((tag, f"{path}/{own}", aside, maybe))
     if not open_tags[-1][2]:
         parts.append(html[position:])
     end_block()
-    return blocks
+    return _without_asides(blocks, within, around)
+
+
+def _without_asides(blocks: list[tuple[str, str, int]], within: list[int], around: list[int]) -> list[tuple[str, str, int]]:
+    """The blocks outside possible asides, and those in such that hold most of the page's running text."""
+    held = [0] * len(around)
+    for (_, text, linked), own in zip(blocks, within, strict=True):
+        held[own] += max(0, len(text) - 2 * linked)
+    for own in range(len(around) - 1, 0, -1):
+        held[around[own]] += held[own]
+    kept = [True] * len(around)
+    for own in range(1, len(around)):
+        kept[own] = kept[around[own]] and 2 * held[own] > held[0]
+    return [block for block, own in zip(blocks, within, strict=True) if kept[own]]
+
+
+def _enclosing(path: str) -> str:
+    """The path up to its innermost article element, else up to its main element; empty without either."""
+    for tag in ("article", "main"):
+        steps = path.split("/")
+        depth = next((d for d in range(len(steps) - 1, 0, -1) if steps[d].split(".")[0] == tag), 0)
+        if depth:
+            return "/".join(steps[:depth + 1])
+    return ""
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
-    """The path whose element holds most running text, and how much; text half counts one level further up."""
+    """The path whose element holds most running text, and how much; text half counts one level further up.
+
+    An article or main element around it takes its place.
+    """
     scores: dict[str, float] = {}
     for path, text, linked in blocks:
         weight = max(0, len(text) - 2 * linked)
@@ -102,7 +143,8 @@ def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
         scores[holder] = scores.get(holder, 0) + weight
         above = holder.rpartition("/")[0]
         scores[above] = scores.get(above, 0) + weight / 2
-    return max(scores.items(), key=lambda s: (s[1], s[0]), default=("", 0.0))
+    path, score = max(scores.items(), key=lambda s: (s[1], s[0]), default=("", 0.0))
+    return _enclosing(path) or path, score
 
 
 _TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td".split())

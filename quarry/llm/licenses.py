@@ -4,7 +4,8 @@ Every template's word 3-grams are thinned to the least of each window
 (winnowing), which keeps at least one of any run that is long enough.  A text's
 3-grams are looked up in the index of those fingerprints; each hit proposes a
 template at a position, and an alignment that may drift a few words from there
-measures how much of the template is present.
+measures how much of the template is present.  Where several templates fit, the
+one with the fewest missing and added words for its matches wins.
 """
 
 from __future__ import annotations
@@ -23,15 +24,28 @@ GRAM_WORDS = 3
 WINDOW = 4
 MIN_COVERAGE = 0.8
 
-# Customary notices by licence: the licences' own wording.
-TEMPLATES = {
+_GNU = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the
+Free Software Foundation"""
+_VERSION = "; either version {0} of the License, or (at your option) any later version."
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+# Customary notices by licence, one or several: the licences' own wording.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "MIT reference": "Released under the MIT License.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions:""",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    **{f"{short}-{version}": (f"This work is licensed under the GNU {name}, version {number}.",
+                              _GNU.format(what, name) + _VERSION.format(version.removesuffix(".0")))
+       for short, name, what, versions in (("GPL", "General Public License", "program", ("2.0", "3.0")),
+                                           ("LGPL", "Lesser General Public License", "library", ("2.1", "3.0")),
+                                           ("AGPL", "Affero General Public License", "program", ("3.0",)))
+       for version in versions for number in (version.removesuffix(".0"),)},
+    "LGPL": _GNU.format("library", "Lesser General Public License"),
+    "AGPL": _GNU.format("program", "Affero General Public License"),
     "GPL": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
 License as published by the Free Software Foundation""",
     "BSD": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -40,8 +54,15 @@ following conditions are met:""",
 granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    **{f"CC-{code}-{version}": (f"This work is licensed under a Creative Commons {name} {version} {area} License.",
+                                f"Creative Commons {name} {version} {area} License", f"Licensed under CC {code} {version}.")
+       for code, name in _CC.items() for version, area in (("4.0", "International"), ("3.0", "Unported"))},
+    "CC0-1.0": ("CC0 1.0 Universal", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software.""",
     "All rights reserved": "All rights reserved.",
 }
 
@@ -76,9 +97,10 @@ def banded_alignment(template: np.ndarray, words: np.ndarray, begin: int, band:
 class LicenseIndex:
     """Inverted index from winnowed fingerprints to templates."""
 
-    def __init__(self, templates: Mapping[str, str]) -> None:
-        self.names = list(templates)
-        self.index = GramIndex(list(templates.values()), GRAM_WORDS)
+    def __init__(self, templates: Mapping[str, str | tuple[str, ...]]) -> None:
+        notices = [(name, text) for name, own in templates.items() for text in ((own,) if isinstance(own, str) else own)]
+        self.names = [name for name, _ in notices]
+        self.index = GramIndex([text for _, text in notices], GRAM_WORDS)
         self.postings: dict[int, list[tuple[int, int]]] = {}
         for template, grams in enumerate(self.index.places):
             for place in winnow(grams):
@@ -94,7 +116,8 @@ class LicenseIndex:
             own = self.index.words[template]
             matched, first, end = banded_alignment(own, words, begin, 2 + len(own) // 10)
             if matched >= min_coverage * len(own):
-                found.append((matched, self.names[template], matched / len(own), first, end))
+                fit = 3 * matched - len(own) - (end - first)  # matched words less the missing and the added ones
+                found.append((fit, self.names[template], matched / len(own), first, end))
         kept: list[tuple[str, float, int, int]] = []
         end_of_last = []
         for _, name, coverage, first, end in sorted(found, key=lambda f: (-f[0], f[3], f[1])):
@@ -104,7 +127,7 @@ class LicenseIndex:
         return sorted(kept, key=lambda k: k[2])
 
 
-def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_col: str = "doc_id",
+def license_notices(docs: DataFrame, templates: Mapping[str, str | tuple[str, ...]] = TEMPLATES, id_col: str = "doc_id",
                     text_col: str = "text", min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """One row per notice found: ``doc_id, license, coverage, first_word, end_word``.
 

@@ -126,6 +126,21 @@ def test_license_notices(spark):
     assert 0.9 < found[1].coverage < 1
 
 
+def test_license_variants():
+    gnu = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    notices = {
+        "LGPL": gnu.format("library", "Lesser General Public License"), "AGPL": gnu.format("program", "Affero General Public License"),
+        "GPL": gnu.format("program", "General Public License"),
+        "GPL-2.0": gnu.format("program", "General Public License") + "; either version 2 of the License, or (at your option) any later version.",
+        "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.", "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    }
+    index = licenses.LicenseIndex(licenses.TEMPLATES)
+    for name, text in notices.items():
+        assert [found[0] for found in index.scan(f"Some words before. {text} Some words after.", licenses.MIN_COVERAGE)] == [name], text
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     root = f"{sf001.removesuffix('sf0.01')}sf0.1"
     scores = toxicity.run_toxicity(spark, root)

@@ -4,7 +4,7 @@ The word 4-grams of every test item are counted in the training texts, and the
 rare ones become seeds.  Texts that hold a seed are aligned with the seed's item
 (Smith-Waterman over words) around the place of the match.  A text counts as
 contaminated by an item if the alignment reaches a given share of the score of
-a full copy.
+a full copy, or the score of a long verbatim excerpt, whatever the item's length.
 
 Both passes over the corpus are scans: training texts are never shuffled.  Test
 items are taken in blocks of bounded size, one pair of scans per block.
@@ -25,6 +25,7 @@ from quarry.sources.tables import read_table
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
+EXCERPT_WORDS = 30  # an alignment as good as this many copied words counts for items of any length
 # Test-item characters searched for at once; this bounds what is sent to every task.
 BLOCK_CHARS = 20_000_000
 
@@ -61,7 +62,7 @@ class ItemIndex(GramIndex):
         for item, begins in around.items():
             query = self.words[item]
             slack = len(query) // 2 + SEED_WORDS
-            best, reach = (0.0, 0, 0), -1
+            best, reach = (0.0, 0, 0), -len(query)  # an excerpt can begin before the text does
             for begin in sorted(set(begins)):
                 if begin <= reach:
                     continue  # the window before covers it
@@ -70,7 +71,7 @@ class ItemIndex(GramIndex):
                 score, first, end = local_alignment(query, words[low:high])
                 if score / (MATCH * len(query)) > best[0]:
                     best = score / (MATCH * len(query)), low + first, low + end
-            if best[0] >= min_score:
+            if best[0] >= min(min_score, EXCERPT_WORDS / len(query)):
                 found.append((self.item_ids[item], *best))
         return found
 

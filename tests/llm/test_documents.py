@@ -117,6 +117,15 @@ def test_leaked_items(spark):
     assert decontamination.drop_contaminated(docs, tests.limit(0)).count() == len(rows)
 
 
+def test_long_excerpts_of_test_items(spark):
+    words = prose(500).split(" ")
+    rows = [(1, f"{prose(50)} {' '.join(words[100:300])} {prose(50)}", "s", "x"), (2, " ".join(words[-30:]), "s", "x"),
+            (3, " ".join(words[:20]), "s", "x")]
+    tests = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.contaminated(spark.createDataFrame(rows, DOC), tests).collect()}
+    assert set(found) == {1, 2} and 0.39 < found[1] < 0.42
+
+
 def test_license_notices(spark):
     rows = [(1, "Some text.\nReleased under the  MIT license"), (2, None), (3, "released the MIT"), (4, prose(200)), (5, ""),
             (6, licenses.TEMPLATES["MIT"].replace("including without limitation", "without limit") + " All rights reserved.")]

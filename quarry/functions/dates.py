@@ -48,3 +48,9 @@ def completed_years(start: str | Column, end: str | Column) -> Column:
 def next_month_number(as_of: str) -> Column:
     """Month number (1-12) of the month after ``as_of``; December wraps to January."""
     return F.month(F.add_months(F.lit(as_of).cast("date"), 1))
+
+
+def exact_time(col: str | Column) -> Column:
+    """The moment written exactly as yyyy-MM-dd HH:mm:ss, or NULL when the text is anything else."""
+    c = _c(col)
+    return F.when(c.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), c.try_cast("timestamp_ntz"))

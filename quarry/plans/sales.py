@@ -196,6 +196,21 @@ def lines_without_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
 # --- jobs over a data folder -------------------------------------------------
 
 
+def sales_calendar_rollup(headers: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct orders and revenue per month, quarter and year and for all years, in one pass.
+
+    Columns that a total runs over are null.  An order with headers on several dates counts once in every period that has one.
+    """
+    days = calendar.select("dateid", "theyear", "quarter", "month")
+    joined = headers.select("ordernumber", "dateid").join(order_amounts(lines), "ordernumber").join(days, "dateid")
+    return joined.rollup("theyear", "quarter", "month").agg(
+        F.count_distinct("ordernumber").alias("order_count"), total("order_amount").alias("total_amount"))
+
+
+def run_sales_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return sales_calendar_rollup(*_inputs(spark, root))
+
+
 def run_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
     return sales_by_year(*_inputs(spark, root))
 
@@ -259,6 +274,15 @@ FROM {SALES_JOIN}
 GROUP BY c.theyear ORDER BY 1
 """
 
+# Every level by a query of its own.
+SALES_CALENDAR_ROLLUP_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {columns}, count(DISTINCT h.ordernumber) AS order_count,
+       CAST(sum(CAST(l.amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_amount
+FROM {SALES_JOIN} {grouping}"""
+    for columns, grouping in [
+        ("c.theyear, c.quarter, c.month", "GROUP BY 1, 2, 3"), ("c.theyear, c.quarter, NULL", "GROUP BY 1, 2"),
+        ("c.theyear, NULL, NULL", "GROUP BY 1"), ("NULL, NULL, NULL", "HAVING count(*) > 0")])
+
 SALES_ORDER_TOTALS_SQL = """
 SELECT h.dateid, h.ordernumber,
        CAST(sum(CAST(l.amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS sum_of_amount

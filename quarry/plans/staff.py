@@ -163,7 +163,7 @@ def check_employee_constraints(emp: DataFrame, dept: DataFrame) -> DataFrame:
     """One row per (rule, employee) violated, with the offending value as text.
 
     The staff table is read once: two left joins flag known departments
-    (size-checked broadcast) and known managers (distinct employee numbers),
+    and known managers (distinct employee numbers),
     then every row builds the array of its violations, which is exploded.
     """
     known_depts = dept.select(F.col("deptno").alias("_d")).distinct().withColumn("_dept_ok", F.lit(True))
@@ -178,8 +178,8 @@ def check_employee_constraints(emp: DataFrame, dept: DataFrame) -> DataFrame:
 
     checks = F.array(
         rule("ename_missing", F.col("ename").isNull() | (F.trim("ename") == ""), F.col("ename")),
-        # A missing job is allowed; a job must otherwise be one of the titles, spelled exactly.
-        rule("job_invalid", F.coalesce(~F.col("job").isin(*ALLOWED_JOBS), F.lit(False)), F.col("job")),
+        # A job is one of the titles, spelled exactly; a missing one is a violation too.
+        rule("job_invalid", F.coalesce(~F.col("job").isin(*ALLOWED_JOBS), F.lit(True)), F.col("job")),
         rule("sal_range", F.col("sal").isNull() | ~F.col("sal").between(SAL_MIN, SAL_MAX), F.col("sal")),
         rule("dept_unknown", F.col("_dept_ok").isNull(), F.col("deptno")),
         rule("mgr_unknown", F.col("mgr").isNotNull() & F.col("_mgr_ok").isNull(), F.col("mgr")),
@@ -414,7 +414,7 @@ CHECK_EMPLOYEE_CONSTRAINTS_SQL = f"""
 SELECT 'ename_missing' AS rule, empno, ename AS value FROM employees WHERE ename IS NULL OR trim(ename) = ''
 UNION ALL
 SELECT 'job_invalid', empno, job FROM employees
-WHERE job NOT IN ('CLERK', 'SALESMAN', 'ANALYST', 'MANAGER', 'ENGINEER', 'PRESIDENT')
+WHERE job IS NULL OR job NOT IN ('CLERK', 'SALESMAN', 'ANALYST', 'MANAGER', 'ENGINEER', 'PRESIDENT')
 UNION ALL
 SELECT 'sal_range', empno, CAST(sal AS VARCHAR) FROM employees WHERE sal IS NULL OR sal < 0 OR sal > 100000
 UNION ALL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
+from quarry.operators.influence import influence
 from quarry.sources.tables import read_table
 
 # Attributes of a vertex that names no employee.
@@ -62,6 +63,11 @@ def run_graph_summary(spark, root):
     return graph_summary(staff_vertices(spark, root), staff_edges(spark, root))
 
 
+def run_staff_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Score of everyone in the staff graph by the links they receive."""
+    return influence(staff_vertices(spark, root), staff_edges(spark, root))
+
+
 # --- SQL stating each result (DuckDB dialect), checked by the tests ------------
 
 GRAPH_BUILD_SQL = """

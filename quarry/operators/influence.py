@@ -4,11 +4,10 @@ The scores solve ``score(v) = base + damping * sum over edges u -> v of
 score(u) / edges leaving u``.  Starting from ``base``, every round passes on
 only what the last round added, so scores grow towards the solution.
 
-When to stop.  Let r be the largest ratio, over all vertices, of one round's
-gain to the gain before it.  A round is linear and never turns a gain
-negative, so later gains shrink at least by r each time and what is still
-missing is at most gain * r / (1 - r).  The rounds end when that is within the
-tolerance of every score.
+When to stop.  Scores only grow, and the next ones exceed these by at most g.
+If g <= base * t / (1 + t), then (1 + t) times these scores would fall with
+another round, so they are above the solution, and these scores are within the
+share t of it.
 
 Skew.  A vertex that many edges enter costs one partial sum per task.  Sources
 of more than ``HUB_SHARE`` of all edges, of which there can be only
@@ -48,20 +47,16 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, base
     ends = [vertices.select("id"), edges.select(F.col("src").alias("id")), edges.select(F.col("dst").alias("id"))]
     everyone = reduce(DataFrame.union, ends).where("id is not null").distinct()
     state = cut_lineage(everyone.select("id", F.lit(base).alias("score"), F.lit(base).alias("gain")))
-    missing = float("inf")
-    while missing > tolerance:
+    enough = base * tolerance / (1 + tolerance)
+    largest = float("inf")
+    while largest > enough:
         gains = state.where("gain > 0").select(F.col("id").alias("src"), "gain")
         hub_gains = F.broadcast(gains.join(hubs.select("src"), "src", "left_semi"))
-        passed = [part.select(F.col("dst").alias("id"), F.lit(0.0).alias("score"), F.lit(0.0).alias("last"), (F.col("gain") * F.col("share")).alias("gain"))
+        passed = [part.select(F.col("dst").alias("id"), F.lit(0.0).alias("score"), (F.col("gain") * F.col("share")).alias("gain"))
                   for part in (other_links.join(gains, "src"), hub_links.join(hub_gains, "src"))]
-        kept = state.select("id", "score", F.col("gain").alias("last"), F.lit(0.0).alias("gain"))
-        summed = reduce(DataFrame.unionByName, [kept, *passed]).groupBy("id").agg(
-            F.sum("score").alias("score"), F.sum("last").alias("last"), F.sum("gain").alias("gain"))
+        summed = reduce(DataFrame.unionByName, [state.withColumn("gain", F.lit(0.0)), *passed]).groupBy("id").agg(
+            F.sum("score").alias("score"), F.sum("gain").alias("gain"))
         progress = Observation()
-        grown = F.max(F.when(F.col("last") > 0, F.col("gain") / F.col("last"))).alias("ratio"), F.max(F.col("gain") / F.col("score")).alias("gain")
-        state = cut_lineage(summed.withColumn("score", F.col("score") + F.col("gain")).observe(progress, *grown))
-        ratio, gain = progress.get["ratio"], progress.get["gain"]
-        if not gain:
-            break
-        missing = gain * ratio / (1 - ratio) if ratio < 1 else float("inf")
+        state = cut_lineage(summed.withColumn("score", F.col("score") + F.col("gain")).observe(progress, F.max("gain").alias("largest")))
+        largest = progress.get["largest"] or 0.0
     return state.select("id", "score")

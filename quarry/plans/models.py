@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import work_path
+from quarry.operators.recommend import top_new_items
 from quarry.operators.samples import row_draw
 from quarry.sources.tables import read_table
 
@@ -184,6 +185,16 @@ def als_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
     return model.transform(data).select("user_id", "item_id", "rating", F.col("prediction").cast("double"))
 
 
+def item_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` products they haven't rated that a factor model expects them to like best."""
+    model = train_als(pair_ratings(ratings))
+    return top_new_items(model.userFactors, model.itemFactors, ratings, k)
+
+
+def run_item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return item_recommendations(read_table(spark, root, "ratings"))
+
+
 def train_test_split(ratings: DataFrame, weights=(0.7, 0.3), seed: int = 42) -> DataFrame:
     """Every row of a table read from files tagged 'train' or 'test'; the same seed gives the same split."""
     share = weights[0] / sum(weights)

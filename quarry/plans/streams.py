@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import work_path
-from quarry.sources.tables import SCHEMAS
+from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming import jobs as J
 from quarry.streaming import sinks as S
-from quarry.streaming.sources import folder_stream, table_stream
+from quarry.streaming.sources import folder_stream, queue_stream, table_stream
 
 RELAY_SCHEMA = "topic STRING, key STRING, value STRING, source_topic STRING, source_partition INT, source_offset BIGINT"
 JOIN_SCHEMA = "window_start TIMESTAMP, key STRING, a_offset BIGINT, b_offset BIGINT"
@@ -117,9 +117,56 @@ def drop_blocked(spark: SparkSession, messages: DataFrame, blocked: DataFrame, o
     return spark.read.schema(SCHEMAS["topic_messages"]).parquet(out)
 
 
+def deliver_once(spark: SparkSession, messages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Every message once, however late a copy comes, and the number of copies left out (one row).
+
+    The stream's state remembers the place of every delivered message for good; it holds no texts.  All arrivals are
+    counted beside it, batch by batch, so the number stays right across restarts.
+    """
+    S.append_to_folder(messages.dropDuplicates(["topic", "partition", "offset"]), f"{folder}/out", f"{folder}/checkpoint")
+    S.changelog(messages, f"{folder}/arrived", f"{folder}/arrived_checkpoint", mode="append",
+                transform=lambda batch, _: batch.agg(F.count(F.lit(1)).alias("messages")))
+    delivered = spark.read.schema(SCHEMAS["topic_messages"]).parquet(f"{folder}/out")
+    arrived = S.read_changelog(spark, f"{folder}/arrived").agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("arrived"))
+    return delivered, arrived.select((F.col("arrived") - delivered.agg(F.count(F.lit(1))).scalar()).alias("copies"))
+
+
+def queue_counts(spark: SparkSession, views: DataFrame, folder: str) -> DataFrame:
+    """Views of each date by the last digit of the province, every date as a batch of its own in text order.
+
+    The stream hands out one date per batch; the batch reads that date's rows, so only they are scanned, whatever the
+    number of files they lie in.
+    """
+    dates = [row.date for row in views.select("date").distinct().orderBy("date").collect()]
+    last = F.right("province_id", F.lit(1))
+    digit = F.when(last.rlike("^[0-9]$"), last.try_cast("int"))
+
+    def count(batch: DataFrame, _: int) -> DataFrame:
+        number, date = batch.first()
+        rows = views.where(F.col("date") == date).groupBy(digit.alias("digit")).agg(F.count(F.lit(1)).alias("views"))
+        return rows.select(F.lit(number).alias("batch"), F.lit(date).alias("date"), "digit", "views")
+
+    query = S.changelog(queue_stream(spark, dates), f"{folder}/out", f"{folder}/checkpoint", mode="append", available_now=False, transform=count)
+    query.processAllAvailable()
+    query.stop()
+    return S.read_changelog(spark, f"{folder}/out").select("batch", "date", "digit", "views")
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 
+def run_stream_deliver_once(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All messages once; the number of copies left out is written to ``<folder>/copies``."""
+    folder = folder or work_path(spark, "deliver_once")
+    delivered, copies = deliver_once(spark, _messages(spark, root), folder)
+    copies.write.mode("overwrite").parquet(f"{folder}/copies")
+    return delivered
+
+
+def run_stream_queue_counts(spark: SparkSession, root: str) -> DataFrame:
+    return queue_counts(spark, read_table(spark, root, "page_views"), work_path(spark, "queue_counts"))
+
+
 def run_stream_running_word_count(spark, root):
     return running_word_count(spark, _messages(spark, root), *_dirs(spark, "running_words"))
 
@@ -241,3 +288,11 @@ WITH a AS (SELECT key, epoch_us(timestamp) AS ta FROM topic_messages
      e AS (SELECT key, unnest(range((lo // 600000000 + 1) * 600000000, hi + 1, 600000000)) AS e FROM p)
 SELECT make_timestamptz(e) AS window_end, key, count(*) AS pairs FROM e GROUP BY 1, 2
 """
+
+STREAM_DELIVER_ONCE_SQL = "SELECT DISTINCT * FROM topic_messages"
+
+STREAM_QUEUE_COUNTS_SQL = """
+SELECT CAST(dense_rank() OVER (ORDER BY date) AS INTEGER) AS batch, date,
+       CASE WHEN regexp_full_match(right(province_id, 1), '[0-9]') THEN CAST(right(province_id, 1) AS INTEGER) END AS digit, count(*) AS views
+FROM page_views GROUP BY date, digit
+"""

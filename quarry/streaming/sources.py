@@ -1,4 +1,4 @@
-"""Stream sources: table files and folders of files as streams, and a replayable message-log source.
+"""Stream sources: table files and folders of files as streams, a replayable message-log source, and a queue of batches.
 
 File streams remember every file they have taken in the checkpoint, so a
 restart neither re-reads nor skips a file, and a file edited after it was
@@ -7,10 +7,11 @@ taken is not read again.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition, SimpleDataSourceStreamReader
 
 from quarry.sources.tables import SCHEMAS
 
@@ -184,3 +185,47 @@ def message_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """Register the message-log source and open it as a stream."""
     spark.dataSource.register(MessageLogSource)
     return spark.readStream.format("message_log").option("path", root).load()
+
+
+# --- a queue of batches --------------------------------------------------------
+
+
+class BatchQueueReader(SimpleDataSourceStreamReader):
+    """Hands out the names of a list one by one, each in a batch of its own; the offset is the number handed out."""
+
+    def __init__(self, names: list[str]):
+        self.names = names
+
+    def initialOffset(self) -> dict:
+        return {"taken": 0}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        end = {"taken": min(start["taken"] + 1, len(self.names))}
+        return self.readBetweenOffsets(start, end), end
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        return iter([(i + 1, self.names[i]) for i in range(start["taken"], end["taken"])])
+
+
+class BatchQueue(DataSource):
+    """``format("batch_queue").option("names", <JSON list>)``: one name per micro-batch, in order."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "batch_queue"
+
+    def schema(self) -> str:
+        return "number INT, name STRING"
+
+    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
+        return BatchQueueReader(json.loads(self.options["names"]))
+
+
+def queue_stream(spark: SparkSession, names: list[str]) -> DataFrame:
+    """A stream of ``number`` (from 1) and ``name``, exactly one name per micro-batch.
+
+    It says which part of a larger table a batch is about, and the batch's own query reads that part.  A restarted query
+    may be given a longer list with the same beginning.  Run it with the default trigger until nothing is left.
+    """
+    spark.dataSource.register(BatchQueue)
+    return spark.readStream.format("batch_queue").option("names", json.dumps(names)).load()

@@ -7,6 +7,7 @@ from quarry.plans import sales
 
 CASES = [
     (sales.run_sales_by_year, sales.SALES_BY_YEAR_SQL),
+    (sales.run_sales_calendar_rollup, sales.SALES_CALENDAR_ROLLUP_SQL),
     (sales.run_sales_order_totals, sales.SALES_ORDER_TOTALS_SQL),
     (sales.run_sales_largest_order_per_year, sales.SALES_LARGEST_ORDER_PER_YEAR_SQL),
     (sales.run_sales_item_totals_per_year, sales.SALES_ITEM_TOTALS_PER_YEAR_SQL),

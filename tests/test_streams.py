@@ -21,6 +21,8 @@ CASES = [
     (streams.run_stream_union_count, streams.STREAM_UNION_COUNT_SQL),
     (streams.run_stream_join_by_key, streams.STREAM_JOIN_BY_KEY_SQL),
     (streams.run_stream_window_join, streams.STREAM_WINDOW_JOIN_SQL),
+    (streams.run_stream_deliver_once, streams.STREAM_DELIVER_ONCE_SQL),
+    (streams.run_stream_queue_counts, streams.STREAM_QUEUE_COUNTS_SQL),
 ]
 
 
@@ -196,3 +198,31 @@ def test_batch_counts_reset_per_staged_file(spark, tmp_path):
         per_batch.setdefault(r.batch, {})[r.word] = r["count"]
     assert len(per_batch) == 3
     assert all(counts == {f"v{x}": 30 for x in range(10)} for counts in per_batch.values())
+
+
+def test_copies_are_left_out_after_a_restart(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up messages in two deliveries: copies within and across them, and equal contents at another place.
+    first = [("a", 0, 1, "k", "v", t), ("a", 0, 1, "k", "v", t), ("a", 0, 2, None, None, t)]
+    second = [("a", 0, 1, "k", "v", t), ("a", 1, 1, "k", "v", t), ("b", 0, 2, None, None, t - dt.timedelta(days=400))]
+    src, folder = str(tmp_path / "src"), str(tmp_path / "once")
+    _stage(spark, first, src, "one")
+    streams.deliver_once(spark, folder_stream(spark, src, MSG), folder)
+    _stage(spark, second, src, "two")
+    delivered, copies = streams.deliver_once(spark, folder_stream(spark, src, MSG), folder)
+    assert sorted((r.topic, r.partition, r.offset) for r in delivered.collect()) == [("a", 0, 1), ("a", 0, 2), ("a", 1, 1), ("b", 0, 2)]
+    assert copies.first().copies == 2
+
+
+def test_queue_hands_out_one_date_per_batch(spark, tmp_path):
+    # Made-up views of three dates, each in several files, and a fourth date that comes later.
+    def views(dates):
+        return spark.createDataFrame([(d, p) for d in dates for p in ("12", "2", "", None, "x")], "date string, province_id string").repartition(7)
+
+    folder = str(tmp_path)
+    streams.queue_counts(spark, views(["b", "a", "c"]), folder)
+    found = streams.queue_counts(spark, views(["b", "a", "c", "d"]), folder)
+    assert {tuple(r) for r in found.collect()} == {(n, d, digit, v) for n, d in enumerate("abcd", 1) for digit, v in ((2, 2), (None, 3))}
+    assert {r.batch_id + 1: r.batch for r in spark.read.parquet(f"{folder}/out").select("batch_id", "batch").distinct().collect()} == {1: 1, 2: 2, 3: 3, 4: 4}

@@ -53,50 +53,75 @@ def default_keys(events: DataFrame) -> list[str]:
     return sorted(set(smallest + [HOT_KEY]))
 
 
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int"))
+
+
+def _write_buckets(state: DataFrame, buckets: int, points: DataFrame, target: str) -> None:
+    """Write a state as ``target/bucket=<n>/upto=<ts>_<seq>``; ``points`` has the last point of each bucket."""
+    rows = _with_bucket(state.select(*C.STATE_COLUMNS), buckets).join(F.broadcast(points), "bucket")  # one row per bucket
+    rows.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket", "upto").parquet(target)
+
+
+def _applied_point(spark: SparkSession, table: str, bucket: int) -> tuple[int, int] | None:
+    """The last (ts, seq) that a bucket of a state table includes, from the name of its folder."""
+    about = spark.sql(f"DESCRIBE FORMATTED {table} PARTITION (bucket = {bucket})")
+    location = about.where("col_name = 'Location'").first().data_type
+    found = re.search(r"/upto=(-?\d+)_(-?\d+)/*$", location)
+    return (int(found[1]), int(found[2])) if found else None
+
+
 def merge_into_table(spark: SparkSession, table: str, batch: DataFrame, location_root: str) -> DataFrame:
-    """Apply a batch of cell events to a stored current-state table.
-
-    The name of the table's folder holds the last (ts, seq) point applied.
-    Events at or before it were applied earlier or come too late: they change
-    nothing, so a batch can be applied again.  They are kept in a new folder
-    ``skipped_<id>`` under ``location_root``, and a warning gives their number.
-    The new state is written as a new version folder under ``location_root``;
-    one statement moves the table to its new state and point together, so
-    readers of the old version are never disturbed.
-    """
-    location = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
-    upto = re.search(r"/upto_(-?\d+)_(-?\d+)_[0-9a-f]+/*$", location)
-    if upto:
-        ts, seq = map(int, upto.groups())
-        new = (F.col("ts") > ts) | ((F.col("ts") == ts) & (F.col("seq") > seq))
-        skipped = f"{location_root}/skipped_{uuid.uuid4().hex[:8]}"
-        batch.where(~new).write.parquet(skipped)
-        count = spark.read.schema(batch.schema).parquet(skipped).count()
-        if count:
-            LOG.warning("%d events at or before the last applied point were skipped, see %s", count, skipped)
-        batch = batch.where(new)
-    top = batch.agg(F.max(F.struct("ts", "seq")).alias("m")).first().m
-    if top is None:
-        return spark.table(table)
-    merged = C.merge_batch(spark.table(table), batch)
-    # A fresh folder per attempt: a run that died before repointing the table leaves an orphan, not a clash.
-    target = f"{location_root}/upto_{top.ts}_{top.seq}_{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(target)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    """Apply a batch of cell events to a stored current-state table, rewriting only the buckets of rows that it touches.
 
+    The name of a bucket's folder holds the last (ts, seq) point applied to it.  Events at or before it were applied
+    earlier or come too late: they change nothing, so a batch can be applied again, also after a run that ended half-way.
+    They are kept in a new folder ``skipped_<id>`` under ``location_root``, and a warning gives their number.
 
-def create_state_table(spark: SparkSession, table: str, state: DataFrame, location_root: str, upto) -> DataFrame:
-    """Store a current state, with the last point it includes, as a state table at ``location_root``."""
-    point = f"upto_{upto.ts}_{upto.seq}" if upto is not None else "start"
-    target = f"{location_root}/{point}_{uuid.uuid4().hex[:8]}"
-    state.select(*C.STATE_COLUMNS).write.mode("errorifexists").parquet(target)
+    New buckets are written to a new folder under ``location_root``; then one statement per bucket moves the table to
+    them.  Readers see every row key before or after the merge, never between.
+    """
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('buckets')").first().value)
+    batch = _with_bucket(batch, buckets)
+    touched = [row.bucket for row in batch.select("bucket").distinct().collect()]
+    applied = [(bucket, *point) for bucket in touched if (point := _applied_point(spark, table, bucket))]
+    marks = F.broadcast(spark.createDataFrame(applied, "bucket INT, last_ts BIGINT, last_seq BIGINT"))
+    old = F.struct("ts", "seq") <= F.struct("last_ts", "last_seq")
+    marked = batch.join(marks, "bucket", "left").withColumn("old", F.col("last_ts").isNotNull() & old)
+
+    skipped = f"{location_root}/skipped_{uuid.uuid4().hex[:8]}"
+    marked.where("old").select(*C.LOG_COLUMNS).write.parquet(skipped)
+    count = spark.read.parquet(skipped).count()
+    if count:
+        LOG.warning("%d events at or before the last applied point were skipped, see %s", count, skipped)
+
+    new = marked.where("not old").select(*C.LOG_COLUMNS, "bucket")
+    tops = new.groupBy("bucket").agg(F.max(F.struct("ts", "seq")).alias("m")).select("bucket", F.concat_ws("_", "m.ts", "m.seq").alias("upto")).collect()
+    if tops:
+        target = f"{location_root}/merge_{uuid.uuid4().hex[:8]}"
+        state = spark.table(table).where(F.col("bucket").isin([row.bucket for row in tops]))
+        _write_buckets(C.merge_batch(state, new), buckets, spark.createDataFrame(tops, "bucket INT, upto STRING"), target)
+        for bucket, upto in tops:
+            spark.sql(f"ALTER TABLE {table} PARTITION (bucket = {bucket}) SET LOCATION '{target}/bucket={bucket}/upto={upto}'")
+        spark.catalog.refreshTable(table)
+    return spark.table(table).select(*C.STATE_COLUMNS)
+
+
+def create_state_table(spark: SparkSession, table: str, state: DataFrame, location_root: str, upto, buckets: int = 16) -> DataFrame:
+    """Store a current state, with the last point it includes, as a state table of ``buckets`` parts at ``location_root``.
+
+    A merge rewrites whole buckets, so there should be many more of them than a usual batch touches.
+    """
+    point = f"{upto.ts}_{upto.seq}" if upto is not None else "start"
+    target = f"{location_root}/start_{uuid.uuid4().hex[:8]}"
+    _write_buckets(state, buckets, spark.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(point).alias("upto")), target)
     spark.sql(
-        f"CREATE TABLE {table} (row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT) "
-        f"USING parquet LOCATION '{target}'"
+        f"CREATE TABLE {table} (row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT, bucket INT) "
+        f"USING parquet PARTITIONED BY (bucket) TBLPROPERTIES ('buckets' = '{buckets}') LOCATION '{target}'"
     )
-    return spark.table(table)
+    parts = " ".join(f"PARTITION (bucket = {b}) LOCATION '{target}/bucket={b}/upto={point}'" for b in range(buckets))
+    spark.sql(f"ALTER TABLE {table} ADD {parts}")
+    return spark.table(table).select(*C.STATE_COLUMNS)
 
 
 def truncate_cells(spark: SparkSession, log: DataFrame, location: str, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Wide-column jobs against a brute-force event walk in SQL, plus built-row replay cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import data_dir, assert_same
 from quarry.operators import cells as C
@@ -82,8 +83,6 @@ def test_versions_follow_appends(spark):
 
 
 def test_merge_is_idempotent(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     # Made-up events split into a stored part and a later batch.
     rows = [
         ("k", "f", "a", 1, 1, "put", "x"),
@@ -113,6 +112,29 @@ def test_late_events_of_a_merge_are_kept_aside(spark, tmp_path):
     assert list(map(tuple, spark.read.parquet(f"{root}/skipped_*").collect())) == [late]
 
 
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    import random
+
+    # Made-up events of 60 rows in four batches, the last of which deletes some rows; every batch is applied twice.
+    rng = random.Random(2)
+    events = [(f"k{rng.randrange(60)}", "f", rng.choice("ab"), n // 3, n, rng.choice(["put", "append", "delete_cell"]), str(n)) for n in range(400)]
+    events += [(f"k{i}", None, None, 500, 500 + i, "delete_row", None) for i in (3, 4)]
+    log = C.clean_events(spark.createDataFrame(events, LOG))
+    root = str(tmp_path / "st")
+    cells.create_state_table(spark, "bucket_test_state", C.current_state(log.where("seq < 100")), root, None, buckets=40)
+
+    def files():
+        return {row.p for row in spark.table("bucket_test_state").select(F.input_file_name().alias("p")).distinct().collect()}
+
+    for low, high in ((100, 250), (250, 400), (400, 600)):
+        before = files()
+        batch = log.where(f"seq >= {low} and seq < {high}")
+        for _ in range(2):
+            merged = cells.merge_into_table(spark, "bucket_test_state", batch, root)
+            assert sorted(merged.collect()) == sorted(C.current_state(log.where(f"seq < {high}")).select(*merged.columns).collect())
+    assert len(before - files()) <= 2 and len(before) > 20
+
+
 def test_versions_are_limited_before_the_shuffle(spark, sf001):
     plan = cells.run_cells_keep_versions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Partial" in plan[plan.index("WindowGroupLimit"):] and "dense_rank" in plan

@@ -5,7 +5,7 @@ when it is written differently.  A keyed hash of both gives the surrogate, so
 one person or number gets the same surrogate everywhere, and without the key
 nobody can link the two.  Surrogates keep what readers and models rely on:
 separators and length of numbers, country codes, titles and so the gender of
-names, their script and capitals.  Surrogates that two identities share, or
+names, their script and capitals, and what kind of key a secret is.  Surrogates that two identities share, or
 that are a real value of the corpus, are drawn again until none are left.
 
 A name is found after a title or by a common given name before it.  Each of its
@@ -47,11 +47,12 @@ _GIVEN_NAMES = {
 _NO_NAMES = """A An And As At But By For From Had Has He Her His How I If In Is It My No Not Of On Or Our She So That The Their They This
     To Was We What When Where Who Why Will With You Aber Das Der Die Ein Eine Er Es Ich Im Ist Mit Sie Und Wir Elle En Est Et Il Ils
     Le La Les Mais Un Une El Ella Los Las Pero Una Y В И Он Она Но На Это""".split()
+# Repeated groups are possessive throughout: others recurse in Java, and a long run of them would end the whole job.
 _LETTER = r"[\p{L}\p{M}]"
-_NAME = rf"\p{{Lu}}(?:['’](?=\p{{Lu}}))?{_LETTER}+(?:(?:-|['’](?=\p{{Lu}})){_LETTER}+)*"
+_NAME = rf"\p{{Lu}}(?:['’](?=\p{{Lu}}))?{_LETTER}+(?:(?:-|['’](?=\p{{Lu}})){_LETTER}+)*+"
 # Initials and particles between the words of a name; they stay.
 _BETWEEN = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|della|di|da|dos|du|la|le|zu|ter|ten|bin|al) )"
-_PART = rf"{_BETWEEN}{{0,3}}(?!(?:{_TITLES}|{'|'.join(_NO_NAMES)})(?!{_LETTER})){_NAME}"
+_PART = rf"{_BETWEEN}*+(?!(?:{_TITLES}|{'|'.join(_NO_NAMES)})(?!{_LETTER})){_NAME}"
 
 
 def _one_of(names: list[str]) -> str:
@@ -60,12 +61,18 @@ def _one_of(names: list[str]) -> str:
 
 
 _LISTED = _one_of(" ".join(_GIVEN_NAMES.values()).split())
-_FULL_NAME = (rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{M}}-])(?:(?:(?:{_TITLES})\.? )+{_PART}|(?:{_LISTED})(?:-{_NAME})? {_PART})(?: {_PART}){{0,3}}")
+_FULL_NAME = (rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{M}}-])(?:(?:(?:{_TITLES})\.? )++{_PART}|(?:{_LISTED})(?:-{_NAME})? {_PART})(?: {_PART})*+")
+# How common access keys begin: cloud, payment, source code, chat and mail services.
+_KEY_STARTS = "AKIA|ASIA|AIza|[prs]k_(?:live|test)_|sk-|gh[opusr]_|github_pat_|glpat-|xox[abeoprs]-|SG\\."
+# Country codes of telephone numbers with one and two digits; all others have three.
+_SHORT_CODES = "1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 # Patterns by kind, the first that fits a place wins. Each looks at one character first, which settles most places.
 PATTERNS = {
     "email": (r"(?=[\p{L}\p{N}_])(?<![\p{L}\p{M}\p{N}_.+-])[\p{L}\p{M}\p{N}_.+-]{1,64}+@"
-              r"[\p{L}\p{M}\p{N}_-]{1,63}(?:\.[\p{L}\p{M}\p{N}_-]{1,63})+"),
-    "secret": r"(?=[0-9a-f])(?<![0-9A-Za-z])[0-9a-f]{32,128}+(?![0-9A-Za-z])",
+              r"[\p{L}\p{M}\p{N}_-]{1,63}(?:\.[\p{L}\p{M}\p{N}_-]{1,63})++"),
+    "secret": r"(?=[0-9a-f])(?<![0-9A-Za-z])[0-9a-f]{32,}+(?![0-9A-Za-z])",
+    "key": rf"(?=[AgprsxS])(?<![0-9A-Za-z_-])(?:{_KEY_STARTS})[0-9A-Za-z_-]{{16,}}+",
+    "iban": r"(?=[A-Z])(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}+(?: ?[0-9A-Z]{1,3})?+(?![0-9A-Za-z])",
     "ip": r"(?=\d)(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     # International, with an area code in brackets, three groups as in North America, or with a leading 0 but no date.
     "phone": (r"(?=[+(\d])(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}"
@@ -99,7 +106,10 @@ def _kind(value: Column) -> Column:
 
 def _identity(kind: Column, value: Column) -> Column:
     """What stays the same when an entity is written differently."""
-    return F.when(kind.isin("phone", "number", "card"), F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value))
+    digits = F.regexp_replace(value, r"\D", "")
+    abroad = value.startswith("+") | digits.rlike(r"^1\d{10}$")
+    return (F.when(kind == "phone", F.concat(F.when(abroad, "+").otherwise(""), digits)).when(kind.isin("number", "card"), digits)
+            .when(kind == "iban", F.replace(value, F.lit(" "))).when(kind == "key", value).otherwise(F.lower(value)))
 
 
 def _name_words(text: Column) -> Column:
@@ -139,12 +149,20 @@ def _surrogate_name(identity: Column, keyed: Column, draw: Column) -> Column:
 
 def _surrogate_identity(kind: Column, identity: Column, keyed: Column, draw: Column) -> Column:
     """The identity that replaces another; ``keyed`` is the keyed hash of this draw in hex digits."""
-    # A number keeps its leading digits beyond ten, the country code or the issuer of a card, and a leading 0.
-    fixed = F.greatest(F.length(identity) - 10, identity.startswith("0").cast("int"))
-    number = F.concat(identity.substr(F.lit(1), fixed), F.translate(keyed, "abcdef", "274951").substr(F.lit(1), F.length(identity) - fixed))
+    # A number keeps its country code, or its leading digits beyond ten, as the issuer of a card, and a leading 0.
+    code = F.length(F.regexp_extract(identity, rf"^\+(?:{_SHORT_CODES}|\d{{3}})", 0))
+    fixed = F.when(code > 0, code).otherwise(F.greatest(F.length(identity) - 10, identity.startswith("0").cast("int")))
+    digits = F.translate(keyed, "abcdef", "274951")
+    number = F.concat(identity.substr(F.lit(1), fixed), digits.substr(F.lit(1), F.length(identity) - fixed))
+    # A key keeps its beginning; long ones repeat the hash.
+    start = F.regexp_extract(identity, f"^(?:{_KEY_STARTS})", 0)
+    long = F.repeat(keyed, F.ceil(F.length(identity) / 128).cast("int"))
+    key = F.concat(start, F.when(start.rlike("^A[KS]IA"), F.upper(long)).otherwise(long).substr(F.lit(1), F.length(identity) - F.length(start)))
     octets = [F.conv(F.substring(keyed, i, 2), 16, 10).cast("int") for i in (1, 3, 5, 7)]
     return (F.when(kind == "email", F.concat(F.lit("user."), F.substring(keyed, 1, 12), F.lit("@mail.example.net")))
-            .when(kind == "secret", F.substring(keyed, 1, 128).substr(F.lit(1), F.length(identity)))
+            .when(kind == "secret", long.substr(F.lit(1), F.length(identity)))
+            .when(kind == "key", key)
+            .when(kind == "iban", digits.substr(F.lit(1), F.length(F.regexp_replace(identity, r"\D", ""))))
             .when(kind == "ip", F.concat_ws(".", octets[0] % 223 + 1, *octets[1:]))
             .when(kind == "name", _surrogate_name(identity, keyed, draw))
             .otherwise(number))
@@ -152,10 +170,11 @@ def _surrogate_identity(kind: Column, identity: Column, keyed: Column, draw: Col
 
 def _written(kind: Column, value: Column, replacement: Column) -> Column:
     """The replacement in the way the original was written."""
-    digits = F.array_join(F.zip_with(F.split(value, r"\d", -1), F.concat(F.split(replacement, ""), F.array(F.lit(""))),
+    new = F.split(F.regexp_replace(replacement, r"^\+", ""), "")
+    digits = F.array_join(F.zip_with(F.split(value, r"\d", -1), F.concat(new, F.array(F.lit(""))),
                                      lambda between, digit: F.concat(between, F.coalesce(digit, F.lit("")))), "")
     name = F.when(value == F.upper(value), F.upper(replacement)).otherwise(F.initcap(replacement))
-    return F.when(kind.isin("phone", "number", "card"), digits).when(kind == "name", name).otherwise(replacement)
+    return F.when(kind.isin("phone", "number", "card", "iban"), digits).when(kind == "name", name).otherwise(replacement)
 
 
 def assign_surrogates(identities: DataFrame, key: str) -> DataFrame:

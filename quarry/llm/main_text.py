@@ -4,14 +4,15 @@ Each page names the container that holds most of its running text, as a path
 of tags and classes without numbers.  Per host these votes are added up, and
 every page is read again at its host's winning path.  A page without that path
 is read at its own best container.  Menus, adverts and the like are left out
-by their tags and class names in both passes, unless such an element holds most
-of the page's running text: then it wraps the page.  Within an article or main
-element everything else is read, so headline and lead stay.
+by their tags and class names in both passes, unless such an element wraps the
+article.  Within an article or main element everything else is read; without
+one, the container grows by the headlines, paragraphs and sections beside it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +24,12 @@ from quarry.sources.tables import read_table
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)([^>=]*+(?:=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+)[^>=]*+)*+)>", re.DOTALL | re.IGNORECASE)
 _CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
+# Class names such as has-sidebar, which say what an element holds, not what it is.
+_HOLDS = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+")
 
 # Elements inside a line of text; all others end a block.
 _INLINE = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup
@@ -36,14 +39,17 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _ASIDE = frozenset("""head title nav footer button select option dialog menu object audio video
     canvas""".split())
 # Words of class names, ids and roles that mark such parts, however much text they have.
-_ASIDE_WORDS = frozenset("""cookie cookies consent comment comments disqus related recommended""".split())
+_ASIDE_WORDS = frozenset("""cookie cookies consent comment comments disqus replies respond discussion related recommended""".split())
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
 # Elements and words that mark such parts, but also stand on what wraps a page.
 _MAYBE_ASIDE = frozenset("header aside form".split())
-_MAYBE_ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo notice notification
+_MAYBE_ASIDE_WORDS = _ADVERT_WORDS | frozenset("""banner notice notification
     popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead share sharing social
     newsletter subscribe signup pagination widget toolbar""".split())
 # A start tag that ends an open element of the same kind.
 _REPEATING = frozenset("p li dt dd tr td th option".split())
+# Containers nested deeper than this count as one.
+_MAX_DEPTH = 100
 
 
 def page_blocks(html: str) -> list[tuple[str, str, int]]:
@@ -54,6 +60,9 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
     within: list[int] = []  # by block, the innermost possible aside
     parts: list[str] = []
     linked, in_link, position = 0, False, 0
+    opened: Counter[str] = Counter()
+    advert, adverts = "", 0  # an advert within a line: its tag, and how many of these are open
+    html += ">"  # ends a tag that the page leaves open
 
     def end_block() -> None:
         nonlocal linked
@@ -64,8 +73,12 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
         parts.clear()
         linked = 0
 
+    def names_of(attributes: str) -> set[str]:
+        names = " ".join("".join(x) for x in _CLASSES.findall(attributes)).lower()
+        return set(_PARTS.findall(_HOLDS.sub(" ", names)))
+
     for m in _MARKUP.finditer(html):
-        if m.start() > position and not open_tags[-1][2]:
+        if m.start() > position and not open_tags[-1][2] and not adverts:
             parts.append(html[position:m.start()])
             linked += (m.start() - position) * in_link
         position = m.end()
@@ -76,49 +89,71 @@ def page_blocks(html: str) -> list[tuple[str, str, int]]:
             parts.append(" ")
         elif tag in _INLINE:
             in_link = not m[2] if tag == "a" else in_link
+            if adverts:
+                adverts += (tag == advert) * (-1 if m[2] else 1)
+            elif m[4] and not m[2] and tag not in _EMPTY and not _ADVERT_WORDS.isdisjoint(names_of(m[4])):
+                advert, adverts = tag, 1
         elif m[2]:
-            depth = next((d for d in range(len(open_tags) - 1, 0, -1) if open_tags[d][0] == tag), 0)
             end_block()
-            if depth:
-                del open_tags[depth:]
+            adverts = 0
+            while opened[tag]:
+                closed = open_tags.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
+                    break
         else:
             end_block()
+            adverts = 0
             if tag in _REPEATING or open_tags[-1][0] == "p":
                 if open_tags[-1][0] in (tag, "p"):
-                    open_tags.pop()
+                    opened[open_tags.pop()[0]] -= 1
             if tag in _EMPTY or m[4].endswith("/"):
                 continue
-            names = " ".join("".join(x) for x in _CLASSES.findall(m[4])).lower() if m[4] else ""
             kind = " ".join("".join(x) for x in _CLASS.findall(m[4])).lower() if m[4] else ""
             _, path, aside, maybe = open_tags[-1]
-            words = set(_PARTS.findall(names))
+            words = names_of(m[4]) if m[4] else set()
             if tag in ("html", "body"):
                 aside, maybe = False, 0
             else:
                 aside = aside or tag in _ASIDE or not _ASIDE_WORDS.isdisjoint(words)
-                headline = (tag == "header" or "header" in words) and _enclosing(path)
+                headline = (tag == "header" or "header" in words) and _enclosing(path)  # belongs to its article
                 if not headline and (tag in _MAYBE_ASIDE or not _MAYBE_ASIDE_WORDS.isdisjoint(words)):
                     around.append(maybe)
                     maybe = len(around) - 1
             own = ".".join([tag, *_PARTS.findall(kind)])
-            open_tags.append((tag, f"{path}/{own}", aside, maybe))
-    if not open_tags[-1][2]:
-        parts.append(html[position:])
+            opened[tag] += 1
+            open_tags.append((tag, f"{path}/{own}" if len(open_tags) < _MAX_DEPTH else path, aside, maybe))
+    if not open_tags[-1][2] and not adverts:
+        parts.append(html[position:-1])
     end_block()
     return _without_asides(blocks, within, around)
 
 
 def _without_asides(blocks: list[tuple[str, str, int]], within: list[int], around: list[int]) -> list[tuple[str, str, int]]:
-    """The blocks outside possible asides, and those in such that hold most of the page's running text."""
-    held = [0] * len(around)
-    for (_, text, linked), own in zip(blocks, within, strict=True):
-        held[own] += max(0, len(text) - 2 * linked)
+    """The blocks outside possible asides, or within the one that wraps the article and outside further ones.
+
+    The article is the text of article elements, else of the main element, else all running text.  A possible aside wraps
+    it if it holds over half of it, and ten times as much as stands outside all possible asides.
+    """
+    for tag in ("article", "main", ""):
+        beside = [0] * len(around)
+        for (path, text, linked), own in zip(blocks, within, strict=True):
+            if not tag or re.search(rf"/{tag}(?=[./]|$)", path):
+                beside[own] += max(0, len(text) - 2 * linked)
+        if any(beside):
+            break
+    held = list(beside)
+    inner: dict[int, list[int]] = {}
     for own in range(len(around) - 1, 0, -1):
         held[around[own]] += held[own]
-    kept = [True] * len(around)
-    for own in range(1, len(around)):
-        kept[own] = kept[around[own]] and 2 * held[own] > held[0]
-    return [block for block, own in zip(blocks, within, strict=True) if kept[own]]
+        inner.setdefault(around[own], []).append(own)
+    kept, at = {0}, 0
+    while at in inner:
+        widest = max(inner[at], key=lambda own: (held[own], -own))
+        if held[widest] <= max(10 * beside[at], held[at] / 2):
+            break
+        kept.add(at := widest)
+    return [block for block, own in zip(blocks, within, strict=True) if own in kept]
 
 
 def _enclosing(path: str) -> str:
@@ -134,17 +169,36 @@ def _enclosing(path: str) -> str:
 def best_container(blocks: list[tuple[str, str, int]]) -> tuple[str, float]:
     """The path whose element holds most running text, and how much; text half counts one level further up.
 
-    An article or main element around it takes its place.
+    An article or main element around it takes its place; else it grows to what belongs to it.
     """
     scores: dict[str, float] = {}
+    own: dict[str, int] = {}
     for path, text, linked in blocks:
         weight = max(0, len(text) - 2 * linked)
         holder = path.rpartition("/")[0] if path.rpartition("/")[2].split(".")[0] in _TEXT_TAGS else path
+        own[holder] = own.get(holder, 0) + weight
         scores[holder] = scores.get(holder, 0) + weight
         above = holder.rpartition("/")[0]
         scores[above] = scores.get(above, 0) + weight / 2
     path, score = max(scores.items(), key=lambda s: (s[1], s[0]), default=("", 0.0))
-    return _enclosing(path) or path, score
+    return _enclosing(path) or _grown(path, own), score
+
+
+def _grown(path: str, own: dict[str, int]) -> str:
+    """The outermost element around ``path`` that adds headlines or paragraphs of its own, or a section a quarter as long.
+
+    ``own`` has the running text that stands directly in each element.
+    """
+    grown = path
+    while path := path.rpartition("/")[0]:
+        parts: Counter[str] = Counter()
+        for holder, weight in own.items():
+            if holder.startswith(path + "/"):
+                parts[holder[len(path) + 1:].split("/")[0]] += weight
+        inside = parts.pop(grown[len(path) + 1:].split("/")[0], 0)
+        if own.get(path) or any(4 * weight >= inside for weight in parts.values()):
+            grown = path
+    return grown
 
 
 _TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td".split())

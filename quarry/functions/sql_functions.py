@@ -1,4 +1,4 @@
-"""SQL temporary functions for log cleaning, so SQL users can nest them like built-ins.
+"""SQL temporary functions for logs and page addresses, so SQL users can nest them like built-ins.
 
 They are SQL-bodied functions: Spark inlines their expressions into the
 plan, so they run inside whole-stage code generation with no Python worker.
@@ -30,3 +30,22 @@ def register_log_functions(spark: SparkSession) -> list[str]:
     for name, (params, ret, body) in LOG_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {ret} RETURN {body}")
     return list(LOG_FUNCTIONS)
+
+
+# The parameters of a page address: everything between its first '?' and the next '#', divided at '&'.
+_PIECES = r"filter(split(regexp_extract(url, '^[^?]*\\?([^#]*)', 1), '&'), p -> p <> '')"
+
+URL_PARAMETERS = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION url_parameters(url STRING)
+RETURNS ARRAY<STRUCT<name: STRING, value: STRING, first: BOOLEAN>>
+COMMENT 'Parameters of a page address, undecoded; first marks the first of a name. Select it in a subquery, then inline() gives one row each.'
+RETURN transform({_PIECES}, (p, i) -> named_struct(
+  'name', split_part(p, '=', 1),
+  'value', if(contains(p, '='), substr(p, instr(p, '=') + 1), ''),
+  'first', array_position(transform({_PIECES}, q -> split_part(q, '=', 1)), split_part(p, '=', 1)) = i + 1))
+"""
+
+
+def register_url_parameters(spark: SparkSession) -> None:
+    """Create (or replace) the SQL function ``url_parameters`` in the session."""
+    spark.sql(URL_PARAMETERS)

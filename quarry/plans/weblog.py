@@ -23,6 +23,7 @@ from quarry.functions.dates import strict_date
 from quarry.functions.logs import (
     ACCESS_LOG_FIELDS, access_log_fields, access_log_ok, access_log_pieces, blank_to_null, log_time,
 )
+from quarry.functions.sql_functions import register_url_parameters
 from quarry.operators.samples import row_draw
 from quarry.session import work_path
 from quarry.sources.tables import SCHEMAS, read_table
@@ -215,6 +216,28 @@ def attach_partition(spark: SparkSession, table: str, date: str, hour: str, loca
     spark.catalog.refreshTable(table)
 
 
+def attach_folders(spark: SparkSession, table: str, location: str, folders: list[tuple[str, str, str]]) -> DataFrame:
+    """A table over folders of tracking logs where they lie: ``folders`` has (date, hour, folder) for each delivery.
+
+    The table is created at the empty folder ``location`` if it doesn't exist.  No file is copied, moved or changed, attaching a
+    folder again changes nothing, and dropping the table leaves the files.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS['page_views']}) USING parquet PARTITIONED BY (date, hour) LOCATION '{location}'")
+    for start in range(0, len(folders), 500):
+        parts = " ".join(f"PARTITION (date = '{date}', hour = '{hour}') LOCATION '{folder}'" for date, hour, folder in folders[start:start + 500])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {parts}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def url_parameter_usage(views: DataFrame) -> DataFrame:
+    """How often each parameter of page addresses is used, on how many views, and with how many values."""
+    register_url_parameters(views.sparkSession)
+    return views.sparkSession.sql("""
+        SELECT name, count(*) AS uses, count_if(first) AS views, count(DISTINCT value) AS distinct_values
+        FROM (SELECT url_parameters(url) AS parameters FROM {views}) LATERAL VIEW inline(parameters) p GROUP BY name""", views=views)
+
+
 def read_partition(spark: SparkSession, table: str, date: str, hour: str) -> DataFrame:
     """Rows of one (date, hour) partition; the filter prunes every other folder."""
     return spark.table(table).where((F.col("date") == date) & (F.col("hour") == hour))
@@ -381,6 +404,10 @@ def checkout_funnel(views: DataFrame, patterns: tuple[str, ...] = FUNNEL) -> Dat
 # --- jobs over a data folder -------------------------------------------------
 
 
+def run_url_parameter_usage(spark: SparkSession, root: str) -> DataFrame:
+    return url_parameter_usage(_views(spark, root))
+
+
 def run_host_capacity_plan(spark, root):
     return host_capacity(read_table(spark, root, "access_logs"))
 
@@ -574,3 +601,10 @@ n AS (SELECT 1 stage, '%/item%' pattern, count(*) visitors FROM a UNION ALL SELE
   UNION ALL SELECT 3, '%/order/confirm%', count(*) FROM c UNION ALL SELECT 4, '%/order/pay%', count(*) FROM d)
 SELECT *, visitors / nullif(lag(visitors) OVER (ORDER BY stage), 0) AS share FROM n
 """
+
+URL_PARAMETER_USAGE_SQL = r"""
+WITH v AS (SELECT row_number() OVER () AS n, url FROM page_views WHERE contains(url, '?')),
+p AS (SELECT n, unnest(string_split(string_split(url[strpos(url, '?') + 1:], '#')[1], '&')) AS piece FROM v),
+q AS (SELECT n, string_split(piece, '=')[1] AS name, CASE WHEN contains(piece, '=') THEN piece[strpos(piece, '=') + 1:] ELSE '' END AS value FROM p WHERE piece <> '')
+SELECT name, count(*) AS uses, count(DISTINCT n) AS views, count(DISTINCT value) AS distinct_values FROM q GROUP BY name
+"""

@@ -3,13 +3,14 @@
 import pytest
 
 from oracle import assert_same, data_dir
-from quarry.plans import messages, slowlog, visits
+from quarry.plans import messages, slowlog, visits, weblog
 from quarry.sources.tables import read_table
 
 CASES = [
     (visits.run_visitor_sessions, visits.VISITOR_SESSIONS_SQL),
     (visits.run_visitor_retention, visits.VISITOR_RETENTION_SQL),
     (visits.run_payment_attribution, visits.PAYMENT_ATTRIBUTION_SQL),
+    (weblog.run_url_parameter_usage, weblog.URL_PARAMETER_USAGE_SQL),
     (messages.run_last_action_before_event, messages.LAST_ACTION_BEFORE_EVENT_SQL),
     (slowlog.run_slow_query_overlaps, slowlog.SLOW_QUERY_OVERLAPS_SQL),
 ]
@@ -39,3 +40,27 @@ def test_views_add_up(spark, sf001):
     views = read_table(spark, sf001, "page_views")
     counted = visits.timed_views(views).where("url <> ''").count()
     assert visits.visitor_sessions(views.union(views)).selectExpr("sum(views) n").first().n == counted
+
+
+def test_url_parameters(spark):
+    # Addresses made up for the test.
+    urls = ["/a?x=1&x=2&&y&=z#x=3?x=4", "/b#?no", "/c?x=1=2?q", "/d", "", None, "/e?", "/f?X=%20"]
+    found = weblog.url_parameter_usage(spark.createDataFrame([(u,) for u in urls], "url string"))
+    assert {tuple(r) for r in found.collect()} == {("x", 3, 2, 3), ("y", 1, 1, 1), ("", 1, 1, 1), ("no", 1, 1, 1), ("X", 1, 1, 1)}
+
+
+def test_attached_folders_stay_as_they_are(spark, tmp_path):
+    import os
+
+    # Two deliveries made up for the test.
+    folders = []
+    for hour, rows in (("07", 3), ("23", 2)):
+        folder = str(tmp_path / f"delivery {hour}")
+        spark.range(rows).selectExpr("cast(id AS string) id", "'' url", "cast(null AS string) referer", "'g' guid", "'1' province_id", "'t' track_time").write.parquet(folder)
+        folders.append(("20260301", hour, folder))
+    before = {f: os.stat(os.path.join(d, f)).st_mtime_ns for _, _, d in folders for f in os.listdir(d)}
+    for _ in range(2):
+        table = weblog.attach_folders(spark, "attached_test_logs", str(tmp_path / "table"), folders)
+    assert table.count() == 5 and weblog.read_partition(spark, "attached_test_logs", "20260301", "07").count() == 3
+    spark.sql("DROP TABLE attached_test_logs")
+    assert {f: os.stat(os.path.join(d, f)).st_mtime_ns for _, _, d in folders for f in os.listdir(d)} == before

@@ -5,6 +5,7 @@ rare ones become seeds.  Texts that hold a seed are aligned with the seed's item
 (Smith-Waterman over words) around the place of the match.  A text counts as
 contaminated by an item if the alignment reaches a given share of the score of
 a full copy, or the score of a long verbatim excerpt, whatever the item's length.
+Of short items nearly everything must match: they share common phrases with any text.
 
 Both passes over the corpus are scans: training texts are never shuffled.  Test
 items are taken in blocks of bounded size, one pair of scans per block.
@@ -26,12 +27,19 @@ from quarry.sources.tables import read_table
 SEED_WORDS = 4
 MIN_SCORE = 0.5
 EXCERPT_WORDS = 30  # an alignment as good as this many copied words counts for items of any length
+PHRASE_WORDS = 8  # an alignment worth fewer copied words may be a common phrase
+SHORT_SHARE = 0.9  # share of an item that is hardly longer than a phrase
 # Test-item characters searched for at once; this bounds what is sent to every task.
 BLOCK_CHARS = 20_000_000
 
 _MATCHES = "array<struct<item_id:{0},score:double,first_word:int,end_word:int>>"
 
 
+def needed_score(words: int, min_score: float) -> float:
+    """The share of a full copy's score that tells a leaked item of so many words from a common phrase."""
+    return min(max(min_score, min(PHRASE_WORDS / words, SHORT_SHARE)), EXCERPT_WORDS / words)
+
+
 class ItemIndex(GramIndex):
     """Word 4-grams of a block of test items; travels to the tasks inside the functions that use it."""
 
@@ -71,7 +79,7 @@ class ItemIndex(GramIndex):
                 score, first, end = local_alignment(query, words[low:high])
                 if score / (MATCH * len(query)) > best[0]:
                     best = score / (MATCH * len(query)), low + first, low + end
-            if best[0] >= min(min_score, EXCERPT_WORDS / len(query)):
+            if best[0] >= needed_score(len(query), min_score):
                 found.append((self.item_ids[item], *best))
         return found
 

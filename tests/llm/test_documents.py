@@ -126,6 +126,15 @@ def test_long_excerpts_of_test_items(spark):
     assert set(found) == {1, 2} and 0.39 < found[1] < 0.42
 
 
+def test_common_phrases_are_no_short_test_items(spark):
+    # A question and texts made up for the test.
+    tests = spark.createDataFrame([(1, "What is the capital of France in Europe?")], "item_id long, text string")
+    texts = ["He asked what is the capital of a firm.", "Quiz: what is the capital of France in Europe? Paris.", "What is the capital of France, in Western Europe?"]
+    found = decontamination.contaminated(spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOC), tests)
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+    assert [decontamination.needed_score(n, 0.5) for n in (4, 8, 10, 16, 60, 300)] == [0.9, 0.9, 0.8, 0.5, 0.5, 0.1]
+
+
 def test_license_notices(spark):
     rows = [(1, "Some text.\nReleased under the  MIT license"), (2, None), (3, "released the MIT"), (4, prose(200)), (5, ""),
             (6, licenses.TEMPLATES["MIT"].replace("including without limitation", "without limit") + " All rights reserved.")]

@@ -2,8 +2,7 @@
 
 Degrees and pair weights are grouped counts with map-side partial
 aggregation, so a vertex with a huge degree costs one partial row per task.
-Vertex attributes reach the edges through joins; the vertex table is
-broadcast only behind a size check.
+Vertex attributes reach the edges through joins, which Spark plans by size.
 """
 
 from __future__ import annotations

@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: joins with size-checked broadcast, cell-log replay, hierarchy walks,
+"""Reusable DataFrame operators: joins, cell-log replay, hierarchy walks,
 dense ids, graph helpers, keyed snapshot diffs and mergeable user aggregates."""

@@ -10,7 +10,7 @@ reduce them to one row per order with a partial/final aggregate; the join to
 headers then shuffles only the headers, because the aggregate's output is
 already hash-partitioned on the order number.  Per-item reports join the lines
 as they are (one shuffle) and sum per (year, item) with partial sums.  The calendar is a
-fixed date dimension (one row per day) and is broadcast behind a size check.
+fixed date dimension (one row per day) and small enough for Spark to broadcast.
 Per-year maxima are computed as a small grouped table and joined back, never
 as a window partitioned by year, so no task ever holds a whole year.
 """

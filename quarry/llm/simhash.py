@@ -45,12 +45,6 @@ def text_fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(counts * 2 > len(shingles)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, fp)`` of every row, ``fp`` a signed 64-bit number; a text without words has 0."""
-    simhash = text_function(lambda: lambda text: (text_fingerprint(text),), fp="long")
-    return docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col))["fp"].alias("fp"))
-
-
 def near_links(distinct_fps: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the fingerprints within two bits of each other.
 
@@ -71,6 +65,19 @@ def near_links(distinct_fps: DataFrame) -> DataFrame:
     return pairs.where(F.bit_count(F.expr("a ^ b")) <= MAX_BITS)
 
 
+def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row's ``doc_id``, ``text_hash`` and ``fp`` with ``first``, the smallest id and text hash of its group."""
+    simhash = text_function(lambda: lambda text: (text_fingerprint(text),), fp="long")
+    rows = cut_lineage(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                                   simhash(F.col(text_col))["fp"].alias("fp")))
+    known = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    distinct = cut_lineage(rows.groupBy("fp").agg(F.min(known).alias("first")))
+    parts = connected_components(near_links(distinct.select("fp"))).withColumnRenamed("node", "fp")
+    labelled = distinct.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    least = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(labelled.select("fp", "component").join(least, "component").select("fp", "first"), "fp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row's ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -80,28 +87,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are copies of each other; repeated rows each return; a null id returns
     with its group's smallest id, or null if the group has none.
     """
-    rows = cut_lineage(fingerprints(docs, id_col, text_col))
-    distinct = cut_lineage(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    parts = connected_components(near_links(distinct)).withColumnRenamed("node", "fp")
-    labelled = distinct.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(least, "component").select("fp", "component_id")
-    return rows.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return _groups(docs, id_col, text_col).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without all but the smallest id of each near-duplicate group.
+    """The rows of ``docs`` without all but one text of each near-duplicate group: that of the smallest id.
 
-    Repeated rows of one id count as one document.  Rows without an id can't
-    be told apart by it and stay.
+    Fully repeated texts of one id count as one document.  Different texts under
+    one id are documents of their own.  Rows without an id can't be told apart by
+    it and stay.
     """
-    dropped = (near_duplicates(docs, id_col, text_col).where(F.col("doc_id") != F.col("component_id"))
-               .select(F.col("doc_id").alias(id_col)).distinct())
-    lone = free_name(docs, "lone_row")
-    kept = docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    text_hash, lone = free_name(docs, "text_hash"), free_name(docs, "lone_row")
+    dropped = (_groups(docs, id_col, text_col).where(F.struct("doc_id", "text_hash") != F.col("first"))
+               .where("doc_id is not null").select(F.col("doc_id").alias(id_col), F.col("text_hash").alias(text_hash)).distinct())
+    kept = docs.withColumn(text_hash, F.xxhash64(text_col)).join(dropped, [id_col, text_hash], "left_anti")
     return (kept.withColumn(lone, F.when(F.col(id_col).isNull(), F.monotonically_increasing_id()))
-            .dropDuplicates([id_col, lone]).drop(lone))
+            .dropDuplicates([id_col, text_hash, lone]).select(*docs.columns))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

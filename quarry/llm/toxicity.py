@@ -1,13 +1,15 @@
 """Toxicity of whole texts by a weighted pattern grammar over clauses.
 
-Words are first read as symbols: abuse, threat, target ("you", "they"),
-negation and reported speech.  Abusive word stems are learned from labelled
+Words are first read as symbols: abusive, violent, target ("you", "they"),
+negation and report ("said").  Abusive word stems are learned from labelled
 texts, because inflected and compounded insults share their beginnings; the
-other symbols are short word lists.  Small transducers then rewrite the symbols
-of one clause at a time: negation marks the abuse in its reach, reported speech
-marks the rest of the clause, and a target nearby strengthens an abuse or
-threat.  What comes out is a matched pattern per clause, not a list of words.
-Pattern weights are fitted by logistic regression around a plausible start.
+other symbols are short word lists.  Five transducers then rewrite the symbols
+of one clause: two turn abusive and violent words into insults and threats, one
+marks those near a target, one those that are negated and one those in reported
+speech.  They are composed into two tables, one that reads a clause from its end,
+because a target may also follow the insult, and one that reads it from its start.
+What comes out is a matched pattern per clause, not a list of words.  Pattern
+weights are fitted by logistic regression around a plausible start.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,12 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import free_name, text_function
+from quarry.llm.transducers import rewriting, rewriting_after
 from quarry.sources.tables import read_table
 
 THRESHOLD = 0.3
 # Labelled texts that the grammar is fitted on: those with the smallest hash of their id.
 TRAINING_TEXTS = 20_000
-MAX_STEMS = 20_000
 _STEM_LENGTHS = (4, 5, 6, 8, 20)
 _NEGATION_REACH = 3
 _TARGET_REACH = 4
@@ -53,6 +55,25 @@ PATTERNS = {
 _NAMES = list(PATTERNS)
 _START = np.array([-3.0, *PATTERNS.values(), 0.5])
 
+SYMBOLS = ["other", "abusive", "violent", "target", "negation", "report", *PATTERNS]
+_OTHER, _ABUSIVE, _VIOLENT, _TARGET, _NEGATION, _REPORT = range(6)
+_FIRST_PATTERN = 6
+INSULT = rewriting(SYMBOLS, {"abusive": "abuse"})
+THREAT = rewriting(SYMBOLS, {"violent": "threat"})
+TARGETED = rewriting_after(SYMBOLS, "target", _TARGET_REACH, {"abuse": "abuse_at_target", "threat": "threat_at_target"})
+NEGATED = rewriting_after(SYMBOLS, "negation", _NEGATION_REACH, {
+    "abuse": "abuse_negated", "abuse_at_target": "abuse_negated", "threat": "threat_negated", "threat_at_target": "threat_negated"})
+REPORTED = rewriting_after(SYMBOLS, "report", None, {
+    name: name.split("_")[0] + "_reported" for name in PATTERNS})
+FROM_END = INSULT.then(THREAT).then(TARGETED)
+FROM_START = TARGETED.then(NEGATED).then(REPORTED)
+
+
+def clause_patterns(symbols: Sequence[int]) -> list[int]:
+    """The symbols of a clause as the composed transducers rewrite them."""
+    marked = list(FROM_END.run(reversed(symbols)))
+    return list(FROM_START.run(reversed(marked)))
+
 
 def stem_candidates(word: str) -> set[str]:
     """The beginnings of a word that can stand for it in the lexicon."""
@@ -65,41 +86,34 @@ class Grammar:
     def __init__(self, stems: dict[str, float], weights: np.ndarray = _START) -> None:
         self.stems = stems
         self.weights = weights
-        self._memo: dict[str, float] = {}
+        self._memo: dict[str, tuple[int, float]] = {}
 
-    def _abuse(self, word: str) -> float:
-        strength = self._memo.get(word)
-        if strength is None:
-            known = [self.stems[word[:n]] for n in reversed(_STEM_LENGTHS) if word[:n] in self.stems]
+    def _read(self, word: str) -> tuple[int, float]:
+        """A word's symbol, and its strength if it is abusive or violent."""
+        read = self._memo.get(word)
+        if read is None:
             if len(self._memo) > 500_000:
                 self._memo.clear()
-            strength = self._memo[word] = known[0] if known else 0.0
-        return strength
-
-    def _clause(self, words: list[str]) -> Iterator[tuple[str, float]]:
-        """Run the clause's symbols through the transducers; yields patterns with their strength."""
-        negated_until, reported = -1, False
-        targets = [i for i, w in enumerate(words) if w in TARGETS]
-        for i, word in enumerate(words):
-            if word in NEGATIONS:
-                negated_until = i + _NEGATION_REACH
-            elif word in REPORTS:
-                reported = True
-            else:
-                strength = self._abuse(word)
-                kind = "abuse" if strength else "threat" if word in THREATS else None
-                if kind is None:
-                    continue
-                at_target = any(abs(i - t) <= _TARGET_REACH for t in targets)
-                state = ("_reported" if reported else "_negated" if i <= negated_until
-                         else "_at_target" if at_target else "")
-                yield kind + state, strength or 1.0
+            read = self._memo[word] = self._look_up(word)
+        return read
+
+    def _look_up(self, word: str) -> tuple[int, float]:
+        if word in NEGATIONS:
+            return _NEGATION, 0.0
+        if word in REPORTS:
+            return _REPORT, 0.0
+        for n in reversed(_STEM_LENGTHS):
+            if word[:n] in self.stems:
+                return _ABUSIVE, self.stems[word[:n]]
+        if word in THREATS:
+            return _VIOLENT, 1.0
+        return (_TARGET if word in TARGETS else _OTHER), 0.0
 
     def features(self, text: str) -> np.ndarray:
         """One, the damped sum of each pattern, and the share of clauses that matched."""
         sums = dict.fromkeys(_NAMES, 0.0)
         text = text.lower()
-        found = {w for w in set(_WORD.findall(text)) if w in THREATS or self._abuse(w)}
+        found = {w for w in set(_WORD.findall(text)) if self._read(w)[1]}
         matched = clauses = 0
         if found:
             for clause in _CLAUSE.split(text):
@@ -108,8 +122,10 @@ class Grammar:
                 if found.isdisjoint(words):
                     continue
                 matched += 1
-                for pattern, strength in self._clause(words):
-                    sums[pattern] += strength
+                symbols, strengths = zip(*map(self._read, words), strict=True)
+                for pattern, strength in zip(clause_patterns(symbols), strengths, strict=True):
+                    if pattern >= _FIRST_PATTERN:
+                        sums[SYMBOLS[pattern]] += strength
         return np.array([1.0, *(math.log1p(s) for s in sums.values()), matched / max(clauses, 1)])
 
     def score(self, text: str) -> float:
@@ -151,7 +167,7 @@ def _learn_stems(texts: DataFrame, n_toxic: int, n_all: int) -> dict[str, float]
     share = (F.col("t") + 0.1) / (F.col("n") + 0.2)
     gain = F.col("t") * F.log(share / rate) + (F.col("n") - F.col("t")) * F.log((1 - share) / (1 - rate))
     rows = (counts.where(F.col("t") >= 3).select("stem", share.alias("share"), gain.alias("gain"))
-            .where(f"share > {max(0.8, rate)} and gain > 6").orderBy(F.desc("gain"), "stem").limit(MAX_STEMS).collect())
+            .where(f"share > {max(0.8, rate)} and gain > 6").collect())  # bounded by the training texts
     return {r["stem"]: r["share"] for r in rows}
 
 

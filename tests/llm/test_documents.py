@@ -159,6 +159,13 @@ def test_license_variants():
         assert [found[0] for found in index.scan(f"Some words before. {text} Some words after.", licenses.MIN_COVERAGE)] == [name], text
 
 
+def test_near_duplicates_under_a_repeated_id(spark):
+    one, other = prose(80), prose(80)
+    rows = [(1, one, "s", "x"), (5, one, "s", "x"), (5, other, "s", "x"), (5, other, "s", "y"), (6, other.upper(), "s", "x")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOC)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (5, other)]
+
+
 def test_toxicity_on_held_out_labels(spark, sf001):
     root = f"{sf001.removesuffix('sf0.01')}sf0.1"
     scores = toxicity.run_toxicity(spark, root)
@@ -175,6 +182,47 @@ def test_toxicity_clauses():
     assert plain < said < grammar.score("You are a zorpling.") and grammar.score("You are not a zorpling.") < grammar.score("You zorp!")
 
 
+def test_clause_patterns_match_plain_rules():
+    index = toxicity.SYMBOLS.index
+    for _ in range(3000):
+        clause = [RNG.choice(["other", "other", "abusive", "violent", "target", "negation", "report"]) for _ in range(RNG.randrange(12))]
+        want = []
+        for i, symbol in enumerate(clause):
+            kind = {"abusive": "abuse", "violent": "threat"}.get(symbol)
+            if kind and "report" in clause[:i]:
+                kind += "_reported"
+            elif kind and "negation" in clause[max(0, i - 3):i]:
+                kind += "_negated"
+            elif kind and "target" in clause[max(0, i - 4):i + 5]:
+                kind += "_at_target"
+            want.append(kind or symbol)
+        assert [toxicity.SYMBOLS[s] for s in toxicity.clause_patterns([index(s) for s in clause])] == want
+
+
+@pytest.mark.parametrize("rule,clause,want", [
+    (toxicity.INSULT, "abusive violent other", "abuse violent other"),
+    (toxicity.THREAT, "abusive violent other", "abusive threat other"),
+    (toxicity.TARGETED, "abuse target other threat other other abuse", "abuse target other threat_at_target other other abuse"),
+    (toxicity.NEGATED, "abuse negation other abuse_at_target threat abuse", "abuse negation other abuse_negated threat_negated abuse"),
+    (toxicity.REPORTED, "abuse report other other other abuse threat_negated", "abuse report other other other abuse_reported threat_reported"),
+])
+def test_each_transducer(rule, clause, want):
+    assert [toxicity.SYMBOLS[s] for s in rule.run(map(toxicity.SYMBOLS.index, clause.split()))] == want.split()
+
+
+def test_composed_transducers_equal_a_chain():
+    chain = (toxicity.INSULT, toxicity.THREAT, toxicity.TARGETED, toxicity.NEGATED, toxicity.REPORTED)
+    composed = chain[0]
+    for rule in chain[1:]:
+        composed = composed.then(rule)
+    for _ in range(500):
+        symbols = [RNG.randrange(len(toxicity.SYMBOLS)) for _ in range(30)]
+        want = symbols
+        for rule in chain:
+            want = list(rule.run(want))
+        assert list(composed.run(symbols)) == want
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (None, 1), (2, None)]])
 def test_toxicity_without_useful_labels(spark, labels):
     docs = spark.createDataFrame([(1, "some text", "s", "x"), (None, None, "s", "x"), (3, "", None, "x")], DOC)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import date_dimension
 from quarry.functions.sql_functions import register_log_functions
-from quarry.operators.aggregates import mean_merge, mean_reduce, mergeable_aggregate
+from quarry.operators.aggregates import mean_combine, mean_finish, mean_reduce, mergeable_aggregate
 from quarry.plans.weblog import parse_access_log
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -40,7 +40,7 @@ def mean_salary_by_dept(emp: DataFrame) -> DataFrame:
     """Mean non-null salary per department through a user-defined mergeable aggregate."""
     return mergeable_aggregate(
         emp, ["deptno"], "sal", "total double, n bigint", mean_reduce(["deptno"], "sal"),
-        mean_merge(["deptno"], "mean_sal"), "deptno bigint, mean_sal double",
+        mean_combine(["deptno"]), mean_finish(["deptno"], "mean_sal"), "deptno bigint, mean_sal double",
     )
 
 

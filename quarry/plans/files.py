@@ -92,9 +92,13 @@ def backup_and_restore(spark: SparkSession, source_view: str, base: str, suffix:
     return spark.table(twin)
 
 
-def export_sorted_by_key(df: DataFrame, folder: str, key: str, order: str, n: int = 4) -> None:
-    """Write ``df`` to at most ``n`` files: all rows of a key in one file, each file sorted by ``order``."""
-    df.repartition(n, key).sortWithinPartitions(order).write.mode("errorifexists").parquet(folder)
+def export_sorted_by_key(df: DataFrame, folder: str, key: str, order: str, n: int | None = None) -> None:
+    """Write ``df`` with all rows of a key in one file and each file sorted by ``order``.
+
+    ``n`` is the most files to write; without it their number follows the size of the data.
+    """
+    spread = df.repartition(n, key) if n else df.repartition(key)
+    spread.sortWithinPartitions(order).write.mode("errorifexists").parquet(folder)
 
 
 def last_digit_bucket(col: str, n: int) -> F.Column:
@@ -144,7 +148,7 @@ def run_table_backup_ctas(spark: SparkSession, root: str) -> DataFrame:
 
 def run_export_sorted_by_dept(spark: SparkSession, root: str) -> DataFrame:
     folder = work_path(spark, "staff_by_dept")
-    export_sorted_by_key(read_table(spark, root, "employees"), folder, "deptno", "empno")
+    export_sorted_by_key(read_table(spark, root, "employees"), folder, "deptno", "empno", 4)
     return spark.read.schema(SCHEMAS["employees"]).parquet(folder)
 
 

@@ -81,10 +81,16 @@ def score_with_total(features: DataFrame, centers: list[tuple[float, ...]]) -> t
     return scored.observe(total, F.sum("sq_dist").alias("total_sq_dist")), total
 
 
-def kmeans_visitors(features: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 42) -> DataFrame:
-    """k-means (k-means|| start) over the visitor features; per cluster its center, size and error."""
-    data = features.select("guid", array_to_vector("f").alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed).fit(data)
+def kmeans_visitors(features: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 42,
+                    starts: int = 5) -> DataFrame:
+    """k-means over the visitor features, the best of several starts; per cluster its center, size and error.
+
+    The features are computed once and kept for all starts.
+    """
+    data = features.select(array_to_vector("f").alias("features")).persist()
+    fits = [KMeans(k=k, maxIter=max_iter, seed=seed + i).fit(data) for i in range(starts)]
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    data.unpersist()
     centers = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     scored = score_fixed_centers(features, centers)
     stats = scored.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("sq_dist").alias("sse"))

@@ -1,14 +1,15 @@
 """Staff database jobs: departments, employees and their management links.
 
-Department tables are dimensions: they are joined by broadcast behind a size
-check, so the employee table is never shuffled for them and a department that
-holds a third of all staff causes no skew.  Grouped maxima are computed with
+Department tables are dimensions: Spark joins them by broadcast as long as they
+are small, and then a department that holds a third of all staff causes no skew.  Grouped maxima are computed with
 partial aggregation and joined back on (department, salary) instead of a
 window over a department.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -192,18 +193,13 @@ def check_employee_constraints(emp: DataFrame, dept: DataFrame) -> DataFrame:
 def column_selectivity(df: DataFrame) -> DataFrame:
     """Distinct non-null values over row count, for every column of ``df``.
 
-    One pass computes the row count and every column's exact distinct count.
+    Every column is counted by a query of its own that reads only that column, so
+    no row is repeated per column as one query with many distinct counts would do.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count_distinct(c).alias(c) for c in df.columns]
-    stats = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', `{c}`" for c in df.columns)
-    long = stats.selectExpr("__rows AS rows", f"stack({len(df.columns)}, {pairs}) AS (column_name, distinct_values)")
-    return long.select(
-        "column_name",
-        "rows",
-        F.col("distinct_values").cast("bigint"),
-        F.when(F.col("rows") > 0, F.col("distinct_values") / F.col("rows")).otherwise(F.lit(0.0)).alias("selectivity"),
-    )
+    stats = [df.agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+                    F.count_distinct(F.col(f"`{c}`")).alias("distinct_values")) for c in df.columns]
+    share = F.when(F.col("rows") > 0, F.col("distinct_values") / F.col("rows")).otherwise(F.lit(0.0))
+    return reduce(DataFrame.union, stats).withColumn("selectivity", share)
 
 
 def management_chain_depth(emp: DataFrame) -> DataFrame:

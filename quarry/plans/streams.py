@@ -33,25 +33,25 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, messages: DataFrame, out: str, ckpt: str) -> DataFrame:
-    S.changelog(J.running_word_count(messages), out, ckpt)
+    S.changelog(J.running_word_count(messages), out, ckpt, keys=["word"])
     return S.latest(spark, out, ["word"], ["count"])
 
 
 def windowed_word_count(spark: SparkSession, messages: DataFrame, out: str, ckpt: str, lateness: str = "2 days") -> DataFrame:
-    S.changelog(J.windowed_word_count(messages, lateness=lateness), out, ckpt)
+    S.changelog(J.windowed_word_count(messages, lateness=lateness), out, ckpt, keys=["window_start", "word"])
     return S.latest(spark, out, ["window_start", "word"], ["window_end", "count"]).select(
         "window_start", "window_end", "word", "count")
 
 
 def window_totals(spark: SparkSession, messages: DataFrame, out: str, ckpt: str, lateness: str = "2 days") -> DataFrame:
-    S.changelog(J.window_totals(messages, lateness=lateness), out, ckpt)
+    S.changelog(J.window_totals(messages, lateness=lateness), out, ckpt, keys=["window_start"])
     return S.latest(spark, out, ["window_start"], ["window_end", "messages", "words"])
 
 
 def blacklist_filter(spark: SparkSession, messages: DataFrame, out: str, ckpt: str,
                      blacklist: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Kept word counts and the total of removed occurrences (one row)."""
-    S.changelog(J.blacklist_counts(messages, blacklist), out, ckpt)
+    S.changelog(J.blacklist_counts(messages, blacklist), out, ckpt, keys=["word", "blacklisted"])
     final = S.latest(spark, out, ["word", "blacklisted"], ["count"])
     kept = final.where(~F.col("blacklisted")).select("word", "count")
     removed = final.where(F.col("blacklisted")).agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("removed"))
@@ -59,7 +59,7 @@ def blacklist_filter(spark: SparkSession, messages: DataFrame, out: str, ckpt: s
 
 
 def key_state(spark: SparkSession, messages: DataFrame, out: str, ckpt: str) -> DataFrame:
-    S.changelog(J.key_state(messages), out, ckpt)
+    S.changelog(J.key_state(messages), out, ckpt, keys=["key"])
     return S.latest(spark, out, ["key"], ["messages", "words", "first_seen", "last_seen"])
 
 
@@ -81,7 +81,7 @@ def intercept(spark: SparkSession, messages: DataFrame, out: str, ckpt: str) ->
 def union_count(spark: SparkSession, root: str, out: str, ckpt: str) -> DataFrame:
     a = _messages(spark, root).where(F.col("topic") == "user-actions")
     b = _messages(spark, root).where(~F.col("topic").eqNullSafe(F.lit("user-actions")))
-    S.changelog(J.union_count(a, b), out, ckpt)
+    S.changelog(J.union_count(a, b), out, ckpt, keys=["topic"])
     return S.latest(spark, out, ["topic"], ["messages"])
 
 
@@ -91,7 +91,7 @@ def join_by_key(spark: SparkSession, messages: DataFrame, out: str, ckpt: str, l
 
 
 def window_join(spark: SparkSession, messages: DataFrame, out: str, ckpt: str, lateness: str = "2 days") -> DataFrame:
-    S.changelog(J.window_join_counts(messages, lateness=lateness), out, ckpt)
+    S.changelog(J.window_join_counts(messages, lateness=lateness), out, ckpt, keys=["window_end", "key"])
     return J.window_join_report(S.latest(spark, out, ["window_end", "key"], ["a_count", "b_count"]))
 
 

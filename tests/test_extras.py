@@ -2,10 +2,12 @@
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir, assert_same
+from quarry.operators import aggregates
 from quarry.plans import extras, weblog
 
 
@@ -40,6 +42,18 @@ def test_mean_with_one_huge_group(spark):
     assert got.keys() == expect.keys() and all(abs(got[k] - expect[k]) < 1e-9 for k in got)
 
 
+@pytest.mark.parametrize("held", [3, 50, 100_000])
+def test_task_ships_one_state_per_key(monkeypatch, held):
+    monkeypatch.setattr(aggregates, "HELD_STATES", held)
+    batches = [pd.DataFrame({"k": pd.array([i % 5, None], dtype="Int64"), "total": [1.0, 2.0], "n": [1, 1]}) for i in range(100)]
+    shipped = list(aggregates._folded(iter(batches), aggregates.mean_combine(["k"])))
+    if held > 12:
+        assert [len(s) for s in shipped] == [6]
+    else:  # more keys than can be held: several parts, nothing lost
+        assert len(shipped) > 1
+    assert sum(s["total"].sum() for s in shipped) == 300 and sum(s["n"].sum() for s in shipped) == 200
+
+
 def test_inventory_counts_files(spark, sf001):
     got = {r.folder.replace("file:", ""): (r.files, r.bytes) for r in extras.run_data_file_inventory(spark, sf001).collect()}
     expect = {}

@@ -43,10 +43,11 @@ def test_dense_ids_lower_explicit_keeps_counter(spark):
     assert got == [5, 6, 2, 7, 8]
 
 
-def test_sorted_export_layout(spark, sf001, tmp_path):
+@pytest.mark.parametrize("most", [4, None])
+def test_sorted_export_layout(spark, sf001, tmp_path, most):
     emp = read_table(spark, sf001, "employees")
     folder = str(tmp_path / "by_dept")
-    files.export_sorted_by_key(emp, folder, "deptno", "empno", 4)
+    files.export_sorted_by_key(emp, folder, "deptno", "empno", most)
     back = spark.read.parquet(folder).withColumn("f", F.input_file_name())
     per_dept = back.groupBy("deptno").agg(F.count_distinct("f").alias("n")).where("n > 1").count()
     assert per_dept == 0

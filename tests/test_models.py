@@ -37,7 +37,7 @@ def test_kmeans_laws(spark, sf001):
     by_cluster = {r.cluster: r.c for r in scored.groupBy("cluster").count().withColumnRenamed("count", "c").collect()}
     assert all(by_cluster.get(r.cluster, 0) == r.size for r in out)
     total = sum(r.sse for r in out)
-    best = min(sum(r.sse for r in models.kmeans_visitors(feats, seed=s).collect()) for s in range(3))
+    best = min(sum(r.sse for r in models.kmeans_visitors(feats, seed=s, starts=1).collect()) for s in range(10))
     assert total <= 1.05 * best
 
 

@@ -57,6 +57,25 @@ def test_running_count_survives_restart(spark, tmp_path):
     assert batches == 2
 
 
+def test_folded_log_equals_whole_log(spark, tmp_path):
+    import datetime as dt
+
+    from quarry.streaming import jobs as J
+    from quarry.streaming import sinks as S
+
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    for i in range(5):  # made-up messages, one delivery and one run each
+        _stage(spark, [("user-actions", 0, i, "u1", f"a w{i} w{i // 2}", dt.datetime(2026, 3, 1))], src, str(i))
+        S.changelog(J.running_word_count(folder_stream(spark, src, MSG)), out, ck, keys=["word"], fold_every=2)
+    assert [r.batch for r in spark.read.parquet(f"{out}-folds").orderBy("batch").collect()] == [1, 3]
+    log = spark.read.parquet(out)
+    assert log.select("batch_id").distinct().count() == 5
+    whole = {r.word: r.n for r in log.groupBy("word").agg(F.max_by("count", "batch_id").alias("n")).collect()}
+    assert {r.word: r["count"] for r in S.latest(spark, out, ["word"], ["count"]).collect()} == whole
+    S._fold(spark, out, ["word"], 3)  # a replayed batch
+    assert spark.read.parquet(f"{out}-folds").count() == 2
+
+
 def test_batch_counts_sum_to_word_count(spark, sf001):
     per_batch = streams.run_stream_batch_word_count(spark, sf001)
     total = per_batch.groupBy("word").agg(F.sum("count").alias("count"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import work_path
+from quarry.operators.ids import assign_dense_ids
 from quarry.operators.recommend import top_new_items
 from quarry.operators.samples import row_draw
 from quarry.sources.tables import read_table
@@ -178,23 +179,44 @@ def pair_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_short_ids(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with int columns ``u`` and ``i`` for users and items, because ALS takes only 32-bit ids.
+
+    Ids stay as they are if all of their column fit; otherwise each becomes its place among the sorted ids.
+    """
+    short = {"user_id": "u", "item_id": "i"}
+    too_long = pairs.agg(*[F.count_if(F.col(c).try_cast("int").isNull()).alias(c) for c in short]).first()
+    for column, name in short.items():
+        if too_long[column]:
+            ids = pairs.select(column).distinct().withColumn("wanted", F.lit(None).cast("long"))
+            places = assign_dense_ids(ids, [column], "wanted", name)
+            pairs = pairs.join(places.select(column, F.col(name).cast("int")), column)
+        else:
+            pairs = pairs.withColumn(name, F.col(column).cast("int"))
+    return pairs
+
+
 def train_als(pairs: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> ALSModel:
-    """Explicit-feedback ALS; ids must fit in 32-bit integers, as ALS requires."""
-    data = pairs.select(F.col("user_id").cast("int").alias("u"), F.col("item_id").cast("int").alias("i"), "rating")
+    """Explicit-feedback ALS over pairs with short ids."""
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="u", itemCol="i", ratingCol="rating", seed=seed)
-    return als.fit(data)
+    return als.fit(pairs.select("u", "i", "rating"))
 
 
 def als_predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    data = pairs.select("user_id", "item_id", "rating", F.col("user_id").cast("int").alias("u"),
-                        F.col("item_id").cast("int").alias("i"))
-    return model.transform(data).select("user_id", "item_id", "rating", F.col("prediction").cast("double"))
+    """Predictions for pairs with the short ids that the model was trained on."""
+    return model.transform(pairs).select("user_id", "item_id", "rating", F.col("prediction").cast("double"))
 
 
 def item_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
     """For every user, the ``k`` products they haven't rated that a factor model expects them to like best."""
-    model = train_als(pair_ratings(ratings))
-    return top_new_items(model.userFactors, model.itemFactors, ratings, k)
+    pairs = with_short_ids(pair_ratings(ratings))
+    model = train_als(pairs)
+
+    def factors(table: DataFrame, short: str, column: str) -> DataFrame:
+        ids = pairs.select(F.col(short).alias("id"), column).distinct()
+        return table.join(ids, "id").select(F.col(column).alias("id"), "features")
+
+    return top_new_items(factors(model.userFactors, "u", "user_id"), factors(model.itemFactors, "i", "item_id"), ratings, k)
 
 
 def run_item_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +275,7 @@ def run_decision_tree_slow_queries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_als_ratings(spark, root):
-    pairs = pair_ratings(read_table(spark, root, "ratings"))
+    pairs = with_short_ids(pair_ratings(read_table(spark, root, "ratings")))
     return als_predict(train_als(pairs), pairs)
 
 
@@ -262,7 +284,7 @@ def run_train_test_split(spark, root):
 
 
 def run_model_save_reload(spark: SparkSession, root: str) -> DataFrame:
-    pairs = pair_ratings(read_table(spark, root, "ratings"))
+    pairs = with_short_ids(pair_ratings(read_table(spark, root, "ratings")))
     model = train_als(pairs)
     path = work_path(spark, "als_model")
     model.write().save(path)

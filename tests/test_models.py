@@ -1,6 +1,7 @@
 """Model jobs: exact results against SQL where they exist, stated laws otherwise."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import data_dir, assert_same
 from quarry.plans import models
@@ -68,6 +69,23 @@ def test_als_beats_global_mean_and_reloads(spark, sf001):
     assert reload.count() == scored.count()
 
 
+@pytest.fixture(scope="module")
+def long_ids(spark, sf001, tmp_path_factory):
+    """A data folder whose ratings have user and item ids beyond 32 bits, and its distinct pairs."""
+    root = str(tmp_path_factory.mktemp("long_ids"))
+    ratings = read_table(spark, sf001, "ratings").where("user_id <= 40")
+    more = ratings.withColumns({"user_id": F.col("user_id") + 10**10, "item_id": F.col("item_id") - 10**11})
+    ratings.union(more).write.parquet(f"{root}/ratings.parquet")
+    return root, {(r.user_id, r.item_id) for r in ratings.union(more).collect()}
+
+
+def test_ratings_with_long_ids_are_predicted(spark, long_ids):
+    root, pairs = long_ids
+    scored = models.run_als_ratings(spark, root)
+    assert models.rmse_ratio(scored) <= 0.9
+    assert sorted((r.user_id, r.item_id) for r in scored.collect()) == sorted(pairs)
+
+
 def test_split_is_partition_of_input(spark, sf001):
     ratings = read_table(spark, sf001, "ratings")
     a = models.train_test_split(ratings, seed=5)

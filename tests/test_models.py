@@ -86,6 +86,12 @@ def test_ratings_with_long_ids_are_predicted(spark, long_ids):
     assert sorted((r.user_id, r.item_id) for r in scored.collect()) == sorted(pairs)
 
 
+def test_model_with_long_ids_reloads(spark, long_ids):
+    root, pairs = long_ids
+    rows = models.run_model_save_reload(spark, root).collect()
+    assert sorted((r.user_id, r.item_id) for r in rows) == sorted(pairs) and all(r.before == r.after for r in rows)
+
+
 def test_split_is_partition_of_input(spark, sf001):
     ratings = read_table(spark, sf001, "ratings")
     a = models.train_test_split(ratings, seed=5)

@@ -86,6 +86,14 @@ def test_ratings_with_long_ids_are_predicted(spark, long_ids):
     assert sorted((r.user_id, r.item_id) for r in scored.collect()) == sorted(pairs)
 
 
+def test_long_ids_get_recommendations(spark, long_ids):
+    root, pairs = long_ids
+    best = [(r.user_id, r.item_id) for r in models.run_item_recommendations(spark, root).collect()]
+    users, items = map(set, zip(*pairs))
+    assert len(set(best)) == len(best) == 10 * len(users)
+    assert {u for u, _ in best} == users and {i for _, i in best} <= items and not pairs & set(best)
+
+
 def test_model_with_long_ids_reloads(spark, long_ids):
     root, pairs = long_ids
     rows = models.run_model_save_reload(spark, root).collect()

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import free_name, text_function
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,9 +35,11 @@ MAX_REPEATED = 0.5
 TREES = 50
 TREE_ROWS = 256
 
-# Documents that the forest is drawn from, and labelled documents that set the threshold.
-SAMPLE_ROWS = 10_000
-LABELLED_ROWS = 10_000
+# Documents are dealt into groups of about this size, each with forests of its own; their scores are averaged.
+GROUP_ROWS = 10_000
+
+# Values of a statistic are told apart to this fraction of log(1 + value), so a score is a table of bounded size.
+CELLS = 10_000
 
 # A threshold must reject this many more documents labelled bad than good, a good one counting as 20.
 MIN_GAIN = 3
@@ -86,7 +89,10 @@ class IsolationForest:
         self.rows = min(len(values), TREE_ROWS)
         self.steps = math.ceil(math.log2(TREE_ROWS))
         nodes: list[list[float]] = []
-        self.roots = [self._grow(random.choice(values, self.rows, replace=False), 0, random, nodes) for _ in range(TREES)]
+        # Every value comes into some tree before any comes into a second one.
+        trees = max(TREES, math.ceil(len(values) / self.rows))
+        dealt = np.concatenate([random.permutation(values) for _ in range(math.ceil(trees * self.rows / len(values)))])
+        self.roots = [self._grow(dealt[i * self.rows:(i + 1) * self.rows], 0, random, nodes) for i in range(trees)]
         split, low, high, length = zip(*nodes)
         self.split, self.length = np.array(split), np.array(length)
         self.low, self.high = np.array(low, dtype=int), np.array(high, dtype=int)
@@ -108,30 +114,21 @@ class IsolationForest:
             for _ in range(self.steps):
                 at = np.where(values <= self.split[at], self.low[at], self.high[at])
             total += self.length[at]
-        return 2.0 ** (-total / TREES / usual_depth(self.rows))
+        return 2.0 ** (-total / len(self.roots) / usual_depth(self.rows))
 
 
-def thresholds(scores: dict[str, np.ndarray], good: np.ndarray) -> dict[str, float]:
-    """By statistic, the score above which a document is rejected; statistics that catch nothing are left out.
+def best_limit(counts: pd.DataFrame) -> tuple[str, float] | None:
+    """The statistic that tells bad from good best and the score above which it rejects, or None if none catches enough.
 
-    The statistic that tells bad from good best comes first, and the next ones see only what it lets pass.
+    ``counts`` has ``rate``, ``score``, and the number of ``good`` and ``bad`` labelled documents with that score.
     """
-    found: dict[str, float] = {}
-    left = np.ones(len(good), dtype=bool)
-    while True:
-        best = (MIN_GAIN, "", 0.0)
-        for name in scores.keys() - found.keys():
-            order = np.argsort(-scores[name][left], kind="stable")
-            ranked = scores[name][left][order]
-            gain = np.cumsum(np.where(good[left][order], -GOOD_WEIGHT, 1))
-            gain[:-1][ranked[:-1] == ranked[1:]] = -1  # equal scores are rejected together
-            if len(gain) > 1 and gain[:-1].max() >= best[0]:
-                last = int(gain[:-1].argmax())
-                best = max(best, (int(gain[last]), name, float(ranked[last] + ranked[last + 1]) / 2))
-        if not best[1]:
-            return found
-        found[best[1]] = best[2]
-        left &= scores[best[1]] <= best[2]
+    best = (MIN_GAIN, "", 0.0)
+    for rate, rows in counts.groupby("rate"):
+        gain = (rows["bad"] - GOOD_WEIGHT * rows["good"]).groupby(rows["score"]).sum().sort_index(ascending=False).cumsum()
+        if len(gain) > 1 and gain.iloc[:-1].max() >= best[0]:
+            last = int(gain.iloc[:-1].argmax())
+            best = max(best, (int(gain.iloc[last]), rate, float(gain.index[last] + gain.index[last + 1]) / 2))
+    return best[1:] if best[1] else None
 
 
 def with_statistics(docs: DataFrame, name: str) -> DataFrame:
@@ -145,39 +142,66 @@ def base_failed(statistics: Column) -> Column:
     return (statistics["n_words"] < MIN_WORDS) | (statistics["n_repeat_words"] > MAX_REPEATED * statistics["n_words"])
 
 
-def fit_forests(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[IsolationForest, float]]:
-    """By statistic, a forest over a sample of the documents and the score above which one is unusual.
+def cells(statistics: Callable[[str], Column]) -> Column:
+    """A struct of the cell that each rate of a document falls into."""
+    return F.struct(*[F.round(F.log1p(statistics(rate)) * CELLS).cast("int").alias(rate) for rate in RATES])
+
+
+def cell_scores(rows: DataFrame) -> pd.DataFrame:
+    """How unusual each cell of each rate is (``rate``, ``cell``, ``score``), by forests over all ``rows``."""
+    present = rows.agg(*[F.collect_set(F.col("cells")[rate]).alias(rate) for rate in RATES]).first()
+    present = {rate: np.sort(np.array(present[rate], dtype=int)) for rate in RATES}
+    groups = rows.count() // GROUP_ROWS + 1
+
+    def score(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["doc_id", *RATES])  # the forests don't depend on the order of the table
+        return pd.concat([pd.DataFrame({"rate": rate, "cell": at, "score": IsolationForest(group[rate].to_numpy()).score(np.expm1(at / CELLS))})
+                          for rate, at in present.items()])
+
+    grouped = rows.select("doc_id", *RATES).groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    scores = grouped.applyInPandas(score, "rate string, cell int, score double")
+    return scores.groupBy("rate", "cell").agg(F.round(F.avg("score"), 9).alias("score")).toPandas()
+
+
+def fit_forests(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
+    """By statistic, the cells in which a document is unusual, from all documents and all labels.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 is good).  Documents that fail
-    the fixed rules take no part.  Without labels of both kinds there are no forests.
+    the fixed rules take no part.  The statistic that tells bad from good best comes first, and the next ones see only
+    what it lets pass; statistics that catch nothing are left out.
     """
-    def some(ids: DataFrame, n: int) -> DataFrame:
-        return ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-
+    rows = with_statistics(docs.where("doc_id is not null").select("doc_id", "text"), "s").where(~base_failed(F.col("s")))
+    rows = cut_lineage(rows.select("doc_id", *[F.col("s")[rate].alias(rate) for rate in RATES], cells(lambda rate: F.col("s")[rate]).alias("cells")))
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    labelled = some(good.select("doc_id"), LABELLED_ROWS).join(good, "doc_id")
-    chosen = some(docs.select("doc_id"), SAMPLE_ROWS).withColumn("drawn", F.lit(True)).join(labelled, "doc_id", "full")
-    rows = with_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "s").where(~base_failed(F.col("s")))
-    rows = rows.select("doc_id", "drawn", "good", *[F.col("s")[rate].alias(rate) for rate in RATES]).toPandas()
-    rows = rows.sort_values(["doc_id", *RATES])  # the forests don't depend on the order of the table
-    drawn, known = rows[rows["drawn"].eq(True)], rows[rows["good"].notna()]
-    if not len(drawn) or not len(known):
+    left = cut_lineage(rows.join(good, "doc_id").select("cells", "good"))
+    if left.isEmpty():
         return {}
-    forests = {rate: IsolationForest(drawn[rate].to_numpy()) for rate in RATES}
-    scores = {rate: forest.score(known[rate].to_numpy()) for rate, forest in forests.items()}
-    return {rate: (forests[rate], limit) for rate, limit in thresholds(scores, known["good"].to_numpy(dtype=bool)).items()}
+    scores = cell_scores(rows)
+    found: dict[str, np.ndarray] = {}
+    while True:
+        each = F.explode(F.array(*[F.struct(F.lit(rate).alias("rate"), F.col("cells")[rate].alias("cell")) for rate in RATES if rate not in found]))
+        counts = left.select(each.alias("c"), "good").groupBy("c.rate", "c.cell").agg(
+            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas()
+        best = best_limit(counts.merge(scores, on=["rate", "cell"]))
+        if not best:
+            return found
+        rate, limit = best
+        found[rate] = scores["cell"][(scores["rate"] == rate) & (scores["score"] > limit)].to_numpy()
+        if len(found) == len(RATES):
+            return found
+        left = left.where(unusual({rate: found[rate]})("cells").isNull())
 
 
-def unusual(forests: dict[str, tuple[IsolationForest, float]]) -> Callable[[Column], Column]:
-    """A function of the statistics column that names the first statistic in which a document is unusual, or null."""
+def unusual(found: dict[str, np.ndarray]) -> Callable[[Column | str], Column]:
+    """A function of the cells column that names the first statistic in which a document is unusual, or null."""
 
     @F.pandas_udf("string")
     def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         for rows in batches:
-            found = pd.Series([None] * len(rows), dtype=object)
-            for rate, (forest, limit) in reversed(forests.items()):
-                found[forest.score(rows[rate].to_numpy()) > limit] = rate
-            yield found
+            names = pd.Series([None] * len(rows), dtype=object)
+            for rate, rejected in reversed(found.items()):
+                names[np.isin(rows[rate].to_numpy(), rejected)] = rate
+            yield names
 
     return name
 
@@ -192,7 +216,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     name = free_name(docs, "statistics")
     forests = fit_forests(docs, labels)
     found = {count: F.col(name)[count] for count in COUNTS} | {
-        "base_failed": base_failed(F.col(name)), "unusual": unusual(forests)(F.col(name)) if forests else F.lit(None).cast("string")}
+        "base_failed": base_failed(F.col(name)), "unusual": unusual(forests)(cells(lambda rate: F.col(name)[rate])) if forests else F.lit(None).cast("string")}
     judged = with_statistics(docs, name).withColumns(found)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("unusual").isNull()).drop(name)
 

@@ -56,3 +56,22 @@ def test_isolated_values_have_short_paths():
     assert scores[0] < scores[1] < scores[2]
     alone = quality.IsolationForest(np.array([1.0])).score(np.array([1.0, 9.0]))
     assert alone[0] == alone[1]  # one row tells nothing about others
+
+
+def test_every_value_comes_into_a_tree(monkeypatch):
+    seen = set()
+    grow = quality.IsolationForest._grow
+    monkeypatch.setattr(quality.IsolationForest, "_grow", lambda self, values, *rest: seen.update(values.tolist()) or grow(self, values, *rest))
+    quality.IsolationForest(np.arange(20_000.0))
+    assert len(seen) == 20_000
+
+
+def test_all_labels_set_the_limits(spark, monkeypatch):
+    # Made-up documents; the few bad ones are spread over several groups of documents.
+    monkeypatch.setattr(quality, "GROUP_ROWS", 200)
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(300)]
+    rows = [(i, " ".join(rng.choice(words) + "$" * (i % 50 == 0) for _ in range(80)), "x", "y") for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 50 != 0)) for i in range(1000)], LABEL)
+    found = quality.judge_documents(spark.createDataFrame(rows, DOC), labels).where("NOT base_failed").collect()
+    assert len(found) > 500 and all(row.kept == (row.doc_id % 50 != 0) for row in found)

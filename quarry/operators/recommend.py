@@ -1,9 +1,11 @@
 """Best new items for every user from two factor tables.
 
-Users and items are cut into blocks by a hash of their id.  A task multiplies
-one user block with one item block, leaves out what the users know already and
-keeps each user's best few, so no table of all user-item scores is stored and
-no task holds more than two blocks and the known pairs between them.
+Users and items are cut into blocks by a hash of their id.  A task holds one
+user block, one item block and the known pairs between them.  It multiplies
+them in small tiles and carries each user's best few along, so that only
+scores which can still enter them are looked at.  Items come longest factor
+first: a user is done as soon as no shorter factor can reach a high enough
+score.
 """
 
 from __future__ import annotations
@@ -15,15 +17,75 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 2048
+# Users in a block; an item block has more rows, because every block pair gives k rows a user.
+ROWS_PER_BLOCK = 16_384
+ITEM_ROWS = 16
+# Known pairs in a user block, as a multiple of its users.
+KNOWN_ROWS = 64
+# Users and items in a tile, whose scores fit a core's cache.
+TILE = (256, 512)
+# Rounding of a scalar product, as a share of the product of both lengths.
+ROUNDING = 1e-12
 
 
-def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of each row's ``k`` largest finite scores, with all that equal the last of them."""
-    if scores.shape[1] > k:
-        least = np.partition(scores, -k, axis=1)[:, [-k]]
-        return np.nonzero((scores >= least) & np.isfinite(scores))
-    return np.nonzero(np.isfinite(scores))
+def _best_of_tile(users: np.ndarray, items: np.ndarray, lengths: np.ndarray, item_ids: np.ndarray, known: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User positions, item positions and scores of each user's ``k`` best unknown items, equal scores by smaller id.
+
+    ``items`` are sorted by ``lengths``, longest first; ``known`` has sorted numbers user position * items + item position.
+    """
+    n = len(users)
+    user_lengths = np.linalg.norm(users, axis=1)
+    best = (np.empty(0, int), np.empty(0, int), np.empty(0))
+    least, new, n_new = np.full(n, -np.inf), [], 0
+    active = np.arange(n)
+    for start in range(0, len(items), TILE[1]):
+        floor = least - ROUNDING * user_lengths * lengths[0]
+        in_reach = (user_lengths * lengths[start] >= floor)[active]
+        if not in_reach.all():
+            active = active[in_reach]
+            if not len(active):
+                break
+        scores = users[active] @ items[start:start + TILE[1]].T
+        u, i = np.divmod(np.flatnonzero(scores >= floor[active, None]), scores.shape[1])
+        u, i = active[u], i + start
+        if len(known):
+            pair = u * len(items) + i
+            fresh = known[np.minimum(np.searchsorted(known, pair), len(known) - 1)] != pair
+            u, i = u[fresh], i[fresh]
+        new.append((u, i, np.einsum("ij,ij->i", users[u], items[i])))
+        n_new += len(u)
+        if n_new > n * k or start + TILE[1] >= len(items):
+            best, least = _best_few([best, *new], item_ids, n, k)
+            new, n_new = [], 0
+    return _best_few([best, *new], item_ids, n, k)[0]
+
+
+def _best_few(found: list[tuple], item_ids: np.ndarray, n: int, k: int) -> tuple[tuple, np.ndarray]:
+    """The ``k`` best of all found per user, and the score of each user's last one (minus infinity for fewer)."""
+    u, i, score = map(np.concatenate, zip(*found))
+    order = np.lexsort((item_ids[i], -score, u))
+    u, i, score = u[order], i[order], score[order]
+    rank = np.arange(len(u)) - np.searchsorted(u, np.arange(n))[u]
+    least = np.full(n, -np.inf)
+    least[u[rank == k - 1]] = score[rank == k - 1]
+    return (u[rank < k], i[rank < k], score[rank < k]), least
+
+
+def _best(user_ids: np.ndarray, users: np.ndarray, item_ids: np.ndarray, items: np.ndarray, known_users: np.ndarray,
+          known_items: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best unknown items of a block for every user of a block."""
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    item_ids, items, lengths = item_ids[order], items[order], lengths[order]
+    at_user, at_item = pd.Index(user_ids).get_indexer(known_users), pd.Index(item_ids).get_indexer(known_items)
+    both = (at_user >= 0) & (at_item >= 0)
+    known = np.sort(at_user[both] * len(items) + at_item[both])
+    for start in range(0, len(users), TILE[0]):
+        tile = users[start:start + TILE[0]]
+        low, high = np.searchsorted(known, [start * len(items), (start + len(tile)) * len(items)])
+        u, i, score = _best_of_tile(tile, items, lengths, item_ids, known[low:high] - start * len(items), k)
+        yield pd.DataFrame({"user_id": user_ids[start + u], "item_id": item_ids[i], "score": score})
 
 
 def top_new_items(users: DataFrame, items: DataFrame, known: DataFrame, k: int = 10, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
@@ -33,8 +95,8 @@ def top_new_items(users: DataFrame, items: DataFrame, known: DataFrame, k: int =
     ``known`` has ``user_id`` and ``item_id``.  Output: ``user_id``, ``rank`` from 1, ``item_id``, ``score``; a user with fewer
     than ``k`` unknown items gets them all.
     """
-    user_blocks = users.count() // rows_per_block + 1
-    item_blocks = items.count() // rows_per_block + 1
+    user_blocks = max(users.count(), known.count() // KNOWN_ROWS) // rows_per_block + 1
+    item_blocks = items.count() // (rows_per_block * ITEM_ROWS) + 1
 
     def block(id_col: str, blocks: int) -> Column:
         return F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(blocks))
@@ -56,14 +118,11 @@ def top_new_items(users: DataFrame, items: DataFrame, known: DataFrame, k: int =
         for batch in batches:
             for row in batch.itertuples(index=False):
                 user_ids, item_ids = np.asarray(row.user_ids), np.asarray(row.item_ids)
-                scores = (np.asarray(row.user_factors, dtype=float).reshape(len(user_ids), -1)
-                          @ np.asarray(row.item_factors, dtype=float).reshape(len(item_ids), -1).T)
-                if row.known_users is not None:
-                    at_user, at_item = pd.Index(user_ids).get_indexer(row.known_users), pd.Index(item_ids).get_indexer(row.known_items)
-                    both = (at_user >= 0) & (at_item >= 0)
-                    scores[at_user[both], at_item[both]] = -np.inf
-                u, i = _best(scores, k)
-                yield pd.DataFrame({"user_id": user_ids[u], "item_id": item_ids[i], "score": scores[u, i]})
+                yield from _best(
+                    user_ids, np.asarray(row.user_factors, dtype=float).reshape(len(user_ids), -1),
+                    item_ids, np.asarray(row.item_factors, dtype=float).reshape(len(item_ids), -1),
+                    np.asarray([] if row.known_users is None else row.known_users, dtype=np.int64),
+                    np.asarray([] if row.known_items is None else row.known_items, dtype=np.int64), k)
 
     # Blocks are few and heavy: each becomes a task of its own.
     tasks = min(user_blocks * item_blocks, 10_000)

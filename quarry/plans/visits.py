visitor_sessions: build visits with two shuffles instead of four

Symptom: the job wrote 417 MB of shuffle data for 64 MB of page views (1,522,500 rows), and read as much back.
Evidence: four shuffles in a row, by whole row, visitor and second, visitor and day, and visitor; each carried nearly every view again, and the visits of a day and of a visitor were sorted twice.
Fix: views are dealt out once by visitor and hour, which serves the search for repeated rows, the counts per second and the visits within an hour; only these visits are then shuffled by visitor. Joined visits are read off their first and last row, so rows stay in order of time and need no second sort.
Effect: at 1 GB of input CPU 583 -> 457 s, shuffle 4.30 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 2309 -> 1746 s, shuffle 26.07 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 7.27 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 604 -> 185 MB; with hot keys, at 1 GB of input CPU 531 -> 429 s, shuffle 3.75 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 185 MB.

@@ -1,8 +1,8 @@
 """Visitor jobs over the tracking log: visits, return rates, and the links that bring paying visitors.
 
-One crawler can hold a tenth of all rows.  Times have whole seconds, so a
-visitor's views are first counted per second: after that no visitor has more
-than 86,400 rows a day, and each of a visitor's days is a task of its own.
+One crawler can hold a tenth of all rows, so a visitor's views are dealt out by
+slices of time.  Only what a slice leaves, such as its visits or its last link,
+comes together by visitor.
 """
 
 from __future__ import annotations
@@ -16,10 +16,20 @@ from quarry.session import work_path
 from quarry.sources.tables import read_table
 
 
-def timed_views(views: DataFrame) -> DataFrame:
-    """Views with a visitor, a url and an exact time, as ``guid``, ``url`` and ``at``; repeated rows count once."""
-    known = views.where(F.col("guid").isNotNull() & F.col("url").isNotNull()).distinct()
-    return known.select("guid", "url", exact_time("track_time").alias("at")).where("at is not null")
+def timed_views(views: DataFrame, slice_unit: str | None = None) -> DataFrame:
+    """Views with a visitor, a url and an exact time, as ``guid``, ``url`` and ``at``; repeated rows count once.
+
+    With ``slice_unit`` they also have the start of their ``slice`` of time, and a visitor's views of one slice lie in
+    one task, sorted by time.  So one shuffle and one sort find the repeated rows and serve all work within a slice.
+    """
+    known = views.where(F.col("guid").isNotNull() & F.col("url").isNotNull())
+    timed = known.withColumn("at", exact_time("track_time")).where("at is not null").drop("track_time")
+    if not slice_unit:
+        return timed.distinct().select("guid", "url", "at")
+    sliced = timed.withColumn("slice", F.date_trunc(slice_unit, "at")).repartition("guid", "slice")
+    order = ["guid", "slice", "at"]
+    copies = Window.partitionBy(*order, *[c for c in sliced.columns if c not in order]).orderBy("at")
+    return sliced.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("guid", "url", "at", "slice")
 
 
 def _numbered(rows: DataFrame, keys: list[str], start: str, end: str, pause: str, name: str) -> DataFrame:
@@ -29,21 +39,35 @@ def _numbered(rows: DataFrame, keys: list[str], start: str, end: str, pause: str
     return rows.withColumn("_new", F.coalesce(new, F.lit(False)).cast("int")).withColumn(name, F.sum("_new").over(order)).drop("_new")
 
 
+def _joined(visits: DataFrame, keys: list[str], pause: str) -> DataFrame:
+    """Join visits with equal ``keys`` unless ``pause`` lies between the end of one and the start of the next.
+
+    Only the first and the last row of a joined visit are needed: the first has its start and ``entry_url``, the last
+    its end, and the running totals of both give its views.  The rows stay sorted by time throughout.
+    """
+    order = Window.partitionBy(*keys).orderBy("visit_start")
+    numbered = _numbered(visits, keys, "visit_start", "visit_end", pause, "visit")
+    ends = numbered.select(
+        "*", (~F.lag("visit").over(order).eqNullSafe(F.col("visit"))).alias("is_first"),
+        (~F.lead("visit").over(order).eqNullSafe(F.col("visit"))).alias("is_last"),
+        F.sum("views").over(order).alias("total")).where("is_first or is_last")
+
+    def of_last(column: str) -> F.Column:
+        return F.when(F.col("is_last"), F.col(column)).otherwise(F.lead(column).over(order))
+
+    joined = ends.withColumns({"visit_end": of_last("visit_end"), "views": of_last("total") - F.col("total") + F.col("views")})
+    return joined.where("is_first").select("guid", "visit_start", "visit_end", "views", "entry_url")
+
+
 def visitor_sessions(views: DataFrame, pause: str = "30 minutes") -> DataFrame:
     """Visits: a visitor's views with less than ``pause`` between each and the next.
 
-    Visits are built within each day and then joined where they meet at midnight.  ``pause`` is at least a minute, so
-    a day leaves at most 1,440 visits of a visitor to join.
+    Visits are built within each hour and then joined where they go on in the next one.  ``pause`` is at least a
+    minute, so an hour leaves at most 60 visits of a visitor to join.
     """
-    seconds = timed_views(views).where("url <> ''").groupBy("guid", "at").agg(F.count(F.lit(1)).alias("views"), F.min("url").alias("url"))
-    by_day = _numbered(seconds.withColumn("day", F.to_date("at")), ["guid", "day"], "at", "at", pause, "part")
-    parts = by_day.groupBy("guid", "day", "part").agg(
-        F.min("at").alias("visit_start"), F.max("at").alias("visit_end"), F.sum("views").alias("views"), F.min_by("url", "at").alias("url"))
-    visits = _numbered(parts, ["guid"], "visit_start", "visit_end", pause, "visit")
-    return visits.groupBy("guid", "visit").agg(
-        F.min("visit_start").alias("start"), F.max("visit_end").alias("visit_end"), F.sum("views").alias("views"),
-        F.min_by("url", "visit_start").alias("entry_url"),
-    ).select("guid", F.col("start").alias("visit_start"), "visit_end", "views", "entry_url")
+    seconds = timed_views(views, "hour").where("url <> ''").groupBy("guid", "slice", "at").agg(
+        F.col("at").alias("visit_start"), F.col("at").alias("visit_end"), F.count(F.lit(1)).alias("views"), F.min("url").alias("entry_url"))
+    return _joined(_joined(seconds, ["guid", "slice"], pause), ["guid"], pause)
 
 
 def daily_visits(visits: DataFrame) -> DataFrame:

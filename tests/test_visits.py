@@ -42,6 +42,24 @@ def test_views_add_up(spark, sf001):
     assert visits.visitor_sessions(views.union(views)).selectExpr("sum(views) n").first().n == counted
 
 
+def test_visits_are_shuffled_by_slice_and_by_visitor_only(spark, sf001):
+    plan = visits.visitor_sessions(read_table(spark, sf001, "page_views"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and plan.count(" Sort [") == 2
+
+
+def test_only_fully_equal_views_are_copies(spark):
+    # Views made up for the test: missing values, repeated ids, and copies that lie in different tasks.
+    ten, later = "2026-03-02 10:59:59", "2026-03-02 11:00:00"
+    rows = [("1", "/b", None, "v", "7", ten), ("1", "/b", None, "v", "7", ten), ("1", "/b", "7", "v", None, ten), (None, "/b", None, "v", "7", ten),
+            (None, "/b", None, "v", "7", ten), ("1", "/a", None, "v", "7", later), (None, None, None, "v", None, ten), ("2", "/a", None, None, None, ten),
+            ("3", "/a", None, "w", None, None), ("4", "/a", None, "w", None, "2026-03-02 10:00"), ("5", "/a", None, "", None, later)]
+    views = spark.createDataFrame(rows, "id string, url string, referer string, guid string, province_id string, track_time string").repartition(5)
+    found = {(r.guid, str(r.visit_start), str(r.visit_end), r.views, r.entry_url) for r in visits.visitor_sessions(views).collect()}
+    assert found == {("v", ten, later, 4, "/b"), ("", later, later, 1, "/a")}
+    assert visits.visitor_sessions(views.limit(0)).collect() == []
+    assert visits.timed_views(views).count() == visits.timed_views(views, "hour").count() == 5
+
+
 def test_url_parameters(spark):
     # Addresses made up for the test.
     urls = ["/a?x=1&x=2&&y&=z#x=3?x=4", "/b#?no", "/c?x=1=2?q", "/d", "", None, "/e?", "/f?X=%20"]

@@ -163,15 +163,15 @@ def cell_scores(rows: DataFrame) -> pd.DataFrame:
     return scores.groupBy("rate", "cell").agg(F.round(F.avg("score"), 9).alias("score")).toPandas()
 
 
-def fit_forests(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
+def fit_forests(docs: DataFrame, name: str, labels: DataFrame) -> dict[str, np.ndarray]:
     """By statistic, the cells in which a document is unusual, from all documents and all labels.
 
-    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 is good).  Documents that fail
-    the fixed rules take no part.  The statistic that tells bad from good best comes first, and the next ones see only
-    what it lets pass; statistics that catch nothing are left out.
+    ``docs`` has ``doc_id`` and its statistics under ``name``, ``labels`` has ``doc_id`` and ``quality`` (1 is good).
+    Documents that fail the fixed rules take no part.  The statistic that tells bad from good best comes first, and the
+    next ones see only what it lets pass; statistics that catch nothing are left out.
     """
-    rows = with_statistics(docs.where("doc_id is not null").select("doc_id", "text"), "s").where(~base_failed(F.col("s")))
-    rows = cut_lineage(rows.select("doc_id", *[F.col("s")[rate].alias(rate) for rate in RATES], cells(lambda rate: F.col("s")[rate]).alias("cells")))
+    rows = docs.where(F.col("doc_id").isNotNull() & ~base_failed(F.col(name)))
+    rows = cut_lineage(rows.select("doc_id", *[F.col(name)[rate].alias(rate) for rate in RATES], cells(lambda rate: F.col(name)[rate]).alias("cells")))
     good = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     left = cut_lineage(rows.join(good, "doc_id").select("cells", "good"))
     if left.isEmpty():
@@ -206,22 +206,26 @@ def unusual(found: dict[str, np.ndarray]) -> Callable[[Column | str], Column]:
     return name
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, without: tuple[str, ...] = ()) -> DataFrame:
     """The rows of ``docs`` with the quality rules' findings.
 
+    Every text is measured once: the rows are stored with their statistics, from which both the forests and the findings
+    come.  Columns named in ``without`` are left out and not stored, such as a text that isn't needed any more.
+
     New columns: the counts, ``base_failed``, ``unusual`` (the statistic that stands out, or null) and ``kept``.
     Columns of ``docs`` with these names are replaced.  A null text has no words.  Without labels of both kinds only
     the fixed rules decide.
     """
     name = free_name(docs, "statistics")
-    forests = fit_forests(docs, labels)
+    measured = cut_lineage(with_statistics(docs, name).drop(*without))
+    forests = fit_forests(measured, name, labels)
     found = {count: F.col(name)[count] for count in COUNTS} | {
         "base_failed": base_failed(F.col(name)), "unusual": unusual(forests)(cells(lambda rate: F.col(name)[rate])) if forests else F.lit(None).cast("string")}
-    judged = with_statistics(docs, name).withColumns(found)
+    judged = measured.withColumns(found)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("unusual").isNull()).drop(name)
 
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the quality rules for all documents."""
-    judged = judge_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    judged = judge_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"), without=("text",))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "unusual")

@@ -75,3 +75,16 @@ def test_all_labels_set_the_limits(spark, monkeypatch):
     labels = spark.createDataFrame([(i, int(i % 50 != 0)) for i in range(1000)], LABEL)
     found = quality.judge_documents(spark.createDataFrame(rows, DOC), labels).where("NOT base_failed").collect()
     assert len(found) > 500 and all(row.kept == (row.doc_id % 50 != 0) for row in found)
+
+
+def test_every_text_is_measured_once(spark, monkeypatch):
+    calls, measure = spark.sparkContext.accumulator(0), quality.rule_statistics
+    monkeypatch.setattr(quality, "rule_statistics", lambda text: calls.add(1) or measure(text))
+    # Made-up documents, with a missing text, a missing id and a repeated one.
+    rows = [(i, " ".join(f"w{(i * k) % 97}" for k in range(80)), "x", "y") for i in range(1, 41)] + [(1, None, "x", "y"), (None, "no id", "x", "y")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 41)], LABEL)
+    docs = spark.createDataFrame(rows, DOC)
+    found = {tuple(row) for row in quality.judge_documents(docs, labels).drop("text").collect()}
+    assert calls.value == len(rows)
+    short = quality.judge_documents(docs, labels, without=("text",))
+    assert "text" not in short.columns and {tuple(row) for row in short.collect()} == found

op13_quality_rules: split texts into words with str.split()

Symptom: 165 of the job's 194 CPU seconds per input GB went into Python, nearly all of them into the statistics of texts.
Evidence: of about 380 microseconds per text, the regular expression for words took 131 where str.split() takes 38, and the one for symbols 37 where counting each symbol takes 13.
Fix: str.split() finds the words, except in texts with a space that ends a word for it but not here, such as the no-break space; symbols are counted one by one.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 569 -> 294 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3845 -> 1370 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.07 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 306 -> 257 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,7 +26,10 @@ from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SYMBOL = re.compile(r"[#*$%&|<>]")
+SYMBOLS = "#*$%&|<>"
+
+# Only these are part of a word here and yet separate words for str.split(), which is faster.
+INNER_SPACES = "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Documents with fewer words, or with a larger share of words in repeated passages, fail without the forest.
 MIN_WORDS = 50
@@ -49,9 +52,14 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATES = ["word_length", "symbols", "dup_lines", "repeated", "capitals", "exclamations"]
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, which end at ASCII white space only."""
+    return WORD.findall(text) if any(space in text for space in INNER_SPACES) else text.split()
+
+
 def rule_statistics(text: str) -> tuple[int | float, ...]:
     """The counts and rates of a text, in the order of ``COUNTS`` and ``RATES``."""
-    words = WORD.findall(text)
+    words = split_words(text)
     n = len(words)
     if not n:
         return (0,) * len(COUNTS) + (0.0,) * len(RATES)
@@ -70,7 +78,7 @@ def rule_statistics(text: str) -> tuple[int | float, ...]:
                 repeated += i + 3 - max(i, covered)
                 covered = i + 3
     chars = sum(map(len, words))
-    symbols = len(SYMBOL.findall(text))
+    symbols = sum(map(text.count, SYMBOLS))
     rates = chars / n, symbols / n, repeated_lines / lines, repeated / n, sum(map(str.isupper, words)) / n, text.count("!") / n
     return n, chars, symbols, repeated_lines, repeated, *rates
 

@@ -1,6 +1,7 @@
 """Quality rules against plain counts and labels of held-out documents; all texts are made up for the tests."""
 
 import random
+import sys
 
 import numpy as np
 
@@ -50,6 +51,13 @@ def test_rules_match_plain_counts_and_held_out_labels(spark):
     assert quality.judge_documents(docs.limit(0), spark.createDataFrame(labels, LABEL)).collect() == []
 
 
+def test_words_end_at_ascii_white_space_only():
+    assert set(quality.INNER_SPACES) == {c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()} - set(" \t\n\x0b\x0c\r")
+    for space in (*quality.INNER_SPACES, *" \t\n\x0b\x0c\r", "\u200b", "\ufeff", ""):
+        for text in (f"a{space}b c", f"{space}a\r\n b{space}", space, space * 3):
+            assert quality.split_words(text) == quality.WORD.findall(text)
+
+
 def test_isolated_values_have_short_paths():
     values = np.concatenate([np.random.default_rng(1).normal(0, 1, 2000), [50.0]])
     scores = quality.IsolationForest(values, seed=2).score(np.array([0.0, 3.0, 50.0]))

@@ -127,13 +127,17 @@ def _keyed(messages: DataFrame, topic: str) -> DataFrame:
 
 def join_by_key_window(messages: DataFrame, size: str = "10 minutes", lateness: str = "2 days",
                        left: str = "user-actions", right: str = "page-events") -> DataFrame:
-    """Pairs of the two topics' messages with equal key in the same tumbling event-time window."""
-    a = _keyed(messages, left).withWatermark("timestamp", lateness).select(
-        F.col("key").alias("a_key"), F.window("timestamp", size).alias("a_w"), F.col("offset").alias("a_offset"))
-    b = _keyed(messages, right).withWatermark("timestamp", lateness).select(
-        F.col("key").alias("b_key"), F.window("timestamp", size).alias("b_w"), F.col("offset").alias("b_offset"))
-    j = a.join(b, (F.col("a_key") == F.col("b_key")) & (F.col("a_w") == F.col("b_w")))
-    return j.select(F.col("a_w.start").alias("window_start"), F.col("a_key").alias("key"), "a_offset", "b_offset")
+    """Pairs of the two topics' messages with equal key in the same tumbling event-time window.
+
+    The stream keeps every message of an open window, so a window is held as one time, its last microsecond.
+    """
+    def timed(topic: str, side: str) -> DataFrame:
+        window = F.window_time(F.window("timestamp", size))
+        return _keyed(messages, topic).withWatermark("timestamp", lateness).select(
+            F.col("key").alias(f"{side}_key"), window.alias(f"{side}_w"), F.col("offset").alias(f"{side}_offset"))
+
+    j = timed(left, "a").join(timed(right, "b"), (F.col("a_key") == F.col("b_key")) & (F.col("a_w") == F.col("b_w")))
+    return j.select(F.window("a_w", size)["start"].alias("window_start"), F.col("a_key").alias("key"), "a_offset", "b_offset")
 
 
 def window_join_counts(messages: DataFrame, size_a_min: int = 20, size_b_min: int = 60, slide_min: int = 10,

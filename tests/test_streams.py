@@ -136,6 +136,26 @@ def test_window_join_report_counts_slide_ends(spark):
     assert ends == ["10:10", "10:20"]
 
 
+def test_join_by_key_holds_open_windows_as_one_time(spark, tmp_path):
+    import datetime as dt
+
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    start, minute, later = dt.datetime(2026, 3, 1, 12, 10), dt.timedelta(minutes=1), dt.timedelta(days=5)
+    last = start + 10 * minute - dt.timedelta(microseconds=1)
+    # Made-up messages in two deliveries: both edges of a window, a repeated message, missing keys, another topic.
+    first = [("user-actions", 0, 1, "k", "v", start), ("user-actions", 0, 1, "k", "v", start), ("user-actions", 0, 2, None, "v", start),
+             ("page-events", 0, 3, "k", None, last), ("page-events", 0, 4, "k", "v", start + 10 * minute), ("page-events", 0, 5, None, "v", start),
+             ("page-events", 0, 6, "k", "v", start - minute), ("audit-trail", 0, 7, "k", "v", start), ("page-events", 0, 8, "K", "v", start)]
+    second = [("user-actions", 0, 9, "k", "v", last), ("user-actions", 0, 10, "k", "v", start + later), ("page-events", 0, 11, "k", "v", last + later)]
+    for name, rows in (("one", first), ("two", second)):
+        _stage(spark, rows, src, name)
+        found = streams.join_by_key(spark, folder_stream(spark, src, MSG), out, ck)
+    assert sorted((r.window_start, r.key, r.a_offset, r.b_offset) for r in found.collect()) == [
+        (start, "k", 1, 3), (start, "k", 1, 3), (start, "k", 9, 3), (start + later, "k", 10, 11)]
+    held = spark.read.format("statestore").option("joinSide", "left").load(ck)
+    assert held.count() == 1 and [f.dataType.typeName() for f in held.schema["key"].dataType][:2] == ["string", "timestamp"]
+
+
 def test_table_stored_as_folder_streams(spark, sf001, tmp_path):
     from quarry.streaming.sources import table_stream
 
